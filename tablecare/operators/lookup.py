@@ -1,0 +1,40 @@
+"""Joins against small tables whose size is checked before they are broadcast.
+
+``small_side`` fetches at most ``max_rows + 1`` rows of a table.  If it has no more
+than ``max_rows``, they become a local table that Spark broadcasts to every task, so
+the large side is joined where it lies, without a shuffle.  A larger table is
+returned as it is and joined with a shuffle; adaptive execution then splits any
+skewed join partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """``(side, n_rows)``: a broadcast local copy and its row count when the table
+    has at most ``max_rows`` rows, else ``(df, -1)``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df, -1
+    local = df.sparkSession.createDataFrame(rows, schema=df.schema)
+    return F.broadcast(local), len(rows)
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven
+    to be at most ``max_rows`` rows."""
+    side, _ = small_side(small, max_rows)
+    return big.join(side, on, how)
