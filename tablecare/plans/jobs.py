@@ -15,6 +15,8 @@ Tables used:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,11 @@ def _prepared(spark: SparkSession, folder: str, keep=("updated_at",)) -> DataFra
     return clean.prepare(_raw(spark, folder), EMPLOYEE, keep=keep)
 
 
-def _target(spark: SparkSession, job: str) -> str:
-    return f"{output_root(spark)}/{job}"
+def _target(spark: SparkSession, job: str, folder: str) -> str:
+    """The job's output folder for one input folder: reruns on the same input reuse
+    (and overwrite) it, different inputs never share outputs or checkpoints."""
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{tag}"
 
 
 # --- Cleaning and typing -----------------------------------------------------------
@@ -265,7 +270,7 @@ def quarantine_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write failing rows to a quarantine folder and the rest to a clean folder;
     return the quarantine folder read back."""
     rows = _rules(spark, folder)
-    base = _target(spark, "quarantine_failed_rows")
+    base = _target(spark, "quarantine_failed_rows", folder)
     result = quality.split_by_verdict(rows, f"{base}/clean", f"{base}/quarantine")
     return read_back(spark, result.quarantine.path, rows.schema)
 
@@ -390,7 +395,7 @@ def apply_steps(spark: SparkSession, folder: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of each step of one cleaning run, counted while it writes."""
     result, counts = _apply_all(spark, folder)
-    write_parquet(result, _target(spark, "row_reconciliation"))
+    write_parquet(result, _target(spark, "row_reconciliation", folder))
     return counts.frame(spark)
 
 
@@ -398,7 +403,7 @@ def curate_table(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: profile, clean, write, verify; the written rows read back."""
     started, batch_id = run_stamp()
     result = workflow.curate(
-        _raw(spark, folder), _target(spark, "curate_table"), MAIN_SOURCE, batch_id, started
+        _raw(spark, folder), _target(spark, "curate_table", folder), MAIN_SOURCE, batch_id, started
     )
     return result.output
 
@@ -406,7 +411,7 @@ def curate_table(spark: SparkSession, folder: str) -> DataFrame:
 def write_silver_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows written as Snappy Parquet, verified, and read back."""
     rows = _prepared(spark, folder)
-    result = write_parquet(rows, _target(spark, "write_silver_parquet"))
+    result = write_parquet(rows, _target(spark, "write_silver_parquet", folder))
     return read_back(spark, result.path, rows.schema)
 
 
@@ -420,7 +425,7 @@ def _partitioned_input(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised rows written with one sub-folder per department, read back."""
     rows = _partitioned_input(spark, folder)
-    result = write_parquet(rows, _target(spark, "write_by_department"), ["department"])
+    result = write_parquet(rows, _target(spark, "write_by_department", folder), ["department"])
     return read_back(spark, result.path, rows.schema)
 
 
@@ -428,7 +433,7 @@ def write_by_state_department(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised rows written by state, then department, read back."""
     rows = _partitioned_input(spark, folder)
     result = write_parquet(
-        rows, _target(spark, "write_by_state_department"), ["state", "department"]
+        rows, _target(spark, "write_by_state_department", folder), ["state", "department"]
     )
     return read_back(spark, result.path, rows.schema)
 
@@ -449,7 +454,7 @@ def curate_two_sources(spark: SparkSession, folder: str) -> DataFrame:
     result = two_sources.curate(
         _raw(spark, folder),
         read_table(spark, folder, "staff_export"),
-        _target(spark, "curate_two_sources"),
+        _target(spark, "curate_two_sources", folder),
         MAIN_SOURCE,
         batch_id,
         started,
@@ -480,7 +485,7 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     result = upsert.merge_landed_batches(
         _prepared(spark, folder, keep=("updated_at", "batch_id")),
         read_table(spark, folder, "raw_batches"),
-        _target(spark, "upsert_latest_by_batch"),
+        _target(spark, "upsert_latest_by_batch", folder),
         EMPLOYEE.keys,
     )
     return result.table
@@ -492,7 +497,7 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_paths(spark: SparkSession, folder: str, job: str):
     from tablecare.streaming.employees import StreamPaths
 
-    base = _target(spark, job)
+    base = _target(spark, job, folder)
     return StreamPaths(
         folder, f"{base}/data", f"{base}/_checkpoint", file_pattern="staff_raw*.parquet"
     )
