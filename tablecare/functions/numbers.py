@@ -23,8 +23,6 @@ STRIPPED_DECIMAL = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # Characters that survive symbol stripping.
 NOT_NUMERIC_CHAR = r"[^0-9.\-]"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
 
 
 def _col(c: str | Column) -> Column:
@@ -56,12 +54,9 @@ def clean_number(c: str | Column) -> Column:
 
 
 def to_int(d: str | Column) -> Column:
-    """Truncate a DOUBLE toward zero to INT; NULL when the result is out of INT range."""
-    d = _col(d)
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when(
-        (truncated >= F.lit(INT_MIN)) & (truncated <= F.lit(INT_MAX)), d.try_cast("int")
-    )
+    """Truncate a DOUBLE toward zero to INT; NULL when the result is out of INT range
+    (a checked cast: it never raises, whatever the ANSI setting)."""
+    return _col(d).try_cast("int")
 
 
 def nan_to_null(c: str | Column) -> Column:

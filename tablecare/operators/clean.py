@@ -68,6 +68,13 @@ def _typed(number: Column, dtype: T.DataType) -> Column:
     return number.cast(dtype)
 
 
+def typed_number(df: DataFrame, name: str, dtype: T.DataType, cleaned: bool = True) -> Column:
+    """Column ``name`` read as a number of ``dtype`` the way ``prepare`` reads it
+    (``cleaned=True``) or the way ``conform`` does (``cleaned=False``)."""
+    reader = clean_number if cleaned else read_plain_number
+    return _typed(_number_from(df, name, reader), dtype)
+
+
 def conform(df: DataFrame, spec: TableSpec = EMPLOYEE) -> DataFrame:
     """Select the declared record columns in order and give them their declared types.
 

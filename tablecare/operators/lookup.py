@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecare.sources.local import local_table
+
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
 
@@ -23,7 +25,7 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tup
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return df, -1
-    local = df.sparkSession.createDataFrame(rows, schema=df.schema)
+    local = local_table(df.sparkSession, rows, df.schema)
     return F.broadcast(local), len(rows)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecare.functions.numbers import nan_to_null
+from tablecare.sources.local import local_table
 
 QUARTILES = (0.25, 0.75)
 
@@ -163,7 +164,8 @@ def exact_quantiles(
         targets = [
             (c, i, s["k"] - s["below"]) for (c, i), s in state.items()
         ]
-        target_df = df.sparkSession.createDataFrame(
+        target_df = local_table(
+            df.sparkSession,
             targets, "column_name string, p_index int, local_rank long"
         )
         hits = (
@@ -189,7 +191,8 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], **kw) -> dict[str, Fe
 def fences_frame(spark, fences: Mapping[str, Fence]) -> DataFrame:
     """``(column_name, n_values, q1, q3, lower_fence, upper_fence)``, one row per column."""
     rows = [(c, f.n_values, f.q1, f.q3, f.lower, f.upper) for c, f in fences.items()]
-    return spark.createDataFrame(
+    return local_table(
+        spark,
         rows,
         "column_name string, n_values long, q1 double, q3 double, "
         "lower_fence double, upper_fence double",

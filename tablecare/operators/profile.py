@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.numbers import read_plain_number
 from tablecare.functions.text import has_visible_char, strip_unicode_space
+from tablecare.sources.local import local_table
 from tablecare.sources.parquet import require_columns
 from tablecare.spec import EMPLOYEE, TableSpec
 
@@ -40,7 +41,7 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return local_table(df.sparkSession, [(c,) for c in columns], "column_name string")
 
 
 def shape(df: DataFrame) -> DataFrame:

@@ -127,11 +127,8 @@ def upper_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _standardized(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    return workflow.standardize_prepared(
-        clean.prepare(raw, EMPLOYEE),
-        categories.derive_mapping(raw, "state", categories.STATE_RULES),
-        categories.derive_mapping(raw, "department", categories.DEPARTMENT_RULES),
-    )
+    state_map, department_map = workflow.observed_maps(raw)
+    return workflow.standardize_prepared(clean.prepare(raw, EMPLOYEE), state_map, department_map)
 
 
 def standardize_categoricals(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,8 +377,7 @@ def recommend_steps(spark: SparkSession, folder: str) -> DataFrame:
 def _apply_all(spark: SparkSession, folder: str):
     raw = _raw(spark, folder)
     started, batch_id = run_stamp()
-    state_map = categories.derive_mapping(raw, "state", categories.STATE_RULES)
-    department_map = categories.derive_mapping(raw, "department", categories.DEPARTMENT_RULES)
+    state_map, department_map = workflow.observed_maps(raw)
     return workflow.apply(
         raw, workflow.Steps(), state_map, department_map, MAIN_SOURCE, batch_id, started
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tablecare.operators.batches import landing_times
 from tablecare.operators.dedup import dedup_latest
 from tablecare.operators.lookup import small_side
+from tablecare.sources.local import local_table
 
 COMMIT_SCHEMA = "version long, batch_id long"
 
@@ -95,14 +96,14 @@ def merge_landed_batches(
             incoming = current.unionByName(incoming)
         newest = dedup_latest(incoming, keys, order_by)
         newest.write.mode("overwrite").parquet(f"{root}/versions/v={version + 1}")
-        spark.createDataFrame([(version + 1, b)], COMMIT_SCHEMA).coalesce(1).write.mode(
+        local_table(spark, [(version + 1, b)], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(f"{root}/_commits")
         version += 1
         merged_now.append(b)
 
     if version == 0:
-        table = spark.createDataFrame([], rows.schema)
+        table = local_table(spark, [], rows.schema)
     else:
         table = spark.read.parquet(f"{root}/versions/v={version}").select(*columns)
     return UpsertResult(table, merged_now, sorted(merged_before), unlanded)

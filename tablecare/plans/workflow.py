@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.operators import categories, dedup, enrich, outliers, profile, quality
-from tablecare.operators.clean import prepare, snake_case_columns
+from tablecare.operators.clean import prepare, snake_case_columns, typed_number
+from tablecare.operators.lookup import small_side
+from tablecare.sources.local import local_table
 from tablecare.sources.parquet import WriteResult, read_back, write_parquet
 from tablecare.spec import EMPLOYEE, ETL_VERSION, TableSpec
 
@@ -56,14 +58,20 @@ class Steps:
     def frame(self, spark: SparkSession) -> DataFrame:
         """``(step, enabled)`` in execution order."""
         flags = asdict(self)
-        return spark.createDataFrame(
-            [(name, bool(flags[name])) for name in STEP_NAMES], "step string, enabled boolean"
+        return local_table(
+            spark, [(name, bool(flags[name])) for name in STEP_NAMES], "step string, enabled boolean"
         )
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Facts the recommendation is based on (all computed over the whole table)."""
+    """Facts the recommendation is based on (all computed over the whole table).
+
+    ``fences`` are the approximate quartiles of the cleaned numbers, computed in the
+    same pass as the NULL and number checks so the cleaning run needs no pass of its
+    own for them.  ``values`` holds the per-value counts of the categorical columns
+    ``(column_name, value, n)``: a local table when it is small, from which the top
+    values, variations and spelling maps are derived without another scan."""
 
     n_rows: int
     null_counts: dict[str, int]
@@ -71,6 +79,8 @@ class Profile:
     unparseable_counts: dict[str, int]
     duplicate_count: int
     variations: dict[str, bool]
+    fences: dict[str, outliers.Fence]
+    values: DataFrame
 
 
 @dataclass(frozen=True)
@@ -81,18 +91,33 @@ class Recommendation:
     department_map: DataFrame
 
 
-def profile_facts(df: DataFrame, spec: TableSpec = EMPLOYEE) -> Profile:
-    """Profile the declared record columns of a raw table in three passes."""
+def profile_facts(
+    df: DataFrame, spec: TableSpec = EMPLOYEE, rel_error: float = 0.05
+) -> Profile:
+    """Profile the declared record columns of a raw table in three passes: one
+    aggregation for row, NULL and number checks plus quartile sketches of the cleaned
+    numbers; one for whole-row duplicates; one for per-value counts of the
+    categoricals (kept as a small local table when it is one)."""
     raw = profile.record_text(df, spec)
     cols, nums, cats = spec.record_names, list(spec.numericals), list(spec.categoricals)
+    accuracy = max(1, int(round(1.0 / rel_error)))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in cols]
     for c in nums:
         aggs.append(F.count_if(profile.special_number_text(c)).alias(f"special__{c}"))
         aggs.append(F.count_if(profile.unparseable_number_text(c)).alias(f"unparse__{c}"))
+        number = typed_number(raw, c, spec.dtype(c)).cast("double")
+        aggs.append(F.count(number).alias(f"n__{c}"))
+        aggs.append(F.percentile_approx(number, list(outliers.QUARTILES), accuracy).alias(f"q__{c}"))
     row = raw.agg(*aggs).first()
     dup = profile.duplicates(raw).first()
-    var = profile.variations(profile.top_values(raw, cats), cats).collect()
+    values, _ = small_side(profile.value_counts(raw, cats))
+    var = profile.variations(profile.top_values(raw, cats, counts=values), cats).collect()
+    fences = {}
+    for c in nums:
+        q = row[f"q__{c}"]
+        q1, q3 = (None, None) if q is None else (float(q[0]), float(q[1]))
+        fences[c] = outliers.Fence(int(row[f"n__{c}"]), q1, q3)
     return Profile(
         n_rows=int(row["__rows"]),
         null_counts={c: int(row[f"null__{c}"]) for c in cols},
@@ -100,9 +125,33 @@ def profile_facts(df: DataFrame, spec: TableSpec = EMPLOYEE) -> Profile:
         unparseable_counts={c: int(row[f"unparse__{c}"]) for c in nums},
         duplicate_count=int(dup["duplicate_count"]),
         variations={r["column_name"]: bool(r["has_variations"]) for r in var},
+        fences=fences,
+        values=values,
     )
 
 
+def maps_from_values(values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """State and department maps derived from per-value counts ``(column_name,
+    value, n)`` of the raw categoricals."""
+    def column(name: str) -> DataFrame:
+        return values.where(F.col("column_name") == F.lit(name)).select(
+            F.col("value").alias(name)
+        )
+
+    return (
+        categories.derive_mapping(column("state"), "state", categories.STATE_RULES),
+        categories.derive_mapping(
+            column("department"), "department", categories.DEPARTMENT_RULES
+        ),
+    )
+
+
+def observed_maps(df: DataFrame, spec: TableSpec = EMPLOYEE) -> tuple[DataFrame, DataFrame]:
+    """Both spelling maps from one pass over the raw categoricals."""
+    values, _ = small_side(profile.value_counts(df, list(spec.categoricals)))
+    return maps_from_values(values)
+
+
 def recommend(df: DataFrame, spec: TableSpec = EMPLOYEE) -> Recommendation:
     """Decide the steps from the whole raw table.
 
@@ -122,13 +171,9 @@ def recommend(df: DataFrame, spec: TableSpec = EMPLOYEE) -> Recommendation:
         standardize_cats=any(facts.variations.values()),
         dedup=facts.duplicate_count > 0,
     )
+    state_map, department_map = maps_from_values(facts.values)
     return Recommendation(
-        steps=steps,
-        profile=facts,
-        state_map=categories.derive_mapping(df, "state", categories.STATE_RULES),
-        department_map=categories.derive_mapping(
-            df, "department", categories.DEPARTMENT_RULES
-        ),
+        steps=steps, profile=facts, state_map=state_map, department_map=department_map
     )
 
 
@@ -142,6 +187,11 @@ class RunCounts:
     def rows(self, name: str) -> int:
         return int(self.observations[name].get["rows"])
 
+    def dq_summary(self) -> list[tuple[str, int]]:
+        """Output rows per ``dq_status`` value that occurs, counted during the run."""
+        got = self.observations["output"].get
+        return [(v, int(got[v])) for v in ("PASS", "FAIL") if v in got and got[v] > 0]
+
     def reconciliation(self) -> list[tuple[int, str, int, int, int]]:
         """``(step_order, step, rows_in, rows_out, rows_removed)`` per step run, then
         ``total``.  Only outlier removal and deduplication can remove rows."""
@@ -155,16 +205,17 @@ class RunCounts:
         return out
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
+        return local_table(
+            spark,
             self.reconciliation(),
             "step_order int, step string, rows_in long, rows_out long, rows_removed long",
         )
 
 
-def _observe(df: DataFrame, counts: RunCounts, name: str) -> DataFrame:
+def _observe(df: DataFrame, counts: RunCounts, name: str, *extra) -> DataFrame:
     obs = Observation(f"tablecare_{name}_{uuid.uuid4().hex}")
     counts.observations[name] = obs
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
 
 
 OUTPUT_COLUMNS = (
@@ -208,6 +259,7 @@ def apply(
     spec: TableSpec = EMPLOYEE,
     rel_error: float = 0.05,
     extra: tuple[str, ...] = (),
+    fences: dict[str, outliers.Fence] | None = None,
 ) -> tuple[DataFrame, RunCounts]:
     """Apply the enabled steps in the fixed order and return the lazy result with
     its row counters (filled in when the result is first computed).
@@ -215,12 +267,16 @@ def apply(
     Order: snake_case and typing, standardize_cats, detect_outliers (fences over
     all typed rows, before deduplication), remove_outliers, dq_rules, dedup (newest
     ``updated_at`` per key), data_enrichment, audit.  ``extra`` names further input
-    columns to carry to the end (after ``etl_version``).
+    columns to carry to the end (after ``etl_version``).  ``fences`` may hold
+    quartiles already computed over the same typed rows (``Profile.fences``), which
+    saves a pass.  The last observation, ``output``, also counts rows per
+    ``dq_status``.
     """
     order_by = spec.order_by
     keep = tuple(dict.fromkeys((order_by,) + tuple(extra)))
     rows = typed_rows(df, steps, spec, keep=keep)
     counts = RunCounts(steps_run=[])
+    given_fences = fences
     run = counts.steps_run
     if steps.snake_case:
         run.append("snake_case")
@@ -233,7 +289,7 @@ def apply(
         run.append("standardize_cats")
     fences = None
     if steps.detect_outliers:
-        fences = outliers.approx_quartiles(rows, spec.numericals, rel_error)
+        fences = given_fences or outliers.approx_quartiles(rows, spec.numericals, rel_error)
     rows = _observe(rows, counts, "input")
     if fences is not None:
         rows = outliers.flag(rows, fences)
@@ -257,7 +313,12 @@ def apply(
         run.append("audit")
     ordered = [c for c in OUTPUT_COLUMNS if c in rows.columns]
     ordered += [c for c in extra if c in rows.columns and c not in ordered]
-    return rows.select(*ordered), counts
+    verdicts = []
+    if steps.dq_rules:
+        verdicts = [
+            F.count_if(F.col("dq_status") == F.lit(v)).alias(v) for v in ("PASS", "FAIL")
+        ]
+    return _observe(rows.select(*ordered), counts, "output", *verdicts), counts
 
 
 @dataclass
@@ -285,15 +346,14 @@ def curate(
     Raises if the write fails or the read-back count differs."""
     rec = recommend(df, spec)
     chosen = rec.steps if steps is None else steps
+    fences = rec.profile.fences if chosen.clean_numerics else None
     result, counts = apply(
         df, chosen, rec.state_map, rec.department_map, source_system, batch_id,
-        ingestion_ts, spec,
+        ingestion_ts, spec, fences=fences,
     )
     written = write_parquet(result, target)
     out = read_back(df.sparkSession, target, result.schema)
-    dq = []
-    if "dq_status" in out.columns:
-        dq = [(r["dq_status"], int(r["n"])) for r in quality.summary(out).collect()]
+    dq = counts.dq_summary() if chosen.dq_rules else []
     return CurateResult(rec, chosen, written, counts, dq, out)
 
 
@@ -311,6 +371,8 @@ __all__ = [
     "Steps",
     "apply",
     "curate",
+    "maps_from_values",
+    "observed_maps",
     "profile_facts",
     "recommend",
     "standardize_prepared",

@@ -34,9 +34,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its stored schema."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its stored schema.
+
+    With ``balance`` a table that arrives as fewer splits than the cluster has cores
+    (one large file with a single row group, say) is spread over all cores; a table
+    already split finer, as any large table is, is returned as it is."""
+    df = spark.read.parquet(table_path(folder, name))
+    return balanced(df) if balance else df
+
+
+def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` partitions (default:
+    the cluster's cores) when it has fewer; otherwise ``df`` unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecare.operators import clean, dedup, enrich, quality
+from tablecare.sources.local import local_table
 from tablecare.spec import EMPLOYEE
 
 CLEAN_COLUMNS = (
@@ -106,7 +107,7 @@ def _read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> Data
     try:
         return spark.read.schema(full).parquet(target)
     except Exception:
-        return spark.createDataFrame([], full)
+        return local_table(spark, [], full)
 
 
 def dq_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
