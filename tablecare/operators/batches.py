@@ -16,7 +16,7 @@ from tablecare.operators.lookup import join_small
 
 def landing_times(batches: DataFrame) -> DataFrame:
     """``(batch_id, landed_at)`` for every batch with a ``LANDED`` attempt."""
-    landed = F.upper(F.col("status")) == F.lit("LANDED")
+    landed = F.col("status") == F.lit("LANDED")
     return (
         batches.where(landed)
         .groupBy("batch_id")
@@ -43,7 +43,7 @@ def reconcile_batches(
         F.count(F.lit(1)).alias("attempts"),
         F.lower(F.max_by("source_system", "attempt")).alias("source_system"),
         F.max(
-            F.when(F.upper(F.col("status")) == F.lit("LANDED"), F.col("landed_at"))
+            F.when(F.col("status") == F.lit("LANDED"), F.col("landed_at"))
         ).alias("landed_at"),
         F.lit(True).alias("__in_manifest"),
     )

@@ -19,21 +19,27 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+def dedup_latest(
+    df: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None
+) -> DataFrame:
     """One row per key: a row with the key's greatest ``order_by`` value.
 
     A NULL ``order_by`` ranks below every value.  Rows tied on it are broken by the
     remaining columns, so the survivor is a whole input row and the result does not
     depend on partitioning.  Implemented as ``max(struct(order_by, ...))`` per key,
-    which Spark pre-aggregates in each map task.
+    which Spark pre-aggregates in each map task.  With ``count_as`` the result also
+    carries, per key, how many input rows it replaced.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_by]
-    top = F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("__top")
-    picked = df.groupBy(*keys).agg(top)
-    return picked.select(
-        *[F.col(c) if c in keys else F.col(f"__top.{c}").alias(c) for c in df.columns]
-    )
+    aggs = [F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("__top")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    picked = df.groupBy(*keys).agg(*aggs)
+    out = [F.col(c) if c in keys else F.col(f"__top.{c}").alias(c) for c in df.columns]
+    if count_as:
+        out.append(F.col(count_as))
+    return picked.select(*out)
 
 
 def repeated_keys(
@@ -53,8 +59,3 @@ def repeated_keys(
     if order_by:
         aggs.append(F.max(order_by).alias(f"latest_{order_by}"))
     return per_row.groupBy(*keys).agg(*aggs).where(F.col("n_rows") >= 2)
-
-
-def count_removed(before: DataFrame, after: DataFrame) -> int:
-    """Rows removed by a step (two counts; use in reports, not inside jobs)."""
-    return before.count() - after.count()

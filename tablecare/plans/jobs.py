@@ -139,7 +139,7 @@ def standardize_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 def recode_with_value_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows with department and state standardised by the curated maps."""
     return categories.recode_with_curated(
-        _prepared(spark, folder), read_table(spark, folder, "value_maps")
+        _prepared(spark, folder), read_table(spark, folder, "value_maps", balance=False)
     )
 
 
@@ -461,7 +461,7 @@ def curate_two_sources(spark: SparkSession, folder: str) -> DataFrame:
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The landing manifest against the rows each batch delivered to both tables."""
     return batches.reconcile_batches(
-        read_table(spark, folder, "raw_batches"),
+        read_table(spark, folder, "raw_batches", balance=False),
         {
             "n_main": _raw(spark, folder).select("batch_id"),
             "n_export": read_table(spark, folder, "staff_export").select("BatchID"),
@@ -472,7 +472,7 @@ def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def late_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Versions that landed after a newer version of the same key had landed."""
     rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
-    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches", balance=False))
     return batches.late_rows(batches.with_landing_time(rows, landed), EMPLOYEE.keys)
 
 
@@ -480,7 +480,7 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Landed batches merged one at a time, in landing order, into a keyed table."""
     result = upsert.merge_landed_batches(
         _prepared(spark, folder, keep=("updated_at", "batch_id")),
-        read_table(spark, folder, "raw_batches"),
+        read_table(spark, folder, "raw_batches", balance=False),
         _target(spark, "upsert_latest_by_batch", folder),
         EMPLOYEE.keys,
     )

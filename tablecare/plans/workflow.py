@@ -179,12 +179,18 @@ def recommend(df: DataFrame, spec: TableSpec = EMPLOYEE) -> Recommendation:
 
 @dataclass
 class RunCounts:
-    """Row counts observed during one run of ``apply``."""
+    """Row counts observed during one run of ``apply``.
+
+    With deduplication on and outlier removal off, every count is taken in the
+    run's final stage (rows entering deduplication are carried through its
+    aggregation), so retried tasks never inflate them."""
 
     steps_run: list[str]
     observations: dict[str, Observation] = field(default_factory=dict)
 
     def rows(self, name: str) -> int:
+        if name == "input" and name not in self.observations:
+            return int(self.observations["dedup"].get["rows_in"] or 0)
         return int(self.observations[name].get["rows"])
 
     def dq_summary(self) -> list[tuple[str, int]]:
@@ -290,7 +296,8 @@ def apply(
     fences = None
     if steps.detect_outliers:
         fences = given_fences or outliers.approx_quartiles(rows, spec.numericals, rel_error)
-    rows = _observe(rows, counts, "input")
+    if not steps.dedup or steps.remove_outliers:
+        rows = _observe(rows, counts, "input")
     if fences is not None:
         rows = outliers.flag(rows, fences)
         run.append("detect_outliers")
@@ -302,7 +309,12 @@ def apply(
         rows = quality.apply_rules(rows)
         run.append("dq_rules")
     if steps.dedup:
-        rows = _observe(dedup.dedup_latest(rows, spec.keys, order_by), counts, "dedup")
+        # The rows entering deduplication are counted per key inside the aggregation
+        # and summed in the final stage, where a retried task is never counted twice.
+        latest = dedup.dedup_latest(rows, spec.keys, order_by, count_as="__rows_in")
+        rows = _observe(
+            latest, counts, "dedup", F.sum("__rows_in").alias("rows_in")
+        ).drop("__rows_in")
         run.append("dedup")
     rows = rows.drop(order_by) if order_by not in extra else rows
     if steps.data_enrichment:

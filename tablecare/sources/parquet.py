@@ -75,9 +75,11 @@ def write_parquet(
     ``max_records_per_file`` caps file size further.
     """
     observation = Observation(f"tablecare_write_{uuid.uuid4().hex}")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if partition_by and rebalance:
-        counted = counted.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *partition_by)
+    # Counted in the writing stage itself: Spark applies a result task's metrics
+    # once even when the task is retried, so the count survives lost executors.
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.mode("overwrite").option("compression", "snappy")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
