@@ -14,9 +14,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, any one of the key's rows, whole."""
-    return df.dropDuplicates(list(keys))
+def dedup_by_key(
+    df: DataFrame, keys: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """One row per key, any one of the key's rows, whole.
+
+    With ``count_as`` each surviving row also carries how many input rows its key
+    had, so ``rows_removed`` can report the rows removed after a single pass."""
+    keys = list(keys)
+    if not count_as:
+        return df.dropDuplicates(keys)
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.any_value(F.struct(*[F.col(c) for c in rest])).alias("__row"),
+        F.count(F.lit(1)).alias(count_as),
+    )
+    return picked.select(
+        *[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns],
+        F.col(count_as),
+    )
+
+
+def rows_removed(deduplicated: DataFrame, count_as: str) -> int:
+    """Input rows minus surviving rows, from a result built with ``count_as``."""
+    row = deduplicated.agg(
+        F.coalesce(F.sum(count_as), F.lit(0)).alias("rows_in"), F.count(F.lit(1)).alias("rows_out")
+    ).first()
+    return int(row["rows_in"]) - int(row["rows_out"])
 
 
 def dedup_latest(

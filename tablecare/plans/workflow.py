@@ -11,6 +11,7 @@ the reconciliation are observed while the plan runs, so no extra pass is needed.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +27,8 @@ from tablecare.sources.local import local_table
 from tablecare.sources.parquet import WriteResult, read_back, write_parquet
 from tablecare.spec import EMPLOYEE, ETL_VERSION, TableSpec
 
+log = logging.getLogger("tablecare")
+
 STEP_NAMES = (
     "snake_case",
     "trim_nulls",
@@ -366,6 +369,11 @@ def curate(
     written = write_parquet(result, target)
     out = read_back(df.sparkSession, target, result.schema)
     dq = counts.dq_summary() if chosen.dq_rules else []
+    log.info("wrote %d rows to %s", written.rows_written, target)
+    for step_order, step, rows_in, rows_out, removed in counts.reconciliation():
+        log.info("step %d %s: %d in, %d out, %d removed", step_order, step, rows_in, rows_out, removed)
+    for status, n in dq:
+        log.info("dq_status %s: %d rows", status, n)
     return CurateResult(rec, chosen, written, counts, dq, out)
 
 

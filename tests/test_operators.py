@@ -308,3 +308,12 @@ def test_reconcile_batches(spark):
         3: (1, "hr_main", 0, 0, "EMPTY"),
         4: (0, None, 1, 0, "ORPHAN"),
     }
+
+
+def test_dedup_by_key_reports_removed_rows(spark):
+    data = [("1", "A", 1.0), ("1", "A", 2.0), (None, None, 3.0), (None, None, 3.0), ("2", "B", None)]
+    df = spark.createDataFrame(data, "employee_id string, employee_name string, salary double")
+    out = dedup.dedup_by_key(df, ["employee_id", "employee_name"], count_as="n")
+    assert dedup.rows_removed(out, "n") == 2
+    rows = out.drop("n").collect()
+    assert len(rows) == 3 and all(tuple(r) in set(data) for r in rows)
