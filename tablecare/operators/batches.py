@@ -114,3 +114,31 @@ def late_rows(
         versions[batch],
         F.col("__newer").alias(newer),
     )
+
+
+def quality_by_batch(rows: DataFrame, landed: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Per landed batch, in landing order: rows, PASS and FAIL rows, the failing
+    share, and rows whose salary or age could not be read.
+
+    ``rows`` are checked rows (``dq_status`` and the prepared columns) carrying
+    ``batch``; ``landed`` is ``landing_times``.  Rows of batches that never landed
+    are left out.  Counts are per-batch aggregations joined to the small landing
+    table and sorted (a distributed range sort) by landing time, then batch id."""
+    per_batch = rows.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("dq_status") == F.lit("PASS")).alias("n_pass"),
+        F.count_if(F.col("dq_status") == F.lit("FAIL")).alias("n_fail"),
+        F.count_if(F.col("salary").isNull()).alias("n_salary_missing"),
+        F.count_if(F.col("age").isNull()).alias("n_age_missing"),
+    )
+    joined = join_small(per_batch, landed, batch, "inner")
+    return joined.orderBy("landed_at", batch).select(
+        batch,
+        "landed_at",
+        "n_rows",
+        "n_pass",
+        "n_fail",
+        F.round(F.col("n_fail") / F.col("n_rows") * 100.0, 2).alias("fail_pct"),
+        "n_salary_missing",
+        "n_age_missing",
+    )

@@ -151,3 +151,19 @@ def split_by_verdict(df: DataFrame, clean_path: str, quarantine_path: str) -> Sp
             f"{quarantine.rows_read_back} quarantined rows were written"
         )
     return SplitResult(rows_in, clean, quarantine)
+
+
+def outcome(flag: Column) -> Column:
+    """``'T'``, ``'F'`` or ``'N'`` for a true, false or NULL flag."""
+    return F.when(flag, F.lit("T")).when(~flag, F.lit("F")).otherwise(F.lit("N"))
+
+
+def rule_patterns(df: DataFrame, rules: Sequence[Rule] = EMPLOYEE_RULES) -> DataFrame:
+    """Rows per combination of rule outcomes: ``(pattern, n_rows, dq_status)``.
+
+    ``pattern`` has one letter per rule in rule order (``T`` true, ``F`` false,
+    ``N`` cannot be judged), e.g. ``TTTNF``.  Shows which rules fail together."""
+    pattern = F.concat(*[outcome(F.col(r.name)) for r in rules])
+    return df.groupBy(pattern.alias("pattern"), F.col("dq_status")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    ).select("pattern", "dq_status", "n_rows")

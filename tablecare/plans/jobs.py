@@ -263,6 +263,20 @@ def dq_failures_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return quality.failures_by_rule(_rules(spark, folder))
 
 
+def rule_outcome_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per combination of the five rule outcomes, to see which rules fail
+    together and which combinations end in FAIL."""
+    return quality.rule_patterns(_rules(spark, folder))
+
+
+def batch_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """PASS and FAIL rows per landed batch in landing order, to spot a landing that
+    brought worse data than the ones before it."""
+    rows = quality.apply_rules(_prepared(spark, folder, keep=("updated_at", "batch_id")))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches", balance=False))
+    return batches.quality_by_batch(rows, landed)
+
+
 def quarantine_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write failing rows to a quarantine folder and the rest to a clean folder;
     return the quarantine folder read back."""

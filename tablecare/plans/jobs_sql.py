@@ -296,6 +296,27 @@ DQ_FAILURES_BY_RULE = " UNION ALL ".join(
     f"CAST(count_if({f} IS NULL) AS BIGINT) AS n_null FROM ({_DQ_ROWS})"
     for f in _FLAG_NAMES
 )
+RULE_OUTCOME_PATTERNS = (
+    "SELECT " + " || ".join(
+        f"CASE WHEN {f} THEN 'T' WHEN NOT {f} THEN 'F' ELSE 'N' END" for f in _FLAG_NAMES
+    ) + f" AS pattern, dq_status, CAST(count(*) AS BIGINT) AS n_rows FROM ({_DQ_ROWS}) GROUP BY 1, 2"
+)
+
+BATCH_QUALITY = f"""
+WITH p AS ({_prepared(', batch_id')}),
+d AS (SELECT *, {_FLAGS} FROM p),
+s AS (SELECT batch_id, salary, age, {_STATUS_ANY} AS dq_status FROM d),
+l AS (SELECT batch_id, max(landed_at) AS landed_at FROM raw_batches
+      WHERE status = 'LANDED' GROUP BY 1),
+b AS (SELECT batch_id, count(*) AS n_rows, count_if(dq_status = 'PASS') AS n_pass,
+             count_if(dq_status = 'FAIL') AS n_fail, count_if(salary IS NULL) AS n_salary_missing,
+             count_if(age IS NULL) AS n_age_missing FROM s GROUP BY 1)
+SELECT b.batch_id, l.landed_at, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_pass AS BIGINT) AS n_pass,
+       CAST(n_fail AS BIGINT) AS n_fail, round(n_fail / n_rows * 100.0, 2) AS fail_pct,
+       CAST(n_salary_missing AS BIGINT) AS n_salary_missing,
+       CAST(n_age_missing AS BIGINT) AS n_age_missing
+FROM b JOIN l USING (batch_id)"""
+
 QUARANTINE_FAILED_ROWS = f"SELECT * FROM ({_DQ_ROWS}) WHERE dq_status = 'FAIL'"
 
 # --- Outliers and deduplication ----------------------------------------------------

@@ -114,3 +114,30 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = physical(profile.numeric_dirt(profile.record_text(raw)))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "remarks" not in read_schema and "salary" in read_schema
+
+
+def test_curate_on_a_clean_table_skips_conditional_steps(spark, scratch):
+    # A tidy made-up table: no NULLs, plain numbers, upper-case codes, no repeats.
+    rows = [(str(i), f"Person {i}", "SALES", "CA", str(50000 + i), str(20 + i % 40), "100",
+             T0 + dt.timedelta(hours=i), 1) for i in range(1, 41)]
+    raw = spark.createDataFrame(rows, RAW)
+    result = workflow.curate(raw, os.path.join(scratch, "clean"), "hr_main", "b-1", T0)
+    s = result.steps
+    assert not (s.trim_nulls or s.clean_numerics or s.standardize_cats or s.dedup or s.remove_outliers)
+    assert s.snake_case and s.detect_outliers and s.dq_rules and s.data_enrichment and s.audit
+    out = result.output.collect()
+    assert len(out) == 40 == result.write.rows_read_back
+    assert {r["dq_status"] for r in out} == {"PASS"}
+    assert sorted(r["salary"] for r in out) == [50000.0 + i for i in range(1, 41)]
+    assert dict(result.dq_summary) == {"PASS": 40}
+
+
+def test_curate_with_outlier_removal_opted_in(spark, scratch):
+    raw = raw_frame(spark)
+    rec = workflow.recommend(raw)
+    steps = workflow.with_steps(rec.steps, remove_outliers=True)
+    result = workflow.curate(raw, os.path.join(scratch, "no-outliers"), "hr_main", "b-2", T0, steps=steps)
+    out = result.output.collect()
+    assert not any(r["outlier_salary"] or r["outlier_age"] or r["outlier_bonus"] for r in out)
+    steps_run = [r[1] for r in result.counts.reconciliation()]
+    assert "remove_outliers" in steps_run and steps_run[-1] == "total"
