@@ -142,34 +142,32 @@ def exact_quantiles(
                 # still valid bracket; the final pass ranks its distinct values.
                 s["done"] = True
 
-    # Final pass: rank the values inside every bracket.
-    branches = []
-    for (c, i), s in state.items():
-        branches.append(
-            vals.where(inside(c, s)).select(
-                F.lit(c).alias("column_name"), F.lit(i).alias("p_index"),
-                F.col(c).alias("value"),
-            )
-        )
+    # Final pass, one scan: stack the values, keep those inside their brackets
+    # (brackets are a handful of rows, joined as a broadcast local table), count
+    # each distinct value and rank them with a running sum per bracket.
     picked: dict[tuple[str, int], float] = {}
-    if branches:
-        union = reduce(DataFrame.unionByName, branches)
-        per_value = union.groupBy("column_name", "p_index", "value").agg(
-            F.count(F.lit(1)).alias("cnt")
+    if state:
+        brackets = local_table(
+            df.sparkSession,
+            [(c, i, s["lo"], s["hi"], s["k"] - s["below"]) for (c, i), s in state.items()],
+            "column_name string, p_index int, lo double, hi double, local_rank long",
+        )
+        pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+        long = vals.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)")
+        per_value = (
+            long.where(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("cnt"))
         )
+        inside_bracket = (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (
+            F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
+        )
+        candidates = per_value.join(F.broadcast(brackets), "column_name").where(inside_bracket)
         w = Window.partitionBy("column_name", "p_index").orderBy("value").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        ranked = per_value.withColumn("cum", F.sum("cnt").over(w))
-        targets = [
-            (c, i, s["k"] - s["below"]) for (c, i), s in state.items()
-        ]
-        target_df = local_table(
-            df.sparkSession,
-            targets, "column_name string, p_index int, local_rank long"
-        )
         hits = (
-            ranked.join(F.broadcast(target_df), ["column_name", "p_index"])
+            candidates.withColumn("cum", F.sum("cnt").over(w))
             .where(F.col("cum") >= F.col("local_rank"))
             .groupBy("column_name", "p_index")
             .agg(F.min("value").alias("value"))
