@@ -4,6 +4,7 @@ column naming.  Every function returns a built-in Spark ``Column`` expression.""
 from tablecare.functions.names import snake_case_names, to_snake_case
 from tablecare.functions.numbers import (
     clean_number,
+    employee_number,
     nan_to_null,
     read_plain_number,
     to_int,
@@ -21,6 +22,7 @@ from tablecare.functions.text import (
 __all__ = [
     "blank_to_null",
     "clean_number",
+    "employee_number",
     "has_visible_char",
     "hygiene",
     "nan_to_null",

@@ -22,7 +22,9 @@ SCIENTIFIC = r"\A[+-]?[0-9]+(?:\.[0-9]*)?[eE][+-]?[0-9]+\z"
 STRIPPED_DECIMAL = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # Characters that survive symbol stripping.
 NOT_NUMERIC_CHAR = r"[^0-9.\-]"
-
+# An employee id as the sources send it: optional 'E' prefix, leading zeros, the
+# number itself (group 1) and an optional zero fraction such as '.0'.
+EMPLOYEE_NUMBER = r"\A[Ee]?0*([0-9]+)(?:\.0*)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -63,3 +65,12 @@ def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into NULL so that sketches and comparisons ignore it."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def employee_number(c: str | Column) -> Column:
+    """The employee number in an id as sent, as a BIGINT: an ``E`` prefix, leading
+    zeros and a zero fraction are ignored (``'E000123'`` and ``'123.0'`` are 123).
+    Anything else, a number below 1 or one beyond BIGINT gives NULL."""
+    s = _col(c)
+    n = F.when(s.rlike(EMPLOYEE_NUMBER), F.regexp_extract(s, EMPLOYEE_NUMBER, 1).try_cast("bigint"))
+    return F.when(n >= F.lit(1), n)

@@ -418,6 +418,18 @@ def curate_table(spark: SparkSession, folder: str) -> DataFrame:
     return result.output
 
 
+def curate_with_curated_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job with department and state standardised through the curated
+    ``value_maps`` table instead of maps derived from the data; read back."""
+    started, batch_id = run_stamp()
+    result = workflow.curate(
+        _raw(spark, folder), _target(spark, "curate_with_curated_maps", folder),
+        MAIN_SOURCE, batch_id, started,
+        value_maps=read_table(spark, folder, "value_maps", balance=False),
+    )
+    return result.output
+
+
 def write_silver_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows written as Snappy Parquet, verified, and read back."""
     rows = _prepared(spark, folder)
@@ -472,6 +484,12 @@ def curate_two_sources(spark: SparkSession, folder: str) -> DataFrame:
     return result.output
 
 
+def export_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees in both HR systems whose newest versions disagree on department,
+    state or salary."""
+    return two_sources.conflicts(_raw(spark, folder), read_table(spark, folder, "staff_export"))
+
+
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The landing manifest against the rows each batch delivered to both tables."""
     return batches.reconcile_batches(

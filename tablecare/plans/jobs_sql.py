@@ -465,6 +465,52 @@ SELECT 'hr_export', CAST(EmployeeID AS VARCHAR), {_hygiene('EmployeeName')},
        Age, CASE WHEN isnan(Bonus) THEN NULL ELSE Bonus END, UpdatedAt, BatchID
 FROM staff_export"""
 
+_RAW_CATEGORIES = """(SELECT department, state FROM staff_raw
+  UNION ALL SELECT Department AS department, State AS state FROM staff_export) AS src"""
+_EMPLOYEE_NUMBER = r"^[Ee]?0*([0-9]+)(\.0*)?$"
+_VERSION_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("updated_at", "employee_name", "department", "state", "salary")
+)
+
+EXPORT_CONFLICTS = f"""
+WITH rows AS ({UNION_SOURCES}),
+state_map AS ({_STATE_MAP.replace('{source}', _RAW_CATEGORIES)}),
+department_map AS ({_DEPARTMENT_MAP.replace('{source}', _RAW_CATEGORIES)}),
+std AS (
+  SELECT p.source, p.employee_id, p.employee_name,
+         upper(trim(CASE WHEN p.department IS NULL THEN NULL
+                         WHEN d.lookup_key IS NOT NULL THEN d.canonical
+                         ELSE p.department END, ' ')) AS department,
+         upper(trim(CASE WHEN p.state IS NULL THEN NULL
+                         WHEN s.lookup_key IS NOT NULL THEN upper(s.canonical)
+                         ELSE upper(p.state) END, ' ')) AS state,
+         p.salary, p.updated_at,
+         CASE WHEN regexp_matches(p.employee_id, '{_EMPLOYEE_NUMBER}')
+              THEN try_cast(regexp_extract(p.employee_id, '{_EMPLOYEE_NUMBER}', 1) AS BIGINT)
+              END AS employee_number
+  FROM rows p
+  LEFT JOIN state_map s ON upper(p.state) = s.lookup_key
+  LEFT JOIN department_map d ON p.department = d.lookup_key),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, employee_number
+                                 ORDER BY {_VERSION_ORDER}) AS rk
+    FROM std WHERE employee_number >= 1)
+  WHERE rk = 1),
+pairs AS (
+  SELECT m.employee_number,
+         m.updated_at AS main_updated_at, e.updated_at AS export_updated_at,
+         m.employee_name AS main_employee_name, e.employee_name AS export_employee_name,
+         m.department AS main_department, e.department AS export_department,
+         m.state AS main_state, e.state AS export_state,
+         m.salary AS main_salary, e.salary AS export_salary,
+         coalesce(m.department <> e.department, false) AS department_differs,
+         coalesce(m.state <> e.state, false) AS state_differs,
+         coalesce(m.salary <> e.salary, false) AS salary_differs
+  FROM (SELECT * FROM newest WHERE source = 'hr_main') m
+  JOIN (SELECT * FROM newest WHERE source = 'hr_export') e USING (employee_number))
+SELECT * FROM pairs WHERE department_differs OR state_differs OR salary_differs"""
+
 BATCH_RECONCILIATION = """
 WITH m AS (
   SELECT batch_id, count(*) AS attempts, lower(arg_max(source_system, attempt)) AS source_system,

@@ -269,6 +269,7 @@ def apply(
     rel_error: float = 0.05,
     extra: tuple[str, ...] = (),
     fences: dict[str, outliers.Fence] | None = None,
+    value_maps: DataFrame | None = None,
 ) -> tuple[DataFrame, RunCounts]:
     """Apply the enabled steps in the fixed order and return the lazy result with
     its row counters (filled in when the result is first computed).
@@ -278,7 +279,9 @@ def apply(
     ``updated_at`` per key), data_enrichment, audit.  ``extra`` names further input
     columns to carry to the end (after ``etl_version``).  ``fences`` may hold
     quartiles already computed over the same typed rows (``Profile.fences``), which
-    saves a pass.  The last observation, ``output``, also counts rows per
+    saves a pass.  With ``value_maps`` (a curated ``(map_name, raw_value,
+    standard_value)`` table) standardize_cats recodes through it instead of the
+    derived maps.  The last observation, ``output``, also counts rows per
     ``dq_status``.
     """
     order_by = spec.order_by
@@ -294,7 +297,11 @@ def apply(
     if steps.clean_numerics:
         run.append("clean_numerics")
     if steps.standardize_cats:
-        rows = standardize_prepared(rows, state_map, department_map)
+        rows = (
+            standardize_prepared(rows, state_map, department_map)
+            if value_maps is None
+            else categories.recode_with_curated(rows, value_maps)
+        )
         run.append("standardize_cats")
     fences = None
     if steps.detect_outliers:
@@ -354,9 +361,11 @@ def curate(
     ingestion_ts: datetime,
     steps: Steps | None = None,
     spec: TableSpec = EMPLOYEE,
+    value_maps: DataFrame | None = None,
 ) -> CurateResult:
     """The whole job: profile, apply the recommended (or given) steps, overwrite
     ``target`` with Snappy Parquet, read it back and verify the row count.
+    ``value_maps`` replaces the derived spelling maps with curated ones.
 
     Raises if the write fails or the read-back count differs."""
     rec = recommend(df, spec)
@@ -364,7 +373,7 @@ def curate(
     fences = rec.profile.fences if chosen.clean_numerics else None
     result, counts = apply(
         df, chosen, rec.state_map, rec.department_map, source_system, batch_id,
-        ingestion_ts, spec, fences=fences,
+        ingestion_ts, spec, fences=fences, value_maps=value_maps,
     )
     written = write_parquet(result, target)
     out = read_back(df.sparkSession, target, result.schema)

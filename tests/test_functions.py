@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecare.functions import (
     clean_number,
+    employee_number,
     hygiene,
     normalize_key,
     read_plain_number,
@@ -92,3 +93,16 @@ def test_strip_unicode_space_and_key(spark):
 def test_nan_never_reaches_cast(spark):
     got = one_column(spark, ["NaN", "nan"], clean_number)
     assert all(v is None or not math.isnan(v) for v in got)
+
+
+def test_employee_number(spark):
+    values = [
+        "123", "000123", "E000123", "e123", "123.0", "123.", "123.00", "0", "000",
+        "-5", "12.5", "E", "", "abc", "1 23", None, "9223372036854775807",
+        "9223372036854775808", "99999999999999999999",
+    ]
+    assert one_column(spark, values, employee_number) == [
+        123, 123, 123, 123, 123, 123, 123, None, None,
+        None, None, None, None, None, None, None, 9223372036854775807,
+        None, None,
+    ]

@@ -136,6 +136,28 @@ def test_curate_table_writes_and_verifies(spark, tables):
     )
 
 
+def test_curate_with_curated_maps(spark, tables):
+    out = jobs.curate_with_curated_maps(spark, tables)
+    assert out.columns == list(workflow.OUTPUT_COLUMNS)
+    rows = {(r["employee_id"], r["employee_name"]): r for r in out.collect()}
+    n_keys = jobs.prepare_rows(spark, tables).select(*KEYS).distinct().count()
+    assert len(rows) == n_keys
+    # Keys whose newest version is one distinct recoded row: the job must carry its
+    # curated department and state and its numbers.
+    _, expected = duckdb_rows(tables, f"""
+        WITH r AS (SELECT DISTINCT * FROM ({jobs_sql.RECODE_WITH_VALUE_MAPS})),
+        t AS (SELECT *, count(*) OVER (PARTITION BY employee_id, employee_name, updated_at) AS n_at,
+                     max(updated_at) OVER (PARTITION BY employee_id, employee_name) AS newest
+              FROM r)
+        SELECT employee_id, employee_name, department, state, salary, age, bonus
+        FROM t WHERE updated_at = newest AND n_at = 1""")
+    assert expected
+    for key0, key1, department, state, salary, age, bonus in expected:
+        got = rows[(key0, key1)]
+        assert (got["department"], got["state"]) == (department, state)
+        assert (got["salary"], got["age"], got["bonus"]) == (salary, age, bonus)
+
+
 def test_curate_two_sources(spark, tables):
     out = jobs.curate_two_sources(spark, tables)
     assert out.columns == list(workflow.OUTPUT_COLUMNS) + ["source"]
