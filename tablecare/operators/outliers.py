@@ -77,9 +77,12 @@ def exact_quantiles(
     Each target rank starts with a bracket covering all values.  While a bracket
     holds more than ``max_bracket_rows`` rows, one pass computes sketches inside the
     brackets and a second pass counts exactly how many rows lie below and inside the
-    narrowed ones; each round shrinks a bracket by about ``accuracy / 4``.  Finally
-    the rows inside the brackets (at most ``max_bracket_rows`` each) are counted per
-    value and ranked.  Results do not depend on partitioning.
+    narrowed ones; each round shrinks a bracket by about ``accuracy / 4``.  A sketch
+    whose bracket misses the target rank is retried with a wider margin.  Finally
+    the rows inside the brackets are counted per distinct value and ranked; a
+    bracket that could not be narrowed further holds only a few distinct values (the
+    sketch could not split them), so no window sees more than a bracket's distinct
+    values.  Results do not depend on partitioning.
     """
     vals = _values(df, columns)
     counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first()
@@ -92,7 +95,10 @@ def exact_quantiles(
             if n[c] == 0:
                 continue
             k = max(1, math.ceil(p * n[c]))
-            state[(c, i)] = {"lo": None, "hi": None, "below": 0, "inside": n[c], "k": k}
+            state[(c, i)] = {
+                "lo": None, "hi": None, "below": 0, "inside": n[c], "k": k,
+                "margin": 2.0 / accuracy,
+            }
 
     def inside(c: str, s: dict) -> Column:
         cond = F.col(c).isNotNull()
@@ -110,11 +116,10 @@ def exact_quantiles(
     while any(is_wide(s) for s in state.values()):
         wide = {key: s for key, s in state.items() if is_wide(s)}
         # Pass 1: sketch inside each wide bracket around the target's relative rank.
-        margin = 2.0 / accuracy
         aggs = []
         for (c, i), s in wide.items():
             frac = (s["k"] - s["below"]) / s["inside"]
-            lo_p, hi_p = max(0.0, frac - margin), min(1.0, frac + margin)
+            lo_p, hi_p = max(0.0, frac - s["margin"]), min(1.0, frac + s["margin"])
             masked = F.when(inside(c, s), F.col(c))
             aggs.append(
                 F.percentile_approx(masked, [lo_p, hi_p], accuracy).alias(f"b_{c}_{i}")
@@ -135,16 +140,21 @@ def exact_quantiles(
             lo, hi = proposed[(c, i)]
             below = s["below"] + int(row[f"lt_{c}_{i}"])
             count_in = int(row[f"in_{c}_{i}"])
-            if below < s["k"] <= below + count_in and count_in < s["inside"]:
+            if not below < s["k"] <= below + count_in:
+                # The sketch missed the rank: keep the bracket, widen the margin.
+                # At margin 1 the proposal is the whole bracket, which cannot miss.
+                s["margin"] = min(1.0, s["margin"] * 4)
+            elif count_in < s["inside"]:
                 s.update(lo=lo, hi=hi, below=below, inside=count_in)
             else:
-                # No progress (many equal values) or a missed rank: keep the current,
-                # still valid bracket; the final pass ranks its distinct values.
+                # No progress: the bracket's rows sit on a few values the sketch
+                # cannot split; the final pass ranks those values.
                 s["done"] = True
 
-    # Final pass, one scan: stack the values, keep those inside their brackets
-    # (brackets are a handful of rows, joined as a broadcast local table), count
-    # each distinct value and rank them with a running sum per bracket.
+    # Final pass, one scan: stack the values and keep those inside their brackets
+    # (brackets are a handful of rows, joined as a broadcast local table) before
+    # any shuffle; count each distinct value and rank them with a running sum per
+    # bracket.
     picked: dict[tuple[str, int], float] = {}
     if state:
         brackets = local_table(
@@ -154,15 +164,16 @@ def exact_quantiles(
         )
         pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
         long = vals.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)")
-        per_value = (
-            long.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        )
         inside_bracket = (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (
             F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
         )
-        candidates = per_value.join(F.broadcast(brackets), "column_name").where(inside_bracket)
+        candidates = (
+            long.where(F.col("value").isNotNull())
+            .join(F.broadcast(brackets), "column_name")
+            .where(inside_bracket)
+            .groupBy("column_name", "p_index", "local_rank", "value")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        )
         w = Window.partitionBy("column_name", "p_index").orderBy("value").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )

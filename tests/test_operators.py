@@ -123,6 +123,23 @@ def test_exact_quantiles_narrowing_path(spark):
     assert q3 == brute_quantile(values, 0.75)
 
 
+def test_exact_quantiles_hot_value_and_several_columns(spark):
+    rng = random.Random(11)
+    # x: most values on one number, the rest spread; y: all distinct.
+    xs = [7.0] * 6000 + [float(rng.randint(-3000, 3000)) for _ in range(4000)]
+    rng.shuffle(xs)
+    ys = [float(i) * 1.5 for i in range(len(xs))]
+    rows = [(x, y) for x, y in zip(xs, ys)] + [(None, None), (float("nan"), 1e9)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(6)
+    got = outliers.exact_quantiles(
+        df, ["x", "y"], (0.1, 0.25, 0.5, 0.75, 0.99), max_bracket_rows=50, accuracy=40
+    )
+    for name, column in (("x", xs + [None]), ("y", ys + [None, 1e9])):
+        n, qs = got[name]
+        assert n == sum(v is not None for v in column)
+        assert qs == [brute_quantile(column, p) for p in (0.1, 0.25, 0.5, 0.75, 0.99)]
+
+
 def test_approx_quartiles_rank_error(spark):
     rng = random.Random(3)
     values = [rng.gauss(0, 1) for _ in range(5000)]
