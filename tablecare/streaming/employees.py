@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,7 +107,8 @@ def _read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> Data
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
     try:
         return spark.read.schema(full).parquet(target)
-    except Exception:
+    except AnalysisException:
+        # Nothing written yet: the stream had no rows.
         return local_table(spark, [], full)
 
 
