@@ -206,10 +206,49 @@ def recode_with_curated(df: DataFrame, value_maps: DataFrame, **kw) -> DataFrame
     return out
 
 
+def curated_coverage(
+    values: DataFrame,
+    value_maps: DataFrame,
+    columns: Sequence[str] = ("department", "state"),
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """How well a curated ``value_maps`` table covers the spellings in ``values``.
+
+    One row per column and normalised spelling (white space stripped, upper-cased;
+    NULL and blank skipped): ``n_rows`` carrying it, the curated ``standard_value``
+    (NULL when ``value_maps`` has no entry) and ``covered``.  The spellings are
+    counted in one aggregation for all columns, combined in each map task; the
+    curated maps are joined as a broadcast after their size is checked.
+    """
+    key = normalized_or_null(F.col("value"))
+    counted = (
+        _long_values(values, columns)
+        .select("column_name", key.alias("lookup_key"))
+        .where(F.col("lookup_key").isNotNull())
+        .groupBy("column_name", "lookup_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    maps = None
+    for c in columns:
+        m = curated_mapping(value_maps, c).select(
+            F.lit(c).alias("column_name"), "lookup_key", F.col("canonical").alias("standard_value")
+        )
+        maps = m if maps is None else maps.unionByName(m)
+    side, _ = small_side(maps, max_broadcast_rows)
+    return counted.join(side, ["column_name", "lookup_key"], "left").select(
+        "column_name",
+        "lookup_key",
+        "n_rows",
+        "standard_value",
+        F.col("standard_value").isNotNull().alias("covered"),
+    )
+
+
 __all__ = [
     "DEPARTMENT_RULES",
     "STATE_RULES",
     "MappingRules",
+    "curated_coverage",
     "curated_mapping",
     "derive_mapping",
     "distinct_values",

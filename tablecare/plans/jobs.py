@@ -143,6 +143,18 @@ def recode_with_value_maps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def curated_map_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every normalised department and state spelling of both HR systems with its
+    row count and curated standard value, NULL where ``value_maps`` lacks it."""
+    export = clean.snake_case_columns(read_table(spark, folder, "staff_export"))
+    values = _raw(spark, folder).select(*CATEGORICAL).unionByName(
+        export.select(*[F.col(c).cast("string") for c in CATEGORICAL])
+    )
+    return categories.curated_coverage(
+        values, read_table(spark, folder, "value_maps", balance=False), CATEGORICAL
+    )
+
+
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct non-NULL raw department and state value."""
     return categories.distinct_values(_raw(spark, folder), CATEGORICAL)

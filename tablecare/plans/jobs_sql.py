@@ -232,6 +232,22 @@ LEFT JOIN (SELECT * FROM maps WHERE map_name = 'state') s
 LEFT JOIN (SELECT * FROM maps WHERE map_name = 'department') d
   ON {_normalized('p.department')} = d.lookup_key"""
 
+CURATED_MAP_COVERAGE = f"""
+WITH v AS (
+  SELECT 'department' AS column_name, department AS value FROM staff_raw
+  UNION ALL SELECT 'state', state FROM staff_raw
+  UNION ALL SELECT 'department', Department FROM staff_export
+  UNION ALL SELECT 'state', State FROM staff_export),
+counted AS (
+  SELECT column_name, {_normalized('value')} AS lookup_key, CAST(count(*) AS BIGINT) AS n_rows
+  FROM v WHERE {_normalized('value')} IS NOT NULL GROUP BY 1, 2),
+maps AS (
+  SELECT map_name, {_normalized('raw_value')} AS lookup_key, min(standard_value) AS canonical
+  FROM value_maps WHERE {_normalized('raw_value')} IS NOT NULL GROUP BY 1, 2)
+SELECT c.column_name, c.lookup_key, c.n_rows, m.canonical AS standard_value,
+       m.canonical IS NOT NULL AS covered
+FROM counted c LEFT JOIN maps m ON m.map_name = c.column_name AND m.lookup_key = c.lookup_key"""
+
 DISTINCT_VALUES = """
 SELECT DISTINCT 'department' AS column_name, department AS value FROM staff_raw WHERE department IS NOT NULL
 UNION ALL
