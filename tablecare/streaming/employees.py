@@ -43,21 +43,21 @@ class StreamPaths:
 
     ``source`` is the landing folder; ``file_pattern`` (a glob such as
     ``staff_raw*.parquet``) selects the files of this feed when the folder is
-    shared with other feeds."""
+    shared with other feeds.  ``max_files_per_trigger`` bounds the files one
+    micro-batch reads, so a backlog of landings is worked off in batches of a known
+    size instead of one batch holding everything that has landed."""
 
     source: str
     target: str
     checkpoint: str
     file_pattern: str | None = None
+    max_files_per_trigger: int = 64
 
 
-def read_landing(
-    spark: SparkSession, paths: StreamPaths, schema: T.StructType,
-    max_files_per_trigger: int = 1,
-) -> DataFrame:
+def read_landing(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
     """Stream the Parquet files landing in ``paths.source``, oldest first."""
     reader = spark.readStream.schema(schema).option(
-        "maxFilesPerTrigger", max_files_per_trigger
+        "maxFilesPerTrigger", paths.max_files_per_trigger
     )
     if paths.file_pattern:
         reader = reader.option("pathGlobFilter", paths.file_pattern)

@@ -221,6 +221,28 @@ def test_streaming_restart_loses_and_repeats_nothing(spark, tables, scratch):
     assert sum(counts.values()) == n
 
 
+def test_stream_backlog_in_small_batches_keeps_state(spark, tables, scratch):
+    raw = read_table(spark, tables, "staff_raw")
+    landing = os.path.join(scratch, "backlog")
+    for i, part in enumerate(raw.randomSplit([0.3, 0.3, 0.4], seed=11)):
+        part.write.parquet(os.path.join(landing, f"l{i}"))
+    counts_paths = employees.StreamPaths(
+        os.path.join(landing, "*"), os.path.join(scratch, "bcounts"),
+        os.path.join(scratch, "bckpt"), max_files_per_trigger=1,
+    )
+    latest_paths = employees.StreamPaths(
+        os.path.join(landing, "*"), os.path.join(scratch, "blatest"),
+        os.path.join(scratch, "bckpt2"), max_files_per_trigger=1,
+    )
+    streamed = dict(map(tuple, employees.dq_counts(spark, counts_paths, raw.schema).collect()))
+    batch = dict(map(tuple, jobs.dq_summary(spark, tables).collect()))
+    assert streamed == batch
+    latest = employees.latest_per_key(spark, latest_paths, raw.schema)
+    got = {(r[0], r[1]): r["updated_at"] for r in latest.collect()}
+    want = {(r[0], r[1]): r["updated_at"] for r in jobs.dedup_latest(spark, tables).collect()}
+    assert got == want
+
+
 def test_partitioned_write_round_trips_awkward_values(spark, scratch):
     data = [(1, "a/b", "x y"), (2, "Ünïcode dept", None), (3, None, "CA"), (4, "100%", "N/A"),
             (5, "2024", "=")]
