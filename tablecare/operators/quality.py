@@ -125,6 +125,35 @@ def failures_by_rule(df: DataFrame, rules: Sequence[Rule] = EMPLOYEE_RULES) -> D
     )
 
 
+def failures_by_group(
+    df: DataFrame, group: str, rules: Sequence[Rule] = EMPLOYEE_RULES
+) -> DataFrame:
+    """Per value of ``group`` (NULL is a group too): rows, ``FAIL`` rows, their share
+    in percent, rows that fail the strict verdict (some rule false or not judged,
+    ``n_fail_strict``), and per rule the rows whose flag is false
+    (``n_<rule>_false``).
+
+    One aggregation, combined in every map task before its shuffle, so a group that
+    holds most rows costs no more than the others."""
+    aggs = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("dq_status") == F.lit("FAIL")).alias("n_fail"),
+        F.count_if(status([r.name for r in rules], "all") == F.lit("FAIL")).alias(
+            "n_fail_strict"
+        ),
+    ]
+    aggs += [F.count_if(~F.col(r.name)).alias(f"n_{r.name}_false") for r in rules]
+    per_group = df.groupBy(group).agg(*aggs)
+    return per_group.select(
+        group,
+        "n_rows",
+        "n_fail",
+        F.round(F.col("n_fail") / F.col("n_rows") * 100.0, 2).alias("fail_pct"),
+        "n_fail_strict",
+        *[f"n_{r.name}_false" for r in rules],
+    )
+
+
 @dataclass(frozen=True)
 class SplitResult:
     rows_in: int

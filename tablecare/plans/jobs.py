@@ -275,6 +275,14 @@ def dq_failures_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return quality.failures_by_rule(_rules(spark, folder))
 
 
+def dq_failures_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Per standardised department: rows, failing rows and share, and rows failing
+    each rule, to show data owners where the bad records come from."""
+    return quality.failures_by_group(
+        quality.apply_rules(_standardized(spark, folder)), "department"
+    )
+
+
 def rule_outcome_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per combination of the five rule outcomes, to see which rules fail
     together and which combinations end in FAIL."""

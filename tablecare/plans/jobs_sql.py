@@ -312,6 +312,19 @@ DQ_FAILURES_BY_RULE = " UNION ALL ".join(
     f"CAST(count_if({f} IS NULL) AS BIGINT) AS n_null FROM ({_DQ_ROWS})"
     for f in _FLAG_NAMES
 )
+DQ_FAILURES_BY_DEPARTMENT = f"""
+WITH s AS ({_STANDARDIZED}),
+d AS (SELECT *, {_FLAGS} FROM s),
+c AS (SELECT department, count(*) AS n_rows,
+             count_if({_STATUS_ANY} = 'FAIL') AS n_fail,
+             count_if({_STATUS_ALL} = 'FAIL') AS n_fail_strict,
+             """ + ", ".join(f"count_if(NOT {f}) AS n_{f}_false" for f in _FLAG_NAMES) + f"""
+      FROM d GROUP BY department)
+SELECT department, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_fail AS BIGINT) AS n_fail,
+       round(n_fail / n_rows * 100.0, 2) AS fail_pct,
+       CAST(n_fail_strict AS BIGINT) AS n_fail_strict,
+       """ + ", ".join(f"CAST(n_{f}_false AS BIGINT) AS n_{f}_false" for f in _FLAG_NAMES) + """
+FROM c"""
 RULE_OUTCOME_PATTERNS = (
     "SELECT " + " || ".join(
         f"CASE WHEN {f} THEN 'T' WHEN NOT {f} THEN 'F' ELSE 'N' END" for f in _FLAG_NAMES

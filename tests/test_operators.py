@@ -51,6 +51,33 @@ def test_quality_rules_edges(spark):
     ]
 
 
+def test_failures_by_group_matches_row_counts(spark):
+    data = [
+        ("1", "Al", "SALES", None, 1000.0, 18, 0.0, None),
+        ("0", "X", "SALES", None, 999.99, 17, -0.01, None),
+        ("E1", " A ", "SALES", None, None, None, None, None),
+        ("-3", "", None, None, 500000.01, 71, 200000.01, None),
+        (None, None, None, None, None, None, None, None),
+        ("7", "Bo", "", None, None, 40, None, None),
+    ]
+    rows = quality.apply_rules(spark.createDataFrame(data, PREPARED))
+    flagged = rows.collect()
+    rules = [r.name for r in quality.EMPLOYEE_RULES]
+    want = {}
+    for r in flagged:
+        g = want.setdefault(r["department"], [0, 0, 0] + [0] * len(rules))
+        g[0] += 1
+        g[1] += r["dq_status"] == "FAIL"
+        g[2] += not all(r[f] is True for f in rules)
+        for i, f in enumerate(rules):
+            g[3 + i] += r[f] is False
+    got = quality.failures_by_group(rows, "department").collect()
+    assert {r["department"]: [r["n_rows"], r["n_fail"], r["n_fail_strict"]]
+            + [r[f"n_{f}_false"] for f in rules] for r in got} == want
+    pct = {r["department"]: r["fail_pct"] for r in got}
+    assert pct == {"SALES": 33.33, None: 50.0, "": 0.0}
+
+
 def test_enrichment_edges(spark):
     data = [
         (50000.0, 5000.0, 24), (50000.0, None, 25), (None, 5000.0, 35), (0.0, 5000.0, 45),
