@@ -208,6 +208,63 @@ def fences_frame(spark, fences: Mapping[str, Fence]) -> DataFrame:
     )
 
 
+def group_fences(
+    df: DataFrame, group: str, columns: Sequence[str], rel_error: float = 0.05
+) -> DataFrame:
+    """Per value of ``group`` (NULL is a group too) and numeric column: approximate
+    quartiles, 1.5 IQR fences and the values below and above them,
+    ``(group, column_name, n_values, q1, q3, lower_fence, upper_fence, n_low,
+    n_high)``.
+
+    Two passes.  The first builds one quantile sketch per group and column; map
+    tasks merge their sketches before the shuffle, so a group holding most rows
+    costs no more than the others.  The second joins every row to its group's
+    fences (broadcast after a bounded fetch proves the per-group table small) and
+    counts the values outside them in a second map-side-combined aggregation."""
+    from tablecare.operators.lookup import small_side
+
+    accuracy = max(1, int(round(1.0 / rel_error))) if rel_error > 0 else 1_000_000
+    vals = df.select(
+        F.col(group), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
+    )
+    sketch = []
+    for c in columns:
+        sketch.append(F.count(c).alias(f"{c}__n"))
+        sketch.append(F.percentile_approx(c, list(QUARTILES), accuracy).alias(f"{c}__q"))
+    per_group = vals.groupBy(group).agg(*sketch)
+    bounds = [F.col(group).alias("__group")]
+    for c in columns:
+        q1, q3 = F.col(f"{c}__q")[0], F.col(f"{c}__q")[1]
+        bounds += [
+            F.col(f"{c}__n"),
+            q1.alias(f"{c}__q1"),
+            q3.alias(f"{c}__q3"),
+            (q1 - F.lit(1.5) * (q3 - q1)).alias(f"{c}__lower"),
+            (q3 + F.lit(1.5) * (q3 - q1)).alias(f"{c}__upper"),
+        ]
+    fences, _ = small_side(per_group.select(*bounds))
+    joined = vals.join(fences, vals[group].eqNullSafe(fences["__group"]), "inner")
+    counted = joined.groupBy(*fences.columns).agg(
+        *[
+            agg
+            for c in columns
+            for agg in (
+                F.count_if(F.col(c) < F.col(f"{c}__lower")).alias(f"{c}__low"),
+                F.count_if(F.col(c) > F.col(f"{c}__upper")).alias(f"{c}__high"),
+            )
+        ]
+    )
+    fields = ("n", "q1", "q3", "lower", "upper", "low", "high")
+    parts = ", ".join(
+        f"'{c}', " + ", ".join(f"`{c}__{x}`" for x in fields) for c in columns
+    )
+    return counted.selectExpr(
+        f"`__group` AS `{group}`",
+        f"stack({len(columns)}, {parts}) as (column_name, n_values, q1, q3, "
+        "lower_fence, upper_fence, n_low, n_high)",
+    )
+
+
 def flag(df: DataFrame, fences: Mapping[str, Fence], prefix: str = "outlier_") -> DataFrame:
     """Add ``outlier_<c>``: true strictly outside the fences, false between them
     (inclusive), NULL for a NULL value or when the column has no fences."""

@@ -321,6 +321,13 @@ def iqr_fences_exact(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.fences_frame(spark, fences)
 
 
+def department_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles, 1.5 IQR fences and out-of-fence counts of salary, age
+    and bonus within each standardised department, so pay is judged against the
+    employee's own department rather than the whole company."""
+    return outliers.group_fences(_standardized(spark, folder), "department", NUMERIC, 0.05)
+
+
 def _flagged(spark: SparkSession, folder: str):
     rows = _prepared(spark, folder)
     fences = outliers.approx_quartiles(rows, NUMERIC, 0.05)

@@ -52,6 +52,35 @@ def test_iqr_fences_rank_condition(spark, tables):
         assert r["upper_fence"] == pytest.approx(r["q3"] + 1.5 * (r["q3"] - r["q1"]))
 
 
+def test_department_iqr_fences_rank_condition_and_counts(spark, tables):
+    got = jobs.department_iqr_fences(spark, tables).collect()
+    _, rows = duckdb_rows(
+        tables, f"SELECT department, salary, age, bonus FROM ({jobs_sql.STANDARDIZE_CATEGORICALS})"
+    )
+    by_group = {}
+    for r in rows:
+        by_group.setdefault(r[0], []).append(r[1:])
+    assert {(r["department"], r["column_name"]) for r in got} == {
+        (g, c) for g in by_group for c in ("salary", "age", "bonus")
+    }
+    for r in got:
+        i = ("salary", "age", "bonus").index(r["column_name"])
+        values = sorted(float(v[i]) for v in by_group[r["department"]] if v[i] is not None)
+        assert r["n_values"] == len(values)
+        if not values:
+            assert r["q1"] is None and r["n_low"] == r["n_high"] == 0
+            continue
+        for p, q in ((0.25, r["q1"]), (0.75, r["q3"])):
+            lo, hi = exact_rank_bounds(values, p)
+            first = values.index(q) + 1
+            last = len(values) - values[::-1].index(q)
+            assert first <= hi and last >= lo, (r["department"], r["column_name"], p, q)
+        assert r["lower_fence"] == pytest.approx(r["q1"] - 1.5 * (r["q3"] - r["q1"]))
+        assert r["upper_fence"] == pytest.approx(r["q3"] + 1.5 * (r["q3"] - r["q1"]))
+        assert r["n_low"] == sum(v < r["lower_fence"] for v in values)
+        assert r["n_high"] == sum(v > r["upper_fence"] for v in values)
+
+
 def test_flags_follow_fences(spark, tables):
     fences = {r["column_name"]: r for r in jobs.iqr_fences(spark, tables).collect()}
     flagged = jobs.flag_outliers(spark, tables)

@@ -167,6 +167,20 @@ def test_exact_quantiles_hot_value_and_several_columns(spark):
         assert qs == [brute_quantile(column, p) for p in (0.1, 0.25, 0.5, 0.75, 0.99)]
 
 
+def test_group_fences_hot_group_and_empty_column(spark):
+    hot = [("A", float(v % 50), None) for v in range(5000)] + [("A", 1000.0, None)]
+    small = [("B", 1.0, 2.0), ("B", 2.0, float("nan")), (None, None, 5.0), (None, -40.0, 5.0)]
+    df = spark.createDataFrame(hot + small, "g string, x double, y double").repartition(7)
+    got = {(r["g"], r["column_name"]): r for r in outliers.group_fences(df, "g", ["x", "y"]).collect()}
+    assert set(got) == {(g, c) for g in ("A", "B", None) for c in ("x", "y")}
+    a = got[("A", "x")]
+    assert a["n_values"] == 5001 and a["n_high"] == 1 and a["n_low"] == 0
+    assert got[("A", "y")]["n_values"] == 0 and got[("A", "y")]["q1"] is None
+    assert got[("A", "y")]["n_low"] == got[("A", "y")]["n_high"] == 0
+    assert got[("B", "y")]["n_values"] == 1
+    assert got[(None, "x")]["n_values"] == 1 and got[(None, "y")]["n_values"] == 2
+
+
 def test_approx_quartiles_rank_error(spark):
     rng = random.Random(3)
     values = [rng.gauss(0, 1) for _ in range(5000)]
