@@ -1,0 +1,19 @@
+"""Tables kept between the steps of an operator.
+
+Intermediate results that several later steps read are written as Parquet to the shared
+checkpoint folder and read again.  That cuts their lineage: when executors are lost, only
+the step in progress repeats.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablecare.session import scratch_folder
+
+
+def keep(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder of the session's shared folder and read again."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
