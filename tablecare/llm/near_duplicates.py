@@ -154,18 +154,31 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def loose_links(tokens: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of rows that tie together all rows of similar signatures.
+def tie(n: int, linked: Callable[[int, np.ndarray], np.ndarray], asking: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that tie together all of ``n`` items that chains of links connect.
 
-    Each remaining row in turn is compared with all others; close copies of it need no
-    comparisons of their own."""
-    links, left = [], np.arange(len(tokens))
-    while len(left) > 1:
-        lead, left = left[0], left[1:]
-        alike = (tokens[left] == tokens[lead]).mean(axis=1)
-        links += [(int(lead), int(k)) for k in left[alike >= LOOSE]]
-        left = left[alike < CLOSE]
-    return links
+    ``linked(k, others)`` flags those of ``others`` that item ``k`` is linked to.  Items
+    already tied are not compared again, nor are those of the largest group among
+    themselves.  With ``asking`` (flags) only the items marked there are compared with all
+    others."""
+    group, done, links = np.arange(n), np.zeros(n, bool), []
+    while True:
+        waiting = ~done & (asking if asking is not None else group != np.bincount(group).argmax())
+        if not waiting.any():
+            return links
+        k = int(waiting.argmax())
+        done[k] = True
+        others = np.flatnonzero((group != group[k]) & ~done)
+        if len(others):
+            for j in others[linked(k, others)]:
+                if group[j] != group[k]:
+                    links.append((k, int(j)))
+                    group[group == group[j]] = group[k]
+
+
+def loose_links(tokens: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows that tie together all rows of similar signatures."""
+    return tie(len(tokens), lambda k, others: (tokens[others] == tokens[k]).mean(axis=1) >= LOOSE)
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,35 +232,22 @@ def loose_edges(sets: DataFrame, threshold: float, node_size: int = NODE_SIZE) -
 
 def exact_links(shingles: np.ndarray, offsets: np.ndarray, threshold_pct: int, asking: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of non-empty sets that tie together all linked ones, links being pairs with
-    100 * intersection >= threshold_pct * union.
-
-    Sets already tied are not compared again, nor are those of the largest group among
-    themselves.  With ``asking`` (flags) only the sets marked there are compared with all
-    others."""
-    n, sizes = len(offsets) - 1, np.diff(offsets)
+    100 * intersection >= threshold_pct * union; ``asking`` as in ``tie``."""
+    sizes = np.diff(offsets)
     names, ids = np.unique(shingles, return_inverse=True)
-    flags, group, links = np.zeros(len(names), np.int64), np.arange(n), []
-    done = np.zeros(n, bool)
-    while True:
-        waiting = ~done & (asking if asking is not None else group != np.bincount(group).argmax())
-        if not waiting.any():
-            return links
-        k = int(waiting.argmax())
-        done[k] = True
-        near = 100 * np.minimum(sizes, sizes[k]) >= threshold_pct * np.maximum(sizes, sizes[k])
-        others = np.flatnonzero((group != group[k]) & ~done & near)
-        if not len(others):
-            continue
+    flags = np.zeros(len(names), np.int64)
+
+    def linked(k: int, others: np.ndarray) -> np.ndarray:
         own = ids[offsets[k] : offsets[k + 1]]
         flags[own] = 1
-        if len(others) > n // 8:
+        if len(others) > len(sizes) // 8:
             common = np.add.reduceat(flags[ids], offsets[:-1])[others]
         else:
             common = np.array([flags[ids[offsets[j] : offsets[j + 1]]].sum() for j in others])
         flags[own] = 0
-        for j in others[100 * common >= threshold_pct * (sizes[k] + sizes[others] - common)]:
-            links.append((k, int(j)))
-            group[group == group[j]] = group[k]
+        return 100 * common >= threshold_pct * (sizes[k] + sizes[others] - common)
+
+    return tie(len(sizes), linked, asking)
 
 
 def _link_blocks(width: int, threshold_pct: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
