@@ -22,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then its smaller ones, to the least node it knows.  Neighbourhoods are only joined and
     aggregated, never gathered, so a node with very many neighbours is no burden."""
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = keep(edges, "edges")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
