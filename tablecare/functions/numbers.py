@@ -15,6 +15,8 @@ from tablecare.functions.text import strip_unicode_space
 # A plain decimal or scientific number: optional sign; digits with an optional
 # fractional part, or a fractional part alone; optional exponent.
 PLAIN_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# The same, but starting with a digit after the sign.
+DIGITS_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?\z"
 # Well-formed scientific notation: sign, digits, optional fraction, exponent.
 SCIENTIFIC = r"\A[+-]?[0-9]+(?:\.[0-9]*)?[eE][+-]?[0-9]+\z"
 # What is left of a number once every character but digits, '-' and '.' is gone:

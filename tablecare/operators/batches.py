@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.operators.lookup import join_small
-
 
 def landing_times(batches: DataFrame) -> DataFrame:
     """``(batch_id, landed_at)`` for every batch with a ``LANDED`` attempt."""
@@ -26,8 +24,8 @@ def landing_times(batches: DataFrame) -> DataFrame:
 
 def with_landing_time(rows: DataFrame, landed: DataFrame) -> DataFrame:
     """Rows of landed batches with their batch's ``landed_at``; rows of batches that
-    never landed are left out.  The per-batch table is broadcast when small."""
-    return join_small(rows, landed, "batch_id", "inner")
+    never landed are left out."""
+    return rows.join(landed, "batch_id")
 
 
 def reconcile_batches(
@@ -131,7 +129,7 @@ def quality_by_batch(rows: DataFrame, landed: DataFrame, batch: str = "batch_id"
         F.count_if(F.col("salary").isNull()).alias("n_salary_missing"),
         F.count_if(F.col("age").isNull()).alias("n_age_missing"),
     )
-    joined = join_small(per_batch, landed, batch, "inner")
+    joined = per_batch.join(landed, batch)
     return joined.orderBy("landed_at", batch).select(
         batch,
         "landed_at",

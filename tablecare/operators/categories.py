@@ -2,10 +2,9 @@
 columns through a map, and upper-case categoricals.
 
 A map is a two-column DataFrame ``(lookup_key, canonical)`` with unique keys.  It is
-applied with a left join.  When the map has at most ``max_broadcast_rows`` rows (checked
-by fetching at most one row more than that), it is broadcast to every task and the
-large table is never shuffled; a larger map falls back to a shuffle join, which
-adaptive execution splits if one category holds a large share of the rows.
+applied with a left join, which Spark turns into a broadcast where the map is small.
+A column recoded through the map of its own values needs no join at all: see
+``recode_by_rules``.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.text import normalize_key
-from tablecare.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, small_side
 
 
 @dataclass(frozen=True)
@@ -130,18 +128,18 @@ def recode(
     key: Callable[[Column], Column] = lambda c: c,
     on_hit: Callable[[Column], Column] = lambda canonical: canonical,
     on_miss: Callable[[Column], Column] = lambda value: value,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    skip_if_empty: bool = False,
 ) -> DataFrame:
     """Replace ``column`` through ``mapping``.
 
     The lookup key is ``key(column)``; on a hit the value becomes
-    ``on_hit(canonical)``, on a miss ``on_miss(value)``; NULL stays NULL.  An empty
-    mapping leaves the rows unchanged.  Columns keep their order.
+    ``on_hit(canonical)``, on a miss ``on_miss(value)``; NULL stays NULL.  With
+    ``skip_if_empty`` a map without entries leaves the rows as they are.  Columns keep
+    their order.
     """
-    side, n_entries = small_side(mapping, max_broadcast_rows)
-    if n_entries == 0:
+    if skip_if_empty and mapping.isEmpty():
         return df
-    side = side.select(
+    side = mapping.select(
         F.col("lookup_key").alias("__lookup_key"),
         F.col("canonical").alias("__canonical"),
         F.lit(True).alias("__hit"),
@@ -162,23 +160,35 @@ def upper_categoricals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.upper(F.trim(F.col(c))) for c in present})
 
 
-def recode_state(df: DataFrame, mapping: DataFrame, **kw) -> DataFrame:
+def recode_state(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Look the state up upper-cased but untrimmed; a hit gives the upper-cased code,
     a miss the upper-cased value."""
-    return recode(df, "state", mapping, key=F.upper, on_hit=F.upper, on_miss=F.upper, **kw)
+    return recode(df, "state", mapping, key=F.upper, on_hit=F.upper, on_miss=F.upper, skip_if_empty=True)
 
 
-def recode_department(df: DataFrame, mapping: DataFrame, **kw) -> DataFrame:
+def recode_department(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Look the department up exactly as it is; a miss leaves it unchanged."""
-    return recode(df, "department", mapping, **kw)
+    return recode(df, "department", mapping, skip_if_empty=True)
+
+
+def recode_by_rules(
+    df: DataFrame, column: str, rules: MappingRules, upper: bool = False
+) -> DataFrame:
+    """Recode ``column`` as the map derived from its own values would, without that map.
+
+    Every value puts its normalised form into such a map, so a value (upper-cased first
+    if ``upper``) is found exactly when it already is its own normalised form."""
+    value = F.upper(column) if upper else F.col(column)
+    found = F.upper(rules.canonical(value)) if upper else rules.canonical(value)
+    return df.withColumn(column, F.when(value == normalize_key(value), found).otherwise(value))
 
 
 def standardize(
-    df: DataFrame, state_map: DataFrame, department_map: DataFrame, **kw
+    df: DataFrame, state_map: DataFrame, department_map: DataFrame
 ) -> DataFrame:
     """Recode state and department, then trim and upper-case both."""
-    out = recode_state(df, state_map, **kw)
-    out = recode_department(out, department_map, **kw)
+    out = recode_state(df, state_map)
+    out = recode_department(out, department_map)
     return upper_categoricals(out, ("department", "state"))
 
 
@@ -188,7 +198,7 @@ def normalized_or_null(c: Column) -> Column:
     return F.when(n != F.lit(""), n)
 
 
-def recode_with_curated(df: DataFrame, value_maps: DataFrame, **kw) -> DataFrame:
+def recode_with_curated(df: DataFrame, value_maps: DataFrame) -> DataFrame:
     """Standardise department and state through a curated ``value_maps`` table.
 
     Values are normalised (white space stripped, upper-cased, blank to NULL); a hit
@@ -201,7 +211,6 @@ def recode_with_curated(df: DataFrame, value_maps: DataFrame, **kw) -> DataFrame
             curated_mapping(value_maps, map_name),
             key=normalized_or_null,
             on_miss=normalized_or_null,
-            **kw,
         )
     return out
 
@@ -210,15 +219,13 @@ def curated_coverage(
     values: DataFrame,
     value_maps: DataFrame,
     columns: Sequence[str] = ("department", "state"),
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """How well a curated ``value_maps`` table covers the spellings in ``values``.
 
     One row per column and normalised spelling (white space stripped, upper-cased;
     NULL and blank skipped): ``n_rows`` carrying it, the curated ``standard_value``
     (NULL when ``value_maps`` has no entry) and ``covered``.  The spellings are
-    counted in one aggregation for all columns, combined in each map task; the
-    curated maps are joined as a broadcast after their size is checked.
+    counted in one aggregation for all columns, combined in each map task.
     """
     key = normalized_or_null(F.col("value"))
     counted = (
@@ -234,8 +241,7 @@ def curated_coverage(
             F.lit(c).alias("column_name"), "lookup_key", F.col("canonical").alias("standard_value")
         )
         maps = m if maps is None else maps.unionByName(m)
-    side, _ = small_side(maps, max_broadcast_rows)
-    return counted.join(side, ["column_name", "lookup_key"], "left").select(
+    return counted.join(maps, ["column_name", "lookup_key"], "left").select(
         "column_name",
         "lookup_key",
         "n_rows",
@@ -253,6 +259,7 @@ __all__ = [
     "derive_mapping",
     "distinct_values",
     "recode",
+    "recode_by_rules",
     "recode_department",
     "recode_state",
     "recode_with_curated",

@@ -2,9 +2,8 @@
 
 Quartiles come from one aggregation over all numeric columns together.  The default
 is Spark's quantile sketch at relative error 0.05 (tiny, mergeable, one pass).  Exact
-quartiles (``exact_quantiles``) never gather a column's values in one place: they
-narrow a bracket around each target rank with sketches, count the rows below it
-exactly, and rank only the bracket's few rows.
+quartiles (``exact_quantiles``) never gather a column's values in one place: they count
+each distinct value once and narrow a bracket around each target rank until few are left.
 """
 
 from __future__ import annotations
@@ -15,11 +14,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.numbers import nan_to_null
 from tablecare.sources.local import local_table
+from tablecare.sources.parquet import keep
 
 QUARTILES = (0.25, 0.75)
 
@@ -68,127 +68,66 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float] = QUARTILES,
-    max_bracket_rows: int = 1_000_000,
-    accuracy: int = 10_000,
+    last_values: int = 10_000,
+    splits: int = 64,
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Exact quantiles: for each column and p, the value at 1-based position
     ``ceil(p * n)`` of its ``n`` non-NULL values in ascending order.
 
-    Each target rank starts with a bracket covering all values.  While a bracket
-    holds more than ``max_bracket_rows`` rows, one pass computes sketches inside the
-    brackets and a second pass counts exactly how many rows lie below and inside the
-    narrowed ones; each round shrinks a bracket by about ``accuracy / 4``.  A sketch
-    whose bracket misses the target rank is retried with a wider margin.  Finally
-    the rows inside the brackets are counted per distinct value and ranked; a
-    bracket that could not be narrowed further holds only a few distinct values (the
-    sketch could not split them), so no window sees more than a bracket's distinct
-    values.  Results do not depend on partitioning.
+    The rows are read once, to count each distinct value.  Every target rank then has a
+    bracket of that table, at first all of its column's values.  A round splits each
+    bracket in ``splits`` parts of about equally many distinct values, sums their counts
+    and keeps the part that holds the rank.  When at most ``last_values`` distinct values
+    are left in every bracket, these alone are ranked, so no task sees a whole column.
     """
-    vals = _values(df, columns)
-    counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first()
-    n = {c: int(counts[c]) for c in columns}
-    # bracket per (column, p): [lo, hi] inclusive (None = unbounded), rows below lo,
-    # rows inside, and the 1-based target rank.
-    state = {}
-    for c in columns:
-        for i, p in enumerate(probs):
-            if n[c] == 0:
-                continue
-            k = max(1, math.ceil(p * n[c]))
-            state[(c, i)] = {
-                "lo": None, "hi": None, "below": 0, "inside": n[c], "k": k,
-                "margin": 2.0 / accuracy,
-            }
-
-    def inside(c: str, s: dict) -> Column:
-        cond = F.col(c).isNotNull()
-        if s["lo"] is not None:
-            cond = cond & (F.col(c) >= F.lit(s["lo"]))
-        if s["hi"] is not None:
-            cond = cond & (F.col(c) <= F.lit(s["hi"]))
-        return cond
-
-    def is_wide(s: dict) -> bool:
-        return not s["done"] and s["inside"] > max_bracket_rows
-
-    for s in state.values():
-        s["done"] = False
-    while any(is_wide(s) for s in state.values()):
-        wide = {key: s for key, s in state.items() if is_wide(s)}
-        # Pass 1: sketch inside each wide bracket around the target's relative rank.
-        aggs = []
-        for (c, i), s in wide.items():
-            frac = (s["k"] - s["below"]) / s["inside"]
-            lo_p, hi_p = max(0.0, frac - s["margin"]), min(1.0, frac + s["margin"])
-            masked = F.when(inside(c, s), F.col(c))
-            aggs.append(
-                F.percentile_approx(masked, [lo_p, hi_p], accuracy).alias(f"b_{c}_{i}")
-            )
-        row = vals.agg(*aggs).first()
-        proposed = {(c, i): tuple(row[f"b_{c}_{i}"]) for (c, i) in wide}
-        # Pass 2: exact counts below and inside the proposed brackets.
-        aggs = []
-        for (c, i), s in wide.items():
-            lo, hi = proposed[(c, i)]
-            within = inside(c, s)
-            aggs.append(F.count_if(within & (F.col(c) < F.lit(lo))).alias(f"lt_{c}_{i}"))
-            aggs.append(
-                F.count_if(within & F.col(c).between(lo, hi)).alias(f"in_{c}_{i}")
-            )
-        row = vals.agg(*aggs).first()
-        for (c, i), s in wide.items():
-            lo, hi = proposed[(c, i)]
-            below = s["below"] + int(row[f"lt_{c}_{i}"])
-            count_in = int(row[f"in_{c}_{i}"])
-            if not below < s["k"] <= below + count_in:
-                # The sketch missed the rank: keep the bracket, widen the margin.
-                # At margin 1 the proposal is the whole bracket, which cannot miss.
-                s["margin"] = min(1.0, s["margin"] * 4)
-            elif count_in < s["inside"]:
-                s.update(lo=lo, hi=hi, below=below, inside=count_in)
-            else:
-                # No progress: the bracket's rows sit on a few values the sketch
-                # cannot split; the final pass ranks those values.
-                s["done"] = True
-
-    # Final pass, one scan: stack the values and keep those inside their brackets
-    # (brackets are a handful of rows, joined as a broadcast local table) before
-    # any shuffle; count each distinct value and rank them with a running sum per
-    # bracket.
-    picked: dict[tuple[str, int], float] = {}
-    if state:
-        brackets = local_table(
-            df.sparkSession,
-            [(c, i, s["lo"], s["hi"], s["k"] - s["below"]) for (c, i), s in state.items()],
-            "column_name string, p_index int, lo double, hi double, local_rank long",
-        )
-        pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-        long = vals.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)")
-        inside_bracket = (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (
-            F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
-        )
-        candidates = (
-            long.where(F.col("value").isNotNull())
-            .join(F.broadcast(brackets), "column_name")
-            .where(inside_bracket)
-            .groupBy("column_name", "p_index", "local_rank", "value")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        )
-        w = Window.partitionBy("column_name", "p_index").orderBy("value").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        hits = (
-            candidates.withColumn("cum", F.sum("cnt").over(w))
-            .where(F.col("cum") >= F.col("local_rank"))
-            .groupBy("column_name", "p_index")
-            .agg(F.min("value").alias("value"))
-            .collect()
-        )
-        picked = {(r["column_name"], r["p_index"]): float(r["value"]) for r in hits}
-    return {
-        c: (n[c], [picked.get((c, i)) for i in range(len(probs))]) for c in columns
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    long = _values(df, columns).selectExpr(f"stack({len(columns)}, {pairs}) as (name, value)")
+    counts = long.where("value is not null").groupBy("name", "value").agg(F.count(F.lit(1)).alias("times"))
+    counts = keep(counts, "distinct-numbers")
+    sizes = counts.groupBy("name").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("distinct"))
+    sizes = {r["name"]: (int(r["n"]), int(r["distinct"])) for r in sizes.collect()}
+    # Per column and probability: bounds (above low, up to high), distinct values there,
+    # and the target rank among them.
+    brackets = {
+        (c, i): (None, None, sizes[c][1], max(1, math.ceil(p * sizes[c][0])))
+        for c in columns if c in sizes for i, p in enumerate(probs)
     }
 
+    def inside(c: str, low: float | None, high: float | None) -> Column:
+        cond = F.col("name") == F.lit(c)
+        cond = cond if low is None else cond & (F.col("value") > F.lit(low))
+        return cond if high is None else cond & (F.col("value") <= F.lit(high))
+
+    while wide := {k: b for k, b in brackets.items() if b[2] > last_values}:
+        parts = [k / splits for k in range(1, splits)]
+        cuts = counts.agg(*[
+            F.percentile_approx(F.when(inside(c, low, high), F.col("value")), parts, 20 * splits).alias(f"{c}__{i}")
+            for (c, i), (low, high, _, _) in wide.items()
+        ]).first()
+        bounds = {k: [*sorted(set(cuts[f"{k[0]}__{k[1]}"])), b[1]] for k, b in wide.items()}
+        sums = []
+        for (c, i), (low, high, _, _) in wide.items():
+            for k, cut in enumerate(bounds[(c, i)]):
+                below = inside(c, low, cut)
+                sums.append(F.sum(F.when(below, F.col("times")).otherwise(0)).alias(f"rows__{c}__{i}__{k}"))
+                sums.append(F.count_if(below).alias(f"values__{c}__{i}__{k}"))
+        found = counts.agg(*sums).first()
+        for (c, i), (low, high, _, rank) in wide.items():
+            at = f"{c}__{i}"
+            k = next(k for k in range(len(bounds[(c, i)])) if found[f"rows__{at}__{k}"] >= rank)
+            before = (found[f"rows__{at}__{k - 1}"], found[f"values__{at}__{k - 1}"], bounds[(c, i)][k - 1]) if k else (0, 0, low)
+            brackets[(c, i)] = (before[2], bounds[(c, i)][k], found[f"values__{at}__{k}"] - before[1], rank - before[0])
+
+    picked: dict[tuple[str, int], float] = {}
+    for (c, i), (low, high, _, rank) in brackets.items():
+        total = 0
+        for r in counts.where(inside(c, low, high)).orderBy("value").collect():
+            total += r["times"]
+            if total >= rank:
+                picked[(c, i)] = float(r["value"])
+                break
+    return {c: (sizes.get(c, (0, 0))[0], [picked.get((c, i)) for i in range(len(probs))]) for c in columns}
+
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], **kw) -> dict[str, Fence]:
     out = {}
@@ -219,10 +158,8 @@ def group_fences(
     Two passes.  The first builds one quantile sketch per group and column; map
     tasks merge their sketches before the shuffle, so a group holding most rows
     costs no more than the others.  The second joins every row to its group's
-    fences (broadcast after a bounded fetch proves the per-group table small) and
+    fences and
     counts the values outside them in a second map-side-combined aggregation."""
-    from tablecare.operators.lookup import small_side
-
     accuracy = max(1, int(round(1.0 / rel_error))) if rel_error > 0 else 1_000_000
     vals = df.select(
         F.col(group), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
@@ -242,7 +179,7 @@ def group_fences(
             (q1 - F.lit(1.5) * (q3 - q1)).alias(f"{c}__lower"),
             (q3 + F.lit(1.5) * (q3 - q1)).alias(f"{c}__upper"),
         ]
-    fences, _ = small_side(per_group.select(*bounds))
+    fences = per_group.select(*bounds)
     joined = vals.join(fences, vals[group].eqNullSafe(fences["__group"]), "inner")
     counted = joined.groupBy(*fences.columns).agg(
         *[

@@ -174,45 +174,3 @@ def approx_cardinality(
     return df.agg(*aggs).selectExpr(
         f"stack({len(columns)}, {parts}) as (column_name, n_rows, n_distinct_approx)"
     )
-
-
-def report(df: DataFrame, spec: TableSpec = EMPLOYEE) -> DataFrame:
-    """All profile facts of a table as ``(column_name, metric, value DOUBLE)``.
-
-    Table-level facts have a NULL ``column_name``.  The per-value counts of the
-    categorical columns are computed once and feed both cardinality and variations.
-    """
-    raw = record_text(df, spec)
-    cats, nums = list(spec.categoricals), list(spec.numericals)
-
-    def metric(frame: DataFrame, column: Column, name: str, value: Column) -> DataFrame:
-        return frame.select(
-            column.cast("string").alias("column_name"),
-            F.lit(name).alias("metric"),
-            value.cast("double").alias("value"),
-        )
-
-    none = F.lit(None).cast("string")
-    sh, dup, nl = shape(raw), duplicates(raw), nulls(raw)
-    dirt = numeric_dirt(raw, nums)
-    counts = value_counts(raw, cats)
-    card = cardinality(raw, cats, counts=counts)
-    var = variations(top_values(raw, cats, counts=counts), cats)
-    parts = [
-        metric(sh, none, "n_rows", F.col("n_rows")),
-        metric(sh, none, "n_columns", F.col("n_columns")),
-        metric(dup, none, "duplicate_count", F.col("duplicate_count")),
-        metric(nl, F.col("column_name"), "null_count", F.col("null_count")),
-        metric(nl, F.col("column_name"), "null_pct", F.col("null_pct")),
-        metric(dirt, F.col("column_name"), "n_special", F.col("n_special")),
-        metric(dirt, F.col("column_name"), "n_unparseable", F.col("n_unparseable")),
-        metric(card, F.col("column_name"), "n_distinct", F.col("n_distinct")),
-        metric(
-            var, F.col("column_name"), "has_variations",
-            F.when(F.col("has_variations"), 1.0).otherwise(0.0),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -16,7 +16,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablecare.functions.numbers import read_plain_number
+from tablecare.functions.numbers import DIGITS_NUMBER
 from tablecare.functions.text import trim_spaces
 from tablecare.sources.parquet import WriteResult, WriteVerificationError, write_parquet
 
@@ -29,9 +29,8 @@ def in_range(c: str, lo: float, hi: float) -> Column:
 def at_least_number(c: str, minimum: float = 1) -> Column:
     """Present and a number of at least ``minimum``.  A missing value fails; text
     that is not a number (``'E123'``) cannot be judged and gives NULL."""
-    return F.when(F.col(c).isNull(), F.lit(False)).otherwise(
-        read_plain_number(c) >= F.lit(minimum)
-    )
+    number = F.when(F.col(c).rlike(DIGITS_NUMBER), F.col(c).try_cast("double"))
+    return F.when(F.col(c).isNull(), F.lit(False)).otherwise(number >= F.lit(minimum))
 
 
 def min_length(c: str, n: int = 2) -> Column:

@@ -16,8 +16,9 @@ Tables used:
 from __future__ import annotations
 
 import hashlib
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.operators import (
@@ -33,9 +34,11 @@ from tablecare.operators import (
 from tablecare.plans import sources as two_sources
 from tablecare.plans import upsert, workflow
 from tablecare.session import output_root, run_stamp
-from tablecare.sources.parquet import read_back, read_table, write_parquet
+from tablecare.sources.parquet import keep, read_back, read_table, write_parquet
 from tablecare.spec import EMPLOYEE
 
+log = logging.getLogger("tablecare")
+
 MAIN_SOURCE = "hr_main"
 NUMERIC = list(EMPLOYEE.numericals)
 CATEGORICAL = list(EMPLOYEE.categoricals)
@@ -106,18 +109,12 @@ def derive_department_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def recode_state(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with the state replaced by its derived code."""
-    raw = _raw(spark, folder)
-    return categories.recode_state(
-        raw, categories.derive_mapping(raw, "state", categories.STATE_RULES)
-    )
+    return categories.recode_by_rules(_raw(spark, folder), "state", categories.STATE_RULES, upper=True)
 
 
 def recode_department(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with the department replaced by its derived standard name."""
-    raw = _raw(spark, folder)
-    return categories.recode_department(
-        raw, categories.derive_mapping(raw, "department", categories.DEPARTMENT_RULES)
-    )
+    return categories.recode_by_rules(_raw(spark, folder), "department", categories.DEPARTMENT_RULES)
 
 
 def upper_categoricals(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +136,7 @@ def standardize_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 def recode_with_value_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows with department and state standardised by the curated maps."""
     return categories.recode_with_curated(
-        _prepared(spark, folder), read_table(spark, folder, "value_maps", balance=False)
+        _prepared(spark, folder), read_table(spark, folder, "value_maps")
     )
 
 
@@ -151,7 +148,7 @@ def curated_map_coverage(spark: SparkSession, folder: str) -> DataFrame:
         export.select(*[F.col(c).cast("string") for c in CATEGORICAL])
     )
     return categories.curated_coverage(
-        values, read_table(spark, folder, "value_maps", balance=False), CATEGORICAL
+        values, read_table(spark, folder, "value_maps"), CATEGORICAL
     )
 
 
@@ -293,7 +290,7 @@ def batch_quality(spark: SparkSession, folder: str) -> DataFrame:
     """PASS and FAIL rows per landed batch in landing order, to spot a landing that
     brought worse data than the ones before it."""
     rows = quality.apply_rules(_prepared(spark, folder, keep=("updated_at", "batch_id")))
-    landed = batches.landing_times(read_table(spark, folder, "raw_batches", balance=False))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
     return batches.quality_by_batch(rows, landed)
 
 
@@ -339,9 +336,15 @@ def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged rows without any outlier; rows whose flags are all NULL stay."""
+    """Flagged rows without any outlier; rows whose flags are all NULL stay.  The number
+    of removed rows is logged."""
     flagged, _ = _flagged(spark, folder)
-    return outliers.remove(flagged, [f"outlier_{c}" for c in NUMERIC])
+    seen, left = Observation(), Observation()
+    rows = flagged.observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows = outliers.remove(rows, [f"outlier_{c}" for c in NUMERIC])
+    rows = keep(rows.observe(left, F.count(F.lit(1)).alias("rows")), "without-outliers")
+    log.info("remove_outliers: %d rows removed", seen.get["rows"] - left.get["rows"])
+    return rows
 
 
 def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +356,10 @@ def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_by_key(_prepared(spark, folder), EMPLOYEE.keys)
+    """One row per employee key; the number of removed rows is logged."""
+    rows = keep(dedup.dedup_by_key(_prepared(spark, folder), EMPLOYEE.keys, count_as="__rows"), "one-per-key")
+    log.info("dedup_by_key: %d rows removed", dedup.rows_removed(rows, "__rows"))
+    return rows.drop("__rows")
 
 
 def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +410,8 @@ def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.report(_raw(spark, folder), EMPLOYEE)
+    """All profile facts of the raw table as ``(column_name, metric, value)``."""
+    return workflow.profile_report(_raw(spark, folder), EMPLOYEE)
 
 
 # --- Workflow ----------------------------------------------------------------------
@@ -452,7 +459,7 @@ def curate_with_curated_maps(spark: SparkSession, folder: str) -> DataFrame:
     result = workflow.curate(
         _raw(spark, folder), _target(spark, "curate_with_curated_maps", folder),
         MAIN_SOURCE, batch_id, started,
-        value_maps=read_table(spark, folder, "value_maps", balance=False),
+        value_maps=read_table(spark, folder, "value_maps"),
     )
     return result.output
 
@@ -520,7 +527,7 @@ def export_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The landing manifest against the rows each batch delivered to both tables."""
     return batches.reconcile_batches(
-        read_table(spark, folder, "raw_batches", balance=False),
+        read_table(spark, folder, "raw_batches"),
         {
             "n_main": _raw(spark, folder).select("batch_id"),
             "n_export": read_table(spark, folder, "staff_export").select("BatchID"),
@@ -531,7 +538,7 @@ def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def late_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Versions that landed after a newer version of the same key had landed."""
     rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
-    landed = batches.landing_times(read_table(spark, folder, "raw_batches", balance=False))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
     return batches.late_rows(batches.with_landing_time(rows, landed), EMPLOYEE.keys)
 
 
@@ -539,10 +546,11 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Landed batches merged one at a time, in landing order, into a keyed table."""
     result = upsert.merge_landed_batches(
         _prepared(spark, folder, keep=("updated_at", "batch_id")),
-        read_table(spark, folder, "raw_batches", balance=False),
+        read_table(spark, folder, "raw_batches"),
         _target(spark, "upsert_latest_by_batch", folder),
         EMPLOYEE.keys,
     )
+    log.info("upsert_latest_by_batch: %d rows of batches that never landed", result.unlanded_rows)
     return result.table
 
 
@@ -553,9 +561,8 @@ def _stream_paths(spark: SparkSession, folder: str, job: str):
     from tablecare.streaming.employees import StreamPaths
 
     base = _target(spark, job, folder)
-    return StreamPaths(
-        folder, f"{base}/data", f"{base}/_checkpoint", file_pattern="staff_raw*.parquet"
-    )
+    source = f"{folder.rstrip('/')}/staff_raw*.parquet"
+    return StreamPaths(source, f"{base}/data", f"{base}/_checkpoint")
 
 
 def stream_clean_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,15 @@
 
 Layout under the table's root folder:
 
-* ``staging/batch_id=<b>/``: the rows of every landed batch, written once per run
-  and partitioned by batch, so each merge reads only its own batch's files.
-* ``versions/v=<n>/``: the keyed table after the n-th merge (Parquet).
-* ``_commits/``: one small JSON record per merge ``(version, batch_id)``, appended
-  only after the version it names is completely written.
-
-A merge reads the latest committed version and the batch, keeps the newest row per
-key (``max`` of ``(updated_at, ...)`` per key, combined map-side so a hot key does
-not overload one task) and writes the next version.  A run first reads the commit
-log and skips batches already merged, so a rerun after a stop continues where the
-last committed merge ended and produces the same final table.
+* ``changes/<batch>-<landing>/``: the batch's newest row per key.
+* ``_merged/``: one small JSON record per merged batch, appended once its changes are
+  completely written.
+* ``versions/<n>/``: the keyed table with the first n merged batches folded in; a version
+  counts from the moment Spark marks its write as successful (``_folded/``).
+
+A merge thus writes no more than its batch.  At the end of a run the new changes are folded
+into the table once.  A rerun after a stop skips merged batches and folds what is left; a
+batch that has landed again since is merged again.
 """
 
 from __future__ import annotations
@@ -20,16 +18,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.operators.batches import landing_times
 from tablecare.operators.dedup import dedup_latest
-from tablecare.operators.lookup import small_side
 from tablecare.sources.local import local_table
+from tablecare.sources.parquet import keep, read_if_written
 
-COMMIT_SCHEMA = "version long, batch_id long"
+MERGED_SCHEMA = "number long, batch_id long, landing long"
+FOLDED_SCHEMA = "number long"
 
 
 @dataclass
@@ -40,13 +38,13 @@ class UpsertResult:
     unlanded_rows: int
 
 
-def committed(spark, root: str) -> list[tuple[int, int]]:
-    """``(version, batch_id)`` of every committed merge, in version order."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").collect()
-    except AnalysisException:
-        return []
-    return sorted((int(r["version"]), int(r["batch_id"])) for r in rows)
+def _record(spark: SparkSession, path: str, schema: str) -> list[tuple]:
+    log = read_if_written(spark.read.schema(schema).format("json"), path)
+    return sorted(map(tuple, log.collect())) if log else []
+
+
+def _append(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
+    local_table(spark, [row], schema).coalesce(1).write.mode("append").json(path)
 
 
 def merge_landed_batches(
@@ -60,50 +58,33 @@ def merge_landed_batches(
     """Upsert the rows of each landed batch, in landing order, into the table at
     ``root``; a row replaces its key's stored row only if its ``order_by`` is later
     (NULL lowest).  Rows of batches that never landed are counted, not merged."""
-    spark = rows.sparkSession
-    landed = landing_times(manifest)
-    schedule = [
-        int(r[batch]) for r in landed.orderBy("landed_at", batch).select(batch).collect()
-    ]
-    landed_ids, _ = small_side(landed.select(batch))
-    unlanded = rows.join(landed_ids, batch, "left_anti").count()
-
-    staging = f"{root}/staging"
-    (
-        rows.join(landed_ids, batch, "left_semi")
-        .hint("rebalance", batch)
-        .write.mode("overwrite")
-        .partitionBy(batch)
-        .parquet(staging)
-    )
-    staged_schema = rows.select(*[c for c in rows.columns if c != batch], batch).schema
-
-    done = committed(spark, root)
-    version = done[-1][0] if done else 0
-    merged_before = {b for _, b in done}
-    merged_now: list[int] = []
-    columns = list(rows.columns)
-    for b in schedule:
-        if b in merged_before:
-            continue
-        incoming = (
-            spark.read.schema(staged_schema).parquet(staging)
-            .where(F.col(batch) == F.lit(b))
-            .select(*columns)
-        )
-        if version > 0:
-            current = spark.read.parquet(f"{root}/versions/v={version}").select(*columns)
-            incoming = current.unionByName(incoming)
-        newest = dedup_latest(incoming, keys, order_by)
-        newest.write.mode("overwrite").parquet(f"{root}/versions/v={version + 1}")
-        local_table(spark, [(version + 1, b)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(f"{root}/_commits")
-        version += 1
-        merged_now.append(b)
-
-    if version == 0:
-        table = local_table(spark, [], rows.schema)
-    else:
-        table = spark.read.parquet(f"{root}/versions/v={version}").select(*columns)
-    return UpsertResult(table, merged_now, sorted(merged_before), unlanded)
+    spark, columns = rows.sparkSession, list(rows.columns)
+    landed = landing_times(manifest).select(batch, F.unix_micros("landed_at").alias("landing"))
+    schedule = [tuple(r) for r in landed.orderBy("landing", batch).collect()]
+    merged = _record(spark, f"{root}/_merged", MERGED_SCHEMA)
+    known = {m[1:] for m in merged}
+    new = [b for b in schedule if b not in known]
+    unlanded = rows.join(landed, batch, "left_anti").count()
+    number = merged[-1][0] if merged else 0
+    if new:
+        # Every new batch's newest rows in one pass, laid out so that a merge reads its own.
+        ids = local_table(spark, [(b,) for b, _ in new], f"{batch} long")
+        newest = dedup_latest(rows.join(ids, batch, "left_semi").select(columns), [*keys, batch], order_by)
+        newest = keep(newest.withColumn("__part", F.col(batch)), "batch-changes", partition_by="__part")
+    for b, landing in new:
+        changes = newest.where(F.col("__part") == F.lit(b)).select(columns)
+        changes.write.mode("overwrite").parquet(f"{root}/changes/{b}-{landing}")
+        number += 1
+        _append(spark, f"{root}/_merged", (number, b, landing), MERGED_SCHEMA)
+        merged.append((number, b, landing))
+
+    folded = _record(spark, f"{root}/_folded", FOLDED_SCHEMA)
+    last = folded[-1][0] if folded else 0
+    if number > last:
+        paths = [f"{root}/changes/{b}-{landing}" for n, b, landing in merged if n > last]
+        paths += [f"{root}/versions/{last}"] if last else []
+        table = dedup_latest(spark.read.schema(rows.schema).parquet(*paths), keys, order_by)
+        table.write.mode("overwrite").parquet(f"{root}/versions/{number}")
+        _append(spark, f"{root}/_folded", (number,), FOLDED_SCHEMA)
+    table = spark.read.schema(rows.schema).parquet(f"{root}/versions/{number}") if number else rows.limit(0)
+    return UpsertResult(table, [b for b, _ in new], sorted({b for b, _ in known}), unlanded)

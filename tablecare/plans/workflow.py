@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from tablecare.operators import categories, dedup, enrich, outliers, profile, quality
 from tablecare.operators.clean import prepare, snake_case_columns, typed_number
-from tablecare.operators.lookup import small_side
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import WriteResult, read_back, write_parquet
+from tablecare.sources.parquet import WriteResult, keep, read_back, write_parquet
 from tablecare.spec import EMPLOYEE, ETL_VERSION, TableSpec
 
 log = logging.getLogger("tablecare")
@@ -114,7 +113,7 @@ def profile_facts(
         aggs.append(F.percentile_approx(number, list(outliers.QUARTILES), accuracy).alias(f"q__{c}"))
     row = raw.agg(*aggs).first()
     dup = profile.duplicates(raw).first()
-    values, _ = small_side(profile.value_counts(raw, cats))
+    values = keep(profile.value_counts(raw, cats), "value-counts")
     var = profile.variations(profile.top_values(raw, cats, counts=values), cats).collect()
     fences = {}
     for c in nums:
@@ -133,6 +132,31 @@ def profile_facts(
     )
 
 
+def profile_report(df: DataFrame, spec: TableSpec = EMPLOYEE) -> DataFrame:
+    """All profile facts of a table as ``(column_name, metric, value DOUBLE)``, from the
+    three passes of ``profile_facts``.  Table-level facts have a NULL ``column_name``."""
+    facts = profile_facts(df, spec)
+    rows = [
+        (None, "n_rows", facts.n_rows),
+        (None, "n_columns", len(spec.record_names)),
+        (None, "duplicate_count", facts.duplicate_count),
+    ]
+    for c, n in facts.null_counts.items():
+        rows.append((c, "null_count", n))
+    for c, n in facts.special_counts.items():
+        rows += [(c, "n_special", n), (c, "n_unparseable", facts.unparseable_counts[c])]
+    distinct = profile.cardinality(df, list(spec.categoricals), counts=facts.values).collect()
+    rows += [(r["column_name"], "n_distinct", r["n_distinct"]) for r in distinct]
+    rows += [(c, "has_variations", int(v)) for c, v in facts.variations.items()]
+    table = local_table(
+        df.sparkSession, [(c, m, float(v)) for c, m, v in rows],
+        "column_name string, metric string, value double",
+    )
+    share = profile.null_pct(F.col("value"), F.lit(facts.n_rows))
+    nulls = table.where("metric = 'null_count'")
+    return table.unionByName(nulls.select("column_name", F.lit("null_pct").alias("metric"), share.cast("double").alias("value")))
+
+
 def maps_from_values(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     """State and department maps derived from per-value counts ``(column_name,
     value, n)`` of the raw categoricals."""
@@ -151,7 +175,7 @@ def maps_from_values(values: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def observed_maps(df: DataFrame, spec: TableSpec = EMPLOYEE) -> tuple[DataFrame, DataFrame]:
     """Both spelling maps from one pass over the raw categoricals."""
-    values, _ = small_side(profile.value_counts(df, list(spec.categoricals)))
+    values = keep(profile.value_counts(df, list(spec.categoricals)), "value-counts")
     return maps_from_values(values)
 
 

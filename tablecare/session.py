@@ -37,12 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``spark.tablecare.output.dir`` if set, else a
-    folder under the shared checkpoint folder."""
+    """Root folder for job outputs, the same in every session: the folder set as
+    ``spark.tablecare.output.dir``, else one in the configured checkpoint folder.
+
+    Spark gives each session a checkpoint folder of its own inside the configured one;
+    outputs lie beside these, so a later session finds them."""
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return shared_dir(spark).rstrip("/") + "/tablecare-output"
+    return shared_dir(spark).rstrip("/").rpartition("/")[0] + "/tablecare-output"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,6 +3,7 @@
 from tablecare.sources.parquet import (
     WriteResult,
     WriteVerificationError,
+    keep,
     read_back,
     read_table,
     require_columns,
@@ -13,6 +14,7 @@ from tablecare.sources.parquet import (
 __all__ = [
     "WriteResult",
     "WriteVerificationError",
+    "keep",
     "read_back",
     "read_table",
     "require_columns",

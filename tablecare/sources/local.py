@@ -1,70 +1,37 @@
-"""Small tables built on the driver (step flags, fences, reconciliation counts,
-size-checked lookup maps).
+"""Small tables built on the driver: step flags, fences, reconciliation counts, rules.
 
-Up to a few thousand rows travel as one JSON literal that Spark parses once while
-planning; larger tables are handed to Spark through Arrow.  Either way the result is a local relation: the rows travel
-inside the plan, no Python worker is started to read them, and Spark broadcasts
-them where they are joined.
+Their rows travel inside the plan as one JSON literal that Spark parses once, so no Python
+worker is started to read them.  Data tables, and anything that grows with them, stay with
+Spark instead.
 """
 
 from __future__ import annotations
 
-import datetime
 import decimal
 import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_ARROW = "spark.sql.execution.arrow.pyspark.enabled"
-LITERAL_ROWS = 5000
-
-
-def _json_value(v):
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is None:
-            return v.isoformat()
-        return v.astimezone(datetime.timezone.utc).isoformat()
-    if isinstance(v, (datetime.date, decimal.Decimal)):
-        return str(v)
-    return v
-
 
 def local_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str
 ) -> DataFrame:
-    """A DataFrame over ``rows`` (tuples in schema order) held in the plan itself."""
+    """A DataFrame over ``rows`` (tuples in schema order) held in the plan itself.
+
+    Timestamps are refused: as Python values they lose the session's time zone."""
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if not rows:
         return spark.range(0).select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
-    if len(rows) <= LITERAL_ROWS:
-        names = schema.fieldNames()
-        text = json.dumps([dict(zip(names, map(_json_value, r))) for r in rows])
-        parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"mode": "FAILFAST"})
-        return spark.range(1).select(F.inline(parsed))
+    if any(isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) for f in schema.fields):
+        raise TypeError("keep tables with timestamps in Spark")
     names = schema.fieldNames()
-    frame = pd.DataFrame.from_records([tuple(r) for r in rows], columns=names)
-    for field in schema.fields:
-        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            frame[field.name] = frame[field.name].astype("Int64")
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            frame[field.name] = frame[field.name].astype("float64")
-        elif isinstance(field.dataType, T.BooleanType):
-            frame[field.name] = frame[field.name].astype("boolean")
-        else:
-            frame[field.name] = frame[field.name].astype("object")
-    previous = spark.conf.get(_ARROW, None)
-    spark.conf.set(_ARROW, "true")
-    try:
-        return spark.createDataFrame(frame, schema)
-    finally:
-        if previous is None:
-            spark.conf.unset(_ARROW)
-        else:
-            spark.conf.set(_ARROW, previous)
+    plain = lambda v: str(v) if isinstance(v, decimal.Decimal) else v
+    text = json.dumps([dict(zip(names, map(plain, r))) for r in rows])
+    parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1).select(F.inline(parsed))

@@ -10,14 +10,16 @@ job never reports success for a partial output.
 from __future__ import annotations
 
 import uuid
-
-from dataclasses import dataclass
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecare.session import scratch_folder
+
 
 class WriteVerificationError(RuntimeError):
     """The rows read back from a written folder differ from the rows written."""
@@ -34,23 +36,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its stored schema.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its stored schema."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """What ``reader`` finds at ``path``; None if nothing has been written there yet."""
+    try:
+        return reader.load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    With ``balance`` a table that arrives as fewer splits than the cluster has cores
-    (one large file with a single row group, say) is spread over all cores; a table
-    already split finer, as any large table is, is returned as it is."""
-    df = spark.read.parquet(table_path(folder, name))
-    return balanced(df) if balance else df
 
+def keep(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written to a fresh folder of the session's shared folder and read again.
 
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_partitions`` partitions (default:
-    the cluster's cores) when it has fewer; otherwise ``df`` unchanged."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    For intermediate results that several later steps read: they are computed once, and
+    when executors are lost only the step in progress repeats."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
@@ -87,7 +95,8 @@ def write_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     written = int(observation.get["rows"])
-    read_back = df.sparkSession.read.parquet(path).count()
+    # With the written schema even a folder without any data file can be read.
+    read_back = df.sparkSession.read.schema(df.schema).parquet(path).count()
     if read_back != written:
         raise WriteVerificationError(
             f"{path}: wrote {written} rows but read back {read_back}"

@@ -20,13 +20,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecare.operators import clean, dedup, enrich, quality
 from tablecare.sources.local import local_table
+from tablecare.sources.parquet import read_if_written
 from tablecare.spec import EMPLOYEE
 
 CLEAN_COLUMNS = (
@@ -41,16 +41,14 @@ CLEAN_COLUMNS = (
 class StreamPaths:
     """Where a streaming job reads, writes and keeps its progress.
 
-    ``source`` is the landing folder; ``file_pattern`` (a glob such as
-    ``staff_raw*.parquet``) selects the files of this feed when the folder is
-    shared with other feeds.  ``max_files_per_trigger`` bounds the files one
+    ``source`` is the landing folder or a pattern such as ``/landing/staff_raw*.parquet``,
+    whose matches may be files or folders of files.  ``max_files_per_trigger`` bounds the files one
     micro-batch reads, so a backlog of landings is worked off in batches of a known
     size instead of one batch holding everything that has landed."""
 
     source: str
     target: str
     checkpoint: str
-    file_pattern: str | None = None
     max_files_per_trigger: int = 64
 
 
@@ -59,8 +57,6 @@ def read_landing(spark: SparkSession, paths: StreamPaths, schema: T.StructType)
     reader = spark.readStream.schema(schema).option(
         "maxFilesPerTrigger", paths.max_files_per_trigger
     )
-    if paths.file_pattern:
-        reader = reader.option("pathGlobFilter", paths.file_pattern)
     return reader.parquet(paths.source)
 
 
@@ -105,11 +101,9 @@ def _epoch_writer(target: str):
 
 def _read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(target)
-    except AnalysisException:
-        # Nothing written yet: the stream had no rows.
-        return local_table(spark, [], full)
+    stored = read_if_written(spark.read.schema(full).format("parquet"), target)
+    # Nothing is written while the stream has had no rows.
+    return local_table(spark, [], full) if stored is None else stored
 
 
 def dq_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:

@@ -4,13 +4,16 @@ jobs whose result is not fully determined."""
 import datetime as dt
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows
+from tablecare.operators import batches as batches_ops
 from tablecare.operators import clean, dedup
 from tablecare.plans import jobs, jobs_sql, upsert, workflow
+from tablecare.session import output_root
 from tablecare.sources.parquet import read_table, write_parquet
 from tablecare.spec import EMPLOYEE
 from tablecare.streaming import employees
@@ -303,3 +306,68 @@ def test_missing_declared_column_fails(spark):
         clean.prepare(df)
     with pytest.raises(ValueError):
         clean.conform(df)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, tables, scratch):
+    raw = read_table(spark, tables, "staff_raw").limit(500)
+    raw.repartition(3).write.parquet(os.path.join(scratch, "staff_raw.parquet"))
+    cleaned = jobs.stream_clean_rows(spark, scratch)
+    assert cleaned.count() == 500
+    counts = dict(map(tuple, jobs.stream_dq_counts(spark, scratch).collect()))
+    assert counts == dict(map(tuple, jobs.dq_summary(spark, scratch).collect()))
+
+
+def test_outputs_stay_in_place_across_sessions(spark):
+    first, root = spark.sparkContext.getCheckpointDir(), output_root(spark)
+    spark.sparkContext.setCheckpointDir(os.path.dirname(first.removeprefix("file:")))
+    assert spark.sparkContext.getCheckpointDir() != first
+    assert output_root(spark) == root
+
+
+def test_partitioned_write_of_an_empty_table(spark, scratch):
+    df = spark.createDataFrame([], "i int, department string")
+    assert write_parquet(df, os.path.join(scratch, "none"), ["department"]).rows_read_back == 0
+
+
+def test_late_rows_when_the_driver_is_in_another_time_zone(spark, monkeypatch):
+    # Invented landings on both sides of the hour that New York repeats in autumn.
+    batches = spark.sql("""SELECT * FROM VALUES
+        (1L, 'LANDED', TIMESTAMP '2025-11-02 05:30:00'), (2L, 'LANDED', TIMESTAMP '2025-11-02 06:10:00')
+        AS t(batch_id, status, landed_at)""")
+    rows = spark.sql("""SELECT * FROM VALUES
+        ('a', TIMESTAMP '2025-10-02 00:00:00', 1L), ('a', TIMESTAMP '2025-10-01 00:00:00', 2L)
+        AS t(k, updated_at, batch_id)""")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        landed = batches_ops.landing_times(batches)
+        late = batches_ops.late_rows(batches_ops.with_landing_time(rows, landed), ["k"])
+        assert [r["batch_id"] for r in late.select("batch_id").collect()] == [2]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_batch_that_lands_again_is_merged_again(spark, scratch):
+    rows = spark.sql("SELECT 'a' AS k, TIMESTAMP '2025-01-01' AS updated_at, 1L AS batch_id")
+    newer = spark.sql("SELECT 'a' AS k, TIMESTAMP '2025-01-05' AS updated_at, 1L AS batch_id")
+    manifest = "SELECT 1L AS batch_id, 'LANDED' AS status, TIMESTAMP '{}' AS landed_at"
+    root = os.path.join(scratch, "again")
+    upsert.merge_landed_batches(rows, spark.sql(manifest.format("2025-01-02")), root, ["k"])
+    again = upsert.merge_landed_batches(newer, spark.sql(manifest.format("2025-01-06")), root, ["k"])
+    assert again.merged == [1]
+    assert [r["updated_at"].day for r in again.table.collect()] == [5]
+
+
+def test_newest_version_of_each_key_survives_with_its_derived_columns(spark, tables):
+    _, expected = duckdb_rows(tables, f"""
+        SELECT employee_id, employee_name, arg_max(struct_pack(s := salary, b := bonus, a := age), updated_at)
+        FROM ({jobs_sql._prepared()}) GROUP BY 1, 2
+        HAVING count(*) = count(updated_at) AND count(DISTINCT updated_at) = count(*)""")
+    got = {(r["employee_id"], r["employee_name"]): r for r in jobs.apply_steps(spark, tables).collect()}
+    assert len(expected) > 100
+    for employee, name, top in expected:
+        row = got[(employee, name)]
+        assert (row["salary"], row["bonus"], row["age"]) == (top["s"], top["b"], top["a"])
+        assert row["dq_age_ok"] == (top["a"] is None or 18 <= top["a"] <= 70)
+        assert row["dq_salary_ok"] == (top["s"] is None or 1000 <= top["s"] <= 500000)

@@ -134,7 +134,7 @@ def brute_quantile(values, p):
        st.integers(1, 7))
 def test_exact_quantiles_match_brute_force(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values] or [], "x double").repartition(parts)
-    got = outliers.exact_quantiles(df, ["x"], (0.25, 0.75), max_bracket_rows=10, accuracy=20)
+    got = outliers.exact_quantiles(df, ["x"], (0.25, 0.75), last_values=10, splits=4)
     n, (q1, q3) = got["x"]
     assert n == sum(v is not None for v in values)
     assert q1 == brute_quantile(values, 0.25)
@@ -145,7 +145,7 @@ def test_exact_quantiles_narrowing_path(spark):
     rng = random.Random(7)
     values = [float(rng.randint(0, 5000)) for _ in range(20000)] + [float("nan"), None]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
-    _, (q1, q3) = outliers.exact_quantiles(df, ["x"], max_bracket_rows=500, accuracy=200)["x"]
+    _, (q1, q3) = outliers.exact_quantiles(df, ["x"], last_values=50, splits=8)["x"]
     assert q1 == brute_quantile(values, 0.25)
     assert q3 == brute_quantile(values, 0.75)
 
@@ -159,7 +159,7 @@ def test_exact_quantiles_hot_value_and_several_columns(spark):
     rows = [(x, y) for x, y in zip(xs, ys)] + [(None, None), (float("nan"), 1e9)]
     df = spark.createDataFrame(rows, "x double, y double").repartition(6)
     got = outliers.exact_quantiles(
-        df, ["x", "y"], (0.1, 0.25, 0.5, 0.75, 0.99), max_bracket_rows=50, accuracy=40
+        df, ["x", "y"], (0.1, 0.25, 0.5, 0.75, 0.99), last_values=20, splits=5
     )
     for name, column in (("x", xs + [None]), ("y", ys + [None, 1e9])):
         n, qs = got[name]
@@ -242,9 +242,9 @@ def test_derived_maps_and_recode(spark):
     assert got == {"CALIFORNIA": "CA", "CAL": "CA", "NYC": "NY", "TXS": "TX", "NEVADA": "NE",
                    "X": "X", "TEXAS": "TX", "": "", "SÃO PAULO": "SÃ", "CALIF.": "CA"}
     recoded = categories.recode_state(df, m)
-    assert [r["state"] for r in recoded.collect()] == [
-        "CA", "CA", "NY", "TX", "NE", "X", " TEXAS ", "", None, "  ", "SÃ", "CA"
-    ]
+    assert sorted((r["state"] for r in recoded.collect()), key=repr) == sorted(
+        ["CA", "CA", "NY", "TX", "NE", "X", " TEXAS ", "", None, "  ", "SÃ", "CA"], key=repr
+    )
     depts = ["HR", "hr", "Tech", "AUDIT", "FINTECH", "ACCOUNTING", "PRESALES", "MKT", "Legal",
              "Digital Marketing", "N/A", None]
     ddf = spark.createDataFrame([(d,) for d in depts], "department string")
@@ -262,12 +262,28 @@ def test_recode_with_empty_map_leaves_rows(spark):
     assert [r[0] for r in categories.recode_state(df, m).collect()] == ["a", None, ""]
 
 
-def test_recode_falls_back_to_shuffle_join_for_large_maps(spark):
-    df = spark.createDataFrame([("hr",), ("HR",), (None,)], "department string")
-    m = categories.derive_mapping(df, "department", categories.DEPARTMENT_RULES)
-    small = categories.recode_department(df, m)
-    large = categories.recode_department(df, m, max_broadcast_rows=0)
-    assert small.collect() == large.collect()
+def test_recode_by_rules_equals_the_map_of_the_same_values(spark):
+    values = ["hr", "HR", " HR", "it ", "\u00a0Tech", "", "  ", "Texas", "TEXAS", " texas", "ny", "NY ", "ß", "\tCA", None]
+    for column, rules, upper, recode in (
+        ("department", categories.DEPARTMENT_RULES, False, categories.recode_department),
+        ("state", categories.STATE_RULES, True, categories.recode_state),
+    ):
+        df = spark.createDataFrame([(v,) for v in values], f"{column} string")
+        by_map = recode(df, categories.derive_mapping(df, column, rules))
+        by_rules = categories.recode_by_rules(df, column, rules, upper)
+        assert sorted(by_map.collect(), key=repr) == sorted(by_rules.collect(), key=repr)
+
+
+def test_curated_map_without_entries_still_normalises(spark):
+    maps = spark.createDataFrame([], "map_name string, raw_value string, standard_value string")
+    df = spark.createDataFrame([(" texas ", "x ")], "state string, department string")
+    assert rows_of(categories.recode_with_curated(df, maps), "state", "department") == [("TEXAS", "X")]
+
+
+def test_positive_id_reads_only_plain_digits(spark):
+    df = spark.createDataFrame([(v,) for v in ("1", "0.5", "1.", "2e3", ".5", "\u00a0123", "E1", None)], "employee_id string")
+    out = df.select(quality.at_least_number("employee_id")).collect()
+    assert [r[0] for r in out] == [True, False, True, True, None, None, None, False]
 
 
 def test_curated_maps(spark):

@@ -96,7 +96,7 @@ def test_no_python_in_job_plans(spark, data_root):
 
 
 def test_row_wise_steps_do_not_shuffle(spark, data_root):
-    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw", balance=False)
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw")
     rows = enrich.enrich(quality.apply_rules(clean.prepare(raw)))
     plan = physical(rows)
     assert "Exchange" not in plan
@@ -104,13 +104,13 @@ def test_row_wise_steps_do_not_shuffle(spark, data_root):
 
 
 def test_null_profile_is_one_scan(spark, data_root):
-    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw", balance=False)
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw")
     plan = physical(profile.nulls(profile.record_text(raw)))
     assert plan.count("FileScan") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw", balance=False)
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "staff_raw")
     plan = physical(profile.numeric_dirt(profile.record_text(raw)))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "remarks" not in read_schema and "salary" in read_schema
