@@ -12,13 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecare.llm import host_quality, mixing, near_duplicates, packing, quality_votes
-from tablecare.llm.storage import keep
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that resemble those labelled bad."""
-    return quality_votes.good_documents(docs, read_table(spark, tables_dir, "labels", balance=False))
+    return quality_votes.good_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; the result of the last one."""
-    docs = read_table(spark, tables_dir, "documents", balance=False)
+    docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

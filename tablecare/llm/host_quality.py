@@ -17,8 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.llm.storage import keep
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 SPACE = r"[\x20\x09-\x0D]"
 SIGNS = r"[#*$%&|<>]"
@@ -123,5 +122,5 @@ def passing_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict for every document of the ``documents`` table."""
-    judged = judge(read_table(spark, tables_dir, "documents", balance=False), ["doc_id", "source"])
+    judged = judge(read_table(spark, tables_dir, "documents"), ["doc_id", "source"])
     return judged.select("row.doc_id", *MEASURES, "failure_rate", "base_failed", "kept")

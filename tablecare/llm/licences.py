@@ -171,4 +171,4 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence findings for every document of the ``documents`` table."""
-    return scan_documents(read_table(spark, tables_dir, "documents", balance=False))
+    return scan_documents(read_table(spark, tables_dir, "documents"))

@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.storage import keep
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 WEIGHTS = (3, 1, 2)
 #: Words of the mix for each word of all sources, and how often a source may be repeated.
@@ -104,5 +103,5 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: floa
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The part of every document in a mix of all sources."""
-    placed = place_documents(read_table(spark, tables_dir, "documents", balance=False))
+    placed = place_documents(read_table(spark, tables_dir, "documents"))
     return placed.select("doc_id", "size", "source_size", "target", "taken")

@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.llm.components import connected_components
-from tablecare.llm.storage import keep
 from tablecare.llm.text_batches import NOT_SPACE, hash_spans, lower_ascii, mix, slices, spans, utf8, windows
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 TREES, COORDINATES = 8, 64
 #: Documents of a tree node that one task compares; larger nodes branch again.
@@ -357,5 +356,5 @@ def distinct_documents(docs: DataFrame, width: int = 5, threshold_pct: int = 80)
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
-    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents", balance=False), width=3, threshold_pct=85)
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=3, threshold_pct=85)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")

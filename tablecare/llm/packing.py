@@ -29,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecare.llm.numbering import numbered
-from tablecare.llm.storage import keep
 from tablecare.llm.text_batches import slices, utf8
 from tablecare.llm.word_tokens import word_tokenizer
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 LENGTH = 2048
 #: Groups of long pieces, and the share of a sequence above which a piece is long.
@@ -226,4 +225,4 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The tokenizer file lies in the folder that the environment names in TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(pieces(read_table(spark, tables_dir, "documents", balance=False), path))
+    return pack(pieces(read_table(spark, tables_dir, "documents"), path))

@@ -234,4 +234,4 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page of the ``pages`` table."""
-    return extract(read_table(spark, tables_dir, "pages", balance=False))
+    return extract(read_table(spark, tables_dir, "pages"))

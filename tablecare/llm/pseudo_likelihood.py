@@ -219,6 +219,6 @@ def score_documents(docs: DataFrame, network: Network, frequent: np.ndarray) ->
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    docs = read_table(spark, tables_dir, "documents", balance=False)
+    docs = read_table(spark, tables_dir, "documents")
     frequent = frequent_words(docs)
     return score_documents(docs, train(docs, frequent), frequent)

@@ -184,7 +184,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, with a mark on those whose labels were held out.
 
     One row per row of ``documents``; ``score`` is higher the likelier label 1 is."""
-    docs = read_table(spark, tables_dir, "documents", balance=False)
-    model = train(docs, read_table(spark, tables_dir, "labels", balance=False))
+    docs = read_table(spark, tables_dir, "documents")
+    model = train(docs, read_table(spark, tables_dir, "labels"))
     judged = score_documents(docs, model)
     return judged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

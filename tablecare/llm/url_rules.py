@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.llm.storage import keep
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 #: (verdict, host, path): the rule holds for the host and its subdomains below that path.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -122,4 +121,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on the URL of every page of the ``pages`` table under ``RULES``."""
     rules = local_table(spark, RULES, "verdict string, host string, path string")
-    return judge_urls(read_table(spark, tables_dir, "pages", balance=False), rules)
+    return judge_urls(read_table(spark, tables_dir, "pages"), rules)
