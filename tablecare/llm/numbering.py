@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a group that are numbered together.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 1_000
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], name: str, counts: DataFrame) -> DataFrame:
