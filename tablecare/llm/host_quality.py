@@ -109,7 +109,8 @@ def judge(docs: DataFrame, columns: Sequence[str], host: str = "source") -> Data
     Measured rows are kept in the shared folder, as both the host rates and the verdicts
     read them."""
     measured = keep(measure(docs, columns), "quality-measures")
-    hosts = host_verdicts(measured, host)
+    # Once written its size is known, and documents need not move to be joined with few hosts.
+    hosts = keep(host_verdicts(measured, host), "host-verdicts")
     joined = measured.join(hosts, F.col("row")[host].eqNullSafe(F.col("host")), "left")
     broken = F.when(F.col("strict"), _breaks(STRICT)).otherwise(_breaks(USUAL))
     return joined.select("row", *MEASURES, "failure_rate", _fails_base().alias("base_failed"), (~_fails_base() & ~broken).alias("kept"))
