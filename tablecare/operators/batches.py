@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecare.operators.dedup import dedup_latest
+
 
 def landing_times(batches: DataFrame) -> DataFrame:
     """``(batch_id, landed_at)`` for every batch with a ``LANDED`` attempt."""
@@ -114,6 +116,27 @@ def late_rows(
     )
 
 
+def changes_by_batch(
+    rows: DataFrame, landed: DataFrame, keys: Sequence[str], order_by: str = "updated_at", batch: str = "batch_id"
+) -> DataFrame:
+    """What each landed batch changes in a table that keeps the newest row per key.
+
+    Batches merge by landing time, then id.  A key's first batch is an ``insert``; a later
+    one is an ``update`` if its greatest ``order_by`` exceeds all earlier ones (NULL lowest).
+    Rows are first reduced to one per key and batch, which bounds the window over a key."""
+    keys = list(keys)
+    values = [c for c in rows.columns if c not in (*keys, order_by, batch)]
+    newest = dedup_latest(rows, [*keys, batch], order_by).join(landed, batch)
+    merged = Window.partitionBy(*keys).orderBy("landed_at", batch)
+    earlier = merged.rowsBetween(Window.unboundedPreceding, -1)
+    previous = f"previous_{order_by}"
+    first = F.row_number().over(merged) == 1
+    later = F.col(order_by).isNotNull() & (F.col(previous).isNull() | (F.col(order_by) > F.col(previous)))
+    out = newest.withColumns({"__first": first, previous: F.max(order_by).over(earlier)})
+    change = F.when(F.col("__first"), "insert").when(later, "update").alias("change")
+    return out.select(batch, "landed_at", change, *keys, *values, order_by, previous).where("change IS NOT NULL")
+
+
 def quality_by_batch(rows: DataFrame, landed: DataFrame, batch: str = "batch_id") -> DataFrame:
     """Per landed batch, in landing order: rows, PASS and FAIL rows, the failing
     share, and rows whose salary or age could not be read.

@@ -32,7 +32,7 @@ from tablecare.operators import (
     quality,
 )
 from tablecare.plans import sources as two_sources
-from tablecare.plans import upsert, workflow
+from tablecare.plans import people, upsert, workflow
 from tablecare.session import output_root, run_stamp
 from tablecare.sources.parquet import keep, read_back, read_table, write_parquet
 from tablecare.spec import EMPLOYEE
@@ -370,6 +370,25 @@ def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.repeated_keys(_prepared(spark, folder), EMPLOYEE.keys, "updated_at")
 
 
+def removed_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that outlier removal and deduplication drop, with the reason.  The numbers
+    of rows removed for each reason are logged."""
+    rows = _prepared(spark, folder)
+    fences = outliers.exact_quartiles(rows, NUMERIC)
+    # The ids are written with the rows, so they stay the same when a stage repeats.
+    rows = keep(outliers.flag(rows, fences).withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+    inside = outliers.remove(rows, [f"outlier_{c}" for c in NUMERIC])
+    order = ["updated_at", *CATEGORICAL, *NUMERIC, "row_id"]
+    survivors = dedup.dedup_latest(inside.select(*EMPLOYEE.keys, *order), EMPLOYEE.keys, "updated_at")
+    removed = rows.join(survivors.select("row_id"), "row_id", "left_anti")
+    outlying = F.coalesce(F.greatest(*[f"outlier_{c}" for c in NUMERIC]), F.lit(False))
+    reason = F.when(outlying, "outlier").otherwise("duplicate").alias("reason")
+    removed = keep(removed.select(*EMPLOYEE.keys, *CATEGORICAL, *NUMERIC, "updated_at", reason), "removed-rows")
+    for r in removed.groupBy("reason").count().collect():
+        log.info("removed_rows_audit: %d rows removed as %s", r["count"], r["reason"])
+    return removed
+
+
 # --- Profiling ---------------------------------------------------------------------
 
 
@@ -554,6 +573,37 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return result.table
 
 
+def clean_table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The inserts and updates that each landed batch brings to the merged clean table."""
+    rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
+    return batches.changes_by_batch(rows, landed, EMPLOYEE.keys)
+
+
+# --- People ------------------------------------------------------------------------
+
+
+def merge_employee_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person from both HR systems, each field from its newest usable value."""
+    rows = categories.recode_with_curated(union_sources(spark, folder), read_table(spark, folder, "value_maps"))
+    return people.master_records(rows)
+
+
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which department, state and pay applied to each person from when to when."""
+    return people.history(recode_with_value_maps(spark, folder))
+
+
+def monthly_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """People, payroll, joiners and moves per department at each month's end."""
+    return people.monthly_headcount(employee_history(spark, folder))
+
+
+def release_pay_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Current pay tiers for analysts, in groups of at least five people."""
+    return people.release_pay(employee_history(spark, folder))
+
+
 # --- Streaming ---------------------------------------------------------------------
 
 

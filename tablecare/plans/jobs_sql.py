@@ -569,6 +569,100 @@ FROM r a JOIN r b
  AND b.updated_at > a.updated_at AND b.landed_at < a.landed_at
 GROUP BY 1, 2, 3, 4"""
 
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ("department", "state", "salary", "age", "bonus"))
+
+CLEAN_TABLE_CHANGES = f"""
+WITH p AS ({_prepared(', batch_id')}),
+l AS (SELECT batch_id, max(landed_at) AS landed_at FROM raw_batches WHERE status = 'LANDED' GROUP BY 1),
+b AS (SELECT p.*, l.landed_at FROM p JOIN l USING (batch_id)
+      QUALIFY row_number() OVER (PARTITION BY employee_id, employee_name, batch_id
+                                 ORDER BY updated_at DESC NULLS LAST, {_TIE_ORDER}) = 1),
+w AS (SELECT *, row_number() OVER k AS merge_no,
+             max(updated_at) OVER (k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_updated_at
+      FROM b WINDOW k AS (PARTITION BY employee_id, employee_name ORDER BY landed_at, batch_id))
+SELECT batch_id, landed_at, CASE WHEN merge_no = 1 THEN 'insert' ELSE 'update' END AS change,
+       employee_id, employee_name, department, state, salary, age, bonus, updated_at, previous_updated_at
+FROM w WHERE merge_no = 1 OR updated_at > previous_updated_at
+          OR (updated_at IS NOT NULL AND previous_updated_at IS NULL)"""
+
+REMOVED_ROWS_AUDIT = f"""
+WITH p AS ({_prepared()}),
+f AS ({IQR_FENCES_EXACT}),
+o AS (SELECT p.*, """ + " OR ".join(
+    f"coalesce({c} < (SELECT lower_fence FROM f WHERE column_name = '{c}') "
+    f"OR {c} > (SELECT upper_fence FROM f WHERE column_name = '{c}'), false)"
+    for c in ("salary", "age", "bonus")
+) + f""" AS outlying FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY outlying, employee_id, employee_name
+                                   ORDER BY updated_at DESC NULLS LAST, {_TIE_ORDER}) AS place FROM o)
+SELECT {PREPARED_COLUMNS}, CASE WHEN outlying THEN 'outlier' ELSE 'duplicate' END AS reason
+FROM r WHERE outlying OR place > 1"""
+
+# --- People ------------------------------------------------------------------------
+
+_PERSON = "try_cast(nullif(regexp_extract(employee_id, '[0-9]+'), '') AS BIGINT)"
+
+
+def _newest_usable(c: str, usable: str) -> str:
+    return (
+        f"(array_agg({c} ORDER BY updated_at DESC NULLS LAST, {c} DESC) "
+        f"FILTER (WHERE {c} IS NOT NULL AND {usable}))[1] AS {c}"
+    )
+
+
+MERGE_EMPLOYEE_MASTER = f"""
+WITH u AS ({UNION_SOURCES}),
+r AS ({RECODE_WITH_VALUE_MAPS.replace(_prepared(), "SELECT * FROM u").replace("SELECT p.employee_id", "SELECT p.source, p.employee_id")})
+SELECT {_PERSON} AS person_id,
+       {_newest_usable('employee_name', "length(trim(employee_name, ' ')) >= 2")},
+       {_newest_usable('department', "department <> ''")},
+       {_newest_usable('state', "state <> ''")},
+       {_newest_usable('salary', "salary BETWEEN 1000 AND 500000")},
+       {_newest_usable('age', "age BETWEEN 18 AND 70")},
+       {_newest_usable('bonus', "bonus BETWEEN 0 AND 200000")},
+       count_if(source = 'hr_main')::BIGINT AS n_main, count_if(source = 'hr_export')::BIGINT AS n_export,
+       max(updated_at) AS last_updated_at
+FROM r WHERE {_PERSON} > 0 GROUP BY 1"""
+
+_TRACKED = ("department", "state", "salary", "age", "bonus")
+
+EMPLOYEE_HISTORY = f"""
+WITH r AS ({RECODE_WITH_VALUE_MAPS}),
+d AS (SELECT {_PERSON} AS person_id, updated_at, {', '.join(_TRACKED)} FROM r
+      WHERE {_PERSON} > 0 AND updated_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY person_id, updated_at ORDER BY {_TIE_ORDER}) = 1),
+k AS (SELECT person_id, updated_at, {', '.join(f'last_value({c} IGNORE NULLS) OVER w AS {c}' for c in _TRACKED)}
+      FROM d WINDOW w AS (PARTITION BY person_id ORDER BY updated_at ROWS UNBOUNDED PRECEDING)),
+v AS (SELECT * FROM k
+      WINDOW w AS (PARTITION BY person_id ORDER BY updated_at)
+      QUALIFY row_number() OVER w = 1 OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _TRACKED)}),
+n AS (SELECT *, lead(updated_at) OVER (PARTITION BY person_id ORDER BY updated_at) AS valid_to FROM v)
+SELECT person_id, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current, {', '.join(_TRACKED)} FROM n"""
+
+MONTHLY_HEADCOUNT = f"""
+WITH h AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(valid_from))) AS began FROM ({EMPLOYEE_HISTORY})),
+m AS (SELECT unnest(generate_series(min(began), max(began), INTERVAL 1 MONTH)) AS month FROM h),
+e AS (SELECT m.month, h.person_id, h.department, h.salary FROM m JOIN h ON h.began <= m.month
+      QUALIFY row_number() OVER (PARTITION BY m.month, h.person_id ORDER BY h.valid_from DESC) = 1),
+c AS (SELECT *, lag(month) OVER w IS NULL AS joins, lag(department) OVER w AS came_from
+      FROM e WINDOW w AS (PARTITION BY person_id ORDER BY month)),
+a AS (SELECT month, department, 1 AS here, coalesce(salary, 0) AS pay, joins::INT AS joined,
+             (NOT joins AND department IS DISTINCT FROM came_from)::INT AS moved_in, 0 AS moved_out FROM c
+      UNION ALL SELECT month, came_from, 0, 0, 0, 0, 1 FROM c WHERE NOT joins AND department IS DISTINCT FROM came_from)
+SELECT month::DATE AS month, department, sum(here)::BIGINT AS headcount, sum(pay) AS payroll,
+       sum(joined)::BIGINT AS joined, sum(moved_in)::BIGINT AS moved_in, sum(moved_out)::BIGINT AS moved_out
+FROM a GROUP BY 1, 2"""
+
+RELEASE_PAY_DATA = f"""
+WITH c AS (SELECT department, state, {_AGE_GROUP} AS age_group, {_tier(_TOTAL)} AS compensation_tier
+           FROM ({EMPLOYEE_HISTORY}) WHERE is_current),
+one AS (SELECT *, count(*) OVER (PARTITION BY department, state, age_group) AS n FROM c),
+two AS (SELECT department, '*' AS state, age_group, compensation_tier,
+               count(*) OVER (PARTITION BY department, age_group) AS n FROM one WHERE n < 5),
+three AS (SELECT '*' AS department, '*' AS state, age_group, compensation_tier,
+                 count(*) OVER (PARTITION BY age_group) AS n FROM two WHERE n < 5)
+SELECT * EXCLUDE (n) FROM (FROM one UNION ALL FROM two UNION ALL FROM three) WHERE n >= 5"""
+
 # --- Streaming results -------------------------------------------------------------
 
 STREAM_CLEAN_ROWS = f"""
