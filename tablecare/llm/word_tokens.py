@@ -14,7 +14,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 #: Words, and parts of words, that a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class WordTokenizer:
