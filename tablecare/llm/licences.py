@@ -49,6 +49,8 @@ UNKNOWN_FREEDOM = 0.1
 TAG_WEIGHT, PHRASE_WEIGHT = 0.95, 0.7
 
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+_LINE = re.compile(r"[^\n\r]*")
+_COMMENT_ENDS = ("*/", "-->", "#")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -130,8 +132,10 @@ def scan(text: bytes) -> tuple:
         plain = text.decode()
         lowered = text.lower().decode()
         for end, _ in tags.iter(lowered):
-            line = re.match(r"[^\n\r]*", plain[end + 1 :])[0]
-            postfix = in_postfix(re.sub(r"(\*/|-->|#)?\s*$", "", line))
+            line = _LINE.match(plain, end + 1)[0].rstrip()
+            for mark in _COMMENT_ENDS:
+                line = line.removesuffix(mark)
+            postfix = in_postfix(line)
             if postfix:
                 value, named = evaluate(postfix)
                 freedom = value if freedom is None else min(freedom, value)

@@ -193,6 +193,11 @@ def test_licence_scan_matches_brute_force():
         assert licences.scan(t.encode())[:5] == expected
 
 
+def test_licence_tag_in_a_comment_adds_its_labels():
+    found = licences.scan(b"/* SPDX-License-Identifier: (MIT OR GPL-2.0-only) */  \nint x;")
+    assert found[4:6] == ("", "gpl,mit") and found[7] == 1.0
+
+
 @pytest.mark.parametrize("expression, freedom", [("MIT", 1.0), ("GPL-3.0-only OR MIT", 1.0), ("GPL-3.0 AND MIT", 0.3), ("GPL-2.0 WITH Classpath-exception-2.0", 0.65),
                                                  ("MIT AND (GPL-3.0 OR Apache-2.0)", 1.0), ("MIT OR", None), ("(MIT", None), ("MIT)", None), ("", None)])
 def test_licence_expressions(expression, freedom):
