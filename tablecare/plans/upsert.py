@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.batches import landing_times
 from tablecare.operators.dedup import dedup_latest
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import keep, read_if_written
+from tablecare.sources.parquet import append_log, keep, read_log
 
 MERGED_SCHEMA = "number long, batch_id long, landing long"
 FOLDED_SCHEMA = "number long"
@@ -38,15 +38,6 @@ class UpsertResult:
     unlanded_rows: int
 
 
-def _record(spark: SparkSession, path: str, schema: str) -> list[tuple]:
-    log = read_if_written(spark.read.schema(schema).format("json"), path)
-    return sorted(map(tuple, log.collect())) if log else []
-
-
-def _append(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
-    local_table(spark, [row], schema).coalesce(1).write.mode("append").json(path)
-
-
 def merge_landed_batches(
     rows: DataFrame,
     manifest: DataFrame,
@@ -61,7 +52,7 @@ def merge_landed_batches(
     spark, columns = rows.sparkSession, list(rows.columns)
     landed = landing_times(manifest).select(batch, F.unix_micros("landed_at").alias("landing"))
     schedule = [tuple(r) for r in landed.orderBy("landing", batch).collect()]
-    merged = _record(spark, f"{root}/_merged", MERGED_SCHEMA)
+    merged = read_log(spark, f"{root}/_merged", MERGED_SCHEMA)
     known = {m[1:] for m in merged}
     new = [b for b in schedule if b not in known]
     unlanded = rows.join(landed, batch, "left_anti").count()
@@ -75,16 +66,16 @@ def merge_landed_batches(
         changes = newest.where(F.col("__part") == F.lit(b)).select(columns)
         changes.write.mode("overwrite").parquet(f"{root}/changes/{b}-{landing}")
         number += 1
-        _append(spark, f"{root}/_merged", (number, b, landing), MERGED_SCHEMA)
+        append_log(spark, f"{root}/_merged", (number, b, landing), MERGED_SCHEMA)
         merged.append((number, b, landing))
 
-    folded = _record(spark, f"{root}/_folded", FOLDED_SCHEMA)
+    folded = read_log(spark, f"{root}/_folded", FOLDED_SCHEMA)
     last = folded[-1][0] if folded else 0
     if number > last:
         paths = [f"{root}/changes/{b}-{landing}" for n, b, landing in merged if n > last]
         paths += [f"{root}/versions/{last}"] if last else []
         table = dedup_latest(spark.read.schema(rows.schema).parquet(*paths), keys, order_by)
         table.write.mode("overwrite").parquet(f"{root}/versions/{number}")
-        _append(spark, f"{root}/_folded", (number,), FOLDED_SCHEMA)
+        append_log(spark, f"{root}/_folded", (number,), FOLDED_SCHEMA)
     table = spark.read.schema(rows.schema).parquet(f"{root}/versions/{number}") if number else rows.limit(0)
     return UpsertResult(table, [b for b, _ in new], sorted({b for b, _ in known}), unlanded)

@@ -253,6 +253,22 @@ def test_streaming_restart_loses_and_repeats_nothing(spark, tables, scratch):
     assert sum(counts.values()) == n
 
 
+def test_newest_versions_survive_a_restart_of_the_stream(spark, tables, scratch):
+    raw = read_table(spark, tables, "staff_raw").limit(1000)
+    landing = os.path.join(scratch, "versions")
+    paths = employees.StreamPaths(
+        os.path.join(landing, "*"), os.path.join(scratch, "newest"), os.path.join(scratch, "newest-progress")
+    )
+    for i, part in enumerate(raw.randomSplit([0.6, 0.4], seed=3)):
+        part.write.parquet(os.path.join(landing, f"l{i}"))
+        seen = spark.read.schema(raw.schema).parquet(os.path.join(landing, "*"))
+        want = dedup.dedup_latest(clean.prepare(seen, EMPLOYEE, keep=("updated_at",)), KEYS, "updated_at")
+        want = {(r[0], r[1]): r["updated_at"] for r in want.collect()}
+        for _ in range(2):  # the second run finds nothing new
+            got = employees.latest_per_key(spark, paths, raw.schema).collect()
+            assert len(got) == len(want) and {(r[0], r[1]): r["updated_at"] for r in got} == want
+
+
 def test_stream_backlog_in_small_batches_keeps_state(spark, tables, scratch):
     raw = read_table(spark, tables, "staff_raw")
     landing = os.path.join(scratch, "backlog")
