@@ -198,6 +198,17 @@ def test_curate_two_sources(spark, tables):
     rows = out.collect()
     assert len(rows) == n_keys == len({(r[0], r[1]) for r in rows})
     assert {r["source"] for r in rows} <= {"hr_main", "hr_export"}
+    # Keys whose versions all have times of their own: the newest one survives.
+    _, expected = duckdb_rows(tables, f"""
+        SELECT employee_id, employee_name,
+               arg_max(struct_pack(source := source, salary := salary, age := age, bonus := bonus), updated_at)
+        FROM ({jobs_sql.UNION_SOURCES}) GROUP BY 1, 2
+        HAVING count(*) = count(updated_at) AND count(DISTINCT updated_at) = count(*)""")
+    assert len(expected) > 100 and len({top["source"] for _, _, top in expected}) == 2
+    survivors = {(r["employee_id"], r["employee_name"]): r for r in rows}
+    for employee, name, top in expected:
+        got = survivors[(employee, name)]
+        assert {c: got[c] for c in top} == top
 
 
 def test_upsert_equals_latest_of_landed_rows_and_restarts(spark, tables, scratch):
