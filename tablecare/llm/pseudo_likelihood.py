@@ -6,8 +6,8 @@ score: text that follows the corpus' usual patterns gets a high one per word.
 
 Words are numbered by how often the whole corpus uses them; rare ones share numbers by
 their hash.  The output layer picks a class first and then a word of that class.  Every
-partition trains the network on words drawn from all its documents, and the partitions'
-networks are averaged after each round.
+partition trains the network on all words of its documents, dealt out over the rounds, and
+the partitions' networks are averaged after each round.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ SHARED = 1024
 WORDS = CLASSES * MEMBERS
 #: Places of the context, and length of the word vectors.
 CONTEXT, WIDTH = (-2, -1, 1, 2), 32
-#: One word in so many is trained on in each of the rounds.
-SAMPLED, ROUNDS, STEP = 16, 2, 0.3
-_BATCH = 8192
+#: Every word is trained on in one of the rounds.
+ROUNDS, STEP = 2, 0.3
+#: Most words of one gradient step, and least unless there are fewer.
+_BATCH, _LEAST = 8192, 256
 _PARTS = 64
 
 
@@ -61,47 +62,69 @@ class Network:
         return Network(flat[:a].reshape(new.context.shape).copy(), flat[a : a + b].reshape(new.classes.shape).copy(), flat[a + b :].reshape(new.members.shape).copy())
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.context[0][around[0]]
+        total = self.context[0].take(around[0], axis=0)
         for k in range(1, len(CONTEXT)):
-            total = total + self.context[k][around[k]]
-        return np.hstack([np.tanh(total), np.ones((len(total), 1), np.float32)])
+            total += self.context[k].take(around[k], axis=0)
+        out = np.ones((len(total), WIDTH + 1), np.float32)
+        np.tanh(total, out=out[:, :-1])
+        return out
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Log-probability of each of ``words`` given the words ``around`` it."""
-        hidden, kind = self.hidden(around), words // MEMBERS
-        out = _log_softmax(hidden @ self.classes)[np.arange(len(words)), kind]
-        order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        order, ends = _by_class(words)
+        words, hidden = words[order], self.hidden(around[:, order])
+        out = np.empty(len(words), np.float32)
+        out[order] = _log_share(hidden @ self.classes, words // MEMBERS) + _log_share(self._within(hidden, ends), words % MEMBERS)
+        return out
+
+    def _within(self, hidden: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What the words of each row's own class get; the rows lie in order of class."""
+        out = np.empty((len(hidden), MEMBERS), np.float32)
         for c in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[c] : ends[c + 1]]
-            out[rows] += _log_softmax(hidden[rows] @ self.members[c])[np.arange(len(rows)), words[rows] % MEMBERS]
+            np.matmul(hidden[ends[c] : ends[c + 1]], self.members[c], out=out[ends[c] : ends[c + 1]])
         return out
 
     def learn(self, around: np.ndarray, words: np.ndarray, step: float) -> None:
         """One gradient step towards ``words`` given the words ``around`` them."""
-        hidden, kind = self.hidden(around), words // MEMBERS
-        error = np.exp(_log_softmax(hidden @ self.classes))
-        error[np.arange(len(words)), kind] -= 1
+        order, ends = _by_class(words)
+        words, around = words[order], around[:, order]
+        hidden = self.hidden(around)
+        error = _error(hidden @ self.classes, words // MEMBERS)
         back = error @ self.classes.T
-        self.classes -= step * (hidden.T @ error) / len(words) * 8
-        order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        self.classes -= np.float32(step * 8 / len(words)) * (hidden.T @ error)
+        error = _error(self._within(hidden, ends), words % MEMBERS)
         for c in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[c] : ends[c + 1]]
-            error = np.exp(_log_softmax(hidden[rows] @ self.members[c]))
-            error[np.arange(len(rows)), words[rows] % MEMBERS] -= 1
-            back[rows] += error @ self.members[c].T
-            self.members[c] -= step * (hidden[rows].T @ error) / np.sqrt(len(rows) * 8)
+            rows = slice(ends[c], ends[c + 1])
+            back[rows] += error[rows] @ self.members[c].T
+            self.members[c] -= np.float32(step / np.sqrt((ends[c + 1] - ends[c]) * 8)) * (hidden[rows].T @ error[rows])
         back = (back * (1 - hidden**2))[:, :-1]
         for k in range(len(CONTEXT)):
-            order = np.argsort(around[k], kind="stable")
-            used, first, times = np.unique(around[k][order], return_index=True, return_counts=True)
-            self.context[k][used] -= step * np.add.reduceat(back[order], first) / np.sqrt(times)[:, None]
+            times = np.bincount(around[k])
+            used = np.flatnonzero(times)
+            times = times[used]
+            sums = np.add.reduceat(back.take(np.argsort(around[k], kind="stable"), axis=0), np.cumsum(times) - times)
+            self.context[k][used] -= np.float32(step) * sums / np.sqrt(times, dtype=np.float32)[:, None]
+
+
+def _by_class(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``words`` by class, and where each class starts and ends in it."""
+    kind = (words // MEMBERS).astype(np.uint8)
+    return np.argsort(kind, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(kind, minlength=CLASSES))])
+
+
+def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log-softmax of each row of ``x`` at one place."""
+    x -= x.max(axis=1, keepdims=True)
+    return x[np.arange(len(x)), at] - np.log(np.exp(x).sum(axis=1))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _error(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The softmax of each row of ``x``, less one at the right place."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    x[np.arange(len(x)), at] -= 1
+    return x
 
 
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,16 +156,16 @@ class _Numbers:
         self.known = frequent[self.order]
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        shared = (WORDS - SHARED + (mix(hashes) % np.uint64(SHARED)).astype(np.int64)).astype(np.int64)
+        shared = (WORDS - SHARED + (mix(hashes) % np.uint64(SHARED)).astype(np.int64)).astype(np.int16)
         if not len(self.known):
             return shared
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.order[at], shared)
+        return np.where(self.known[at] == hashes, self.order[at].astype(np.int16), shared)
 
 
 def _around(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each place of the context the words there; ``WORDS`` beyond the text's ends."""
-    out = np.full((len(CONTEXT), len(words)), WORDS)
+    out = np.full((len(CONTEXT), len(words)), WORDS, np.int16)
     for k, by in enumerate(CONTEXT):
         to, of = (slice(-by, None), slice(None, by)) if by < 0 else (slice(None, -by), slice(by, None))
         same = rows[to] == rows[of]
@@ -150,31 +173,37 @@ def _around(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def _places(rows: np.ndarray) -> np.ndarray:
+    """The place of each word within its own text."""
+    times = np.bincount(rows)
+    return np.arange(len(rows)) - (np.cumsum(times) - times)[rows]
+
+
 def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> Network:
-    """The network after ``rounds`` over words drawn from every document."""
+    """The network after ``rounds``, which together train on every word of every document."""
     numbers, network = _Numbers(frequent), Network.new()
     for turn in range(rounds):
         start = network.flat()
 
         def learn(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
             own, seen, waiting = Network.of(start), 0, []
-            parts = (p for b in batches for p in slices(b, "text"))
-            for part in parts:
+
+            def take() -> None:
+                drawn = np.hstack(waiting)
+                size = min(max(drawn.shape[1] // 8, _LEAST), _BATCH)  # few words take several steps, too
+                for k in range(0, drawn.shape[1], size):
+                    own.learn(drawn[:-1, k : k + size], drawn[-1, k : k + size], STEP / (1 + turn))
+                waiting.clear()
+
+            for part in (p for b in batches for p in slices(b, "text")):
                 hashes, rows = _hashes(part.column("text"))
                 words = numbers(hashes)
-                place = np.arange(len(words), dtype=np.uint64)
-                chosen = mix(hashes + place * np.uint64(7) + np.uint64(turn)) % np.uint64(SAMPLED) == 0
-                waiting.append(np.vstack([_around(words, rows), words])[:, chosen])
-                seen += int(chosen.sum())
+                waiting.append(np.vstack([_around(words, rows), words])[:, _places(rows) % rounds == turn])
+                seen += waiting[-1].shape[1]
                 if sum(w.shape[1] for w in waiting) >= _BATCH:
-                    drawn = np.hstack(waiting)
-                    for k in range(0, drawn.shape[1], _BATCH // 4):
-                        own.learn(drawn[:-1, k : k + _BATCH // 4], drawn[-1, k : k + _BATCH // 4], STEP / (1 + turn))
-                    waiting = []
-            if waiting and seen:
-                drawn = np.hstack(waiting)
-                if drawn.shape[1]:
-                    own.learn(drawn[:-1], drawn[-1], STEP / (1 + turn))
+                    take()
+            if waiting:
+                take()
             if seen:
                 pieces = np.array_split(own.flat(), _PARTS)
                 yield pa.record_batch({"part": np.arange(_PARTS, dtype=np.int32), "seen": np.full(_PARTS, seen), "weights": pa.array([p.tobytes() for p in pieces], pa.binary())})
@@ -208,7 +237,7 @@ def score_documents(docs: DataFrame, network: Network, frequent: np.ndarray) ->
                 hashes, rows = _hashes(part.column("text"))
                 words = numbers(hashes)
                 around = _around(words, rows)
-                logs = [network.log_probabilities(around[:, k : k + 65536], words[k : k + 65536]) for k in range(0, len(words), 65536)]
+                logs = [network.log_probabilities(around[:, k : k + _BATCH], words[k : k + _BATCH]) for k in range(0, len(words), _BATCH)]
                 n = np.bincount(rows, minlength=part.num_rows)
                 total = np.bincount(rows, np.concatenate(logs), part.num_rows) if logs else np.zeros(part.num_rows)
                 mean = pa.array(total / np.maximum(n, 1), mask=n == 0)

@@ -242,6 +242,13 @@ def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark):
     assert pseudo_likelihood.score_documents(docs, network, frequent).count() == docs.count()
 
 
+def test_pseudo_likelihood_trains_on_every_word(spark):
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(40))])
+    network = pseudo_likelihood.train(docs, pseudo_likelihood.frequent_words(docs))
+    biases = network.members[0, -1]
+    assert biases[:43].min() > biases[43:].max()
+
+
 def test_operators_accept_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
