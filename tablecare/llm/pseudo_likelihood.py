@@ -5,7 +5,7 @@ itself.  The sum of the log-probabilities it gives a document's words is the doc
 score: text that follows the corpus' usual patterns gets a high one per word.
 
 Words are numbered by how often the whole corpus uses them; rare ones share numbers by
-their hash.  The output layer picks a class first and then a word of that class.  Every
+their hash, and each then counts with its own part of its number's uses.  The output layer picks a class first and then a word of that class.  Every
 partition trains the network on all words of its documents, dealt out over the rounds, and
 the partitions' networks are averaged after each round.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.llm.text_batches import NOT_SPACE, hash_spans, lower_ascii, mix, slices, spans, utf8
-from tablecare.sources.parquet import read_table
+from tablecare.sources.parquet import keep, read_table
 
 #: Classes, and words in each; so many numbers at the end are shared by rare words.
 CLASSES = MEMBERS = 64
@@ -34,6 +34,8 @@ CONTEXT, WIDTH = (-2, -1, 1, 2), 32
 ROUNDS, STEP = 2, 0.3
 #: Most words of one gradient step, and least unless there are fewer.
 _BATCH, _LEAST = 8192, 256
+#: Uses that a word counts with which the corpus doesn't have.
+UNSEEN = 0.5
 _PARTS = 64
 
 
@@ -134,8 +136,18 @@ def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), rows
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the corpus' most frequent words, by falling number of uses in all texts."""
+@dataclass
+class Vocabulary:
+    """Hashes of the most frequent words by falling number of uses, the uses of all other
+    words by the number they share, and the table ``(word, times)`` of every word."""
+
+    frequent: np.ndarray
+    shared: np.ndarray
+    uses: DataFrame
+
+
+def frequent_words(docs: DataFrame) -> Vocabulary:
+    """The words of all texts with their numbers of uses, the most frequent ones at hand."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,8 +156,21 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
                 yield pa.record_batch({"word": words, "times": times})
 
     counts = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "word").limit(WORDS - SHARED).collect()
-    return np.array([r["word"] for r in top], np.int64).view(np.uint64)
+    uses = keep(counts, "word-uses")
+    top = uses.orderBy(F.desc("times"), "word").limit(WORDS - SHARED).collect()
+    frequent = np.array([r["word"] for r in top], np.int64).view(np.uint64)
+    numbers = _Numbers(frequent)
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORDS, np.int64)
+        for batch in batches:
+            np.add.at(total, numbers(batch.column("word").to_numpy().view(np.uint64)), batch.column("times").to_numpy())
+        yield pa.record_batch({"number": np.arange(SHARED), "times": total[-SHARED:]})
+
+    shared = np.zeros(SHARED, np.int64)
+    for r in uses.mapInArrow(share, "number long, times long").groupBy("number").agg(F.sum("times").alias("times")).collect():
+        shared[r["number"]] = r["times"]
+    return Vocabulary(frequent, shared, uses)
 
 
 class _Numbers:
@@ -179,9 +204,9 @@ def _places(rows: np.ndarray) -> np.ndarray:
     return np.arange(len(rows)) - (np.cumsum(times) - times)[rows]
 
 
-def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> Network:
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
     """The network after ``rounds``, which together train on every word of every document."""
-    numbers, network = _Numbers(frequent), Network.new()
+    numbers, network = _Numbers(vocabulary.frequent), Network.new()
     for turn in range(rounds):
         start = network.flat()
 
@@ -225,29 +250,46 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> Networ
     return network
 
 
-def score_documents(docs: DataFrame, network: Network, frequent: np.ndarray) -> DataFrame:
+def score_documents(docs: DataFrame, network: Network, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, n_words, log_likelihood, per_word)`` for every row of ``docs``.
 
-    Every word of every text counts.  Texts without words have a sum of 0 and no mean."""
-    numbers = _Numbers(frequent)
+    Every word of every text counts.  The network's probability of a shared number is
+    parted among its words by their uses in the corpus; a word that the corpus doesn't have
+    counts as used ``UNSEEN`` times.  Texts without words have a sum of 0 and no mean."""
+    numbers, shared = _Numbers(vocabulary.frequent), np.log(vocabulary.shared + UNSEEN)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, and one for each of its rare words without ``n_words``."""
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, rows = _hashes(part.column("text"))
                 words = numbers(hashes)
                 around = _around(words, rows)
-                logs = [network.log_probabilities(around[:, k : k + _BATCH], words[k : k + _BATCH]) for k in range(0, len(words), _BATCH)]
+                logs = np.zeros(len(words))
+                for k in range(0, len(words), _BATCH):
+                    logs[k : k + _BATCH] = network.log_probabilities(around[:, k : k + _BATCH], words[k : k + _BATCH])
+                rare = np.flatnonzero(words >= WORDS - SHARED)
+                logs[rare] -= shared[words[rare] - (WORDS - SHARED)]
                 n = np.bincount(rows, minlength=part.num_rows)
-                total = np.bincount(rows, np.concatenate(logs), part.num_rows) if logs else np.zeros(part.num_rows)
-                mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "n_words": n, "log_likelihood": total, "per_word": mean})
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, log_likelihood double, per_word double")
+                total = np.bincount(rows, logs, part.num_rows)
+                at = part.column("row").to_numpy()
+                # A text's own row has no word to look up: its number's hash spreads such rows evenly.
+                yield pa.record_batch({"row": at, "word": mix(at.view(np.uint64)).view(np.int64), "doc_id": part.column("doc_id"), "n_words": n, "total": total})
+                none = pa.nulls(len(rare), pa.int64())
+                yield pa.record_batch({"row": at[rows[rare]], "word": hashes[rare].view(np.int64), "doc_id": none, "n_words": none, "total": none.cast(pa.float64())})
+
+    scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, "row long, word long, doc_id long, n_words long, total double")
+    own = F.coalesce("total", F.log(F.coalesce("times", F.lit(UNSEEN))))
+    summed = (
+        scored.join(vocabulary.uses.hint("shuffle_hash"), "word", "left")
+        .groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(own).alias("log_likelihood"))
+    )
+    return summed.select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("per_word"))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     docs = read_table(spark, tables_dir, "documents")
-    frequent = frequent_words(docs)
-    return score_documents(docs, train(docs, frequent), frequent)
+    vocabulary = frequent_words(docs)
+    return score_documents(docs, train(docs, vocabulary), vocabulary)

@@ -249,6 +249,23 @@ def test_pseudo_likelihood_trains_on_every_word(spark):
     assert biases[:43].min() > biases[43:].max()
 
 
+def test_pseudo_likelihood_tells_rare_words_apart(spark):
+    """Words beyond the numbered ones count by their own uses, unseen ones least."""
+    texts = [" ".join(f"w{i}" for i in range(4000) for _ in range(3)), " ".join(f"r{i}" for i in range(2000)), " ".join(["s0 s1"] * 2)]
+    docs = documents(spark, texts)
+    words = pseudo_likelihood.frequent_words(docs)
+    assert {r["times"] for r in words.uses.collect()} == {1, 2, 3}
+    assert words.shared.sum() + 3 * len(words.frequent) == 3 * 4000 + 2000 + 4 + 3
+    numbers = pseudo_likelihood._Numbers(words.frequent)
+    number = lambda w: numbers(pseudo_likelihood._hashes(pa.array([w]))[0])[0]
+    unseen = next(w for w in (f"u{i}" for i in range(100000)) if number(w) == number("s0"))
+    once = next((w for w in (f"r{i}" for i in range(2000)) if number(w) == number("s0")), None)
+    found = documents(spark, ["s0", unseen, once or "s0"])
+    got = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(found, pseudo_likelihood.Network.new(), words).collect()}
+    assert got[0] - got[1] == pytest.approx(np.log(2 / pseudo_likelihood.UNSEEN))
+    assert got[0] - got[2] == pytest.approx(np.log(2) if once else 0)
+
+
 def test_operators_accept_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
