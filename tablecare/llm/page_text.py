@@ -2,8 +2,9 @@
 
 Every element of a page gets its density: characters per tag, lowered by the share that
 stands in links.  The element whose children have the greatest sum of densities holds the
-article.  The greatest density on its way up to the body is the threshold: other branches
-of the body that reach it belong to the text as well, each by its own densest element.
+article.  The least density on its way up to the body is the threshold: below the body, and
+below every element that reaches it, other elements that reach it belong to the text as well,
+each by its own densest element.  Headings and short paragraphs beside them are kept.
 Elements that are clutter by their tag or name, such as menus and adverts, are left out
 beforehand.
 """
@@ -30,6 +31,8 @@ _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins
 #: Start tags that end an open paragraph, and elements that end one of their own kind.
 _ENDS_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = set("p blockquote pre ul ol dl table figure".split())
 _SCOPES = set("article aside body div dl footer form header main nav ol section table ul".split())
 #: Elements that are never part of an article, by tag and by a word of class, id or role.
 _CLUTTER_TAGS = set("head nav footer aside form button select dialog menu svg canvas object".split())
@@ -52,6 +55,8 @@ class _Element:
     links: int = 0
     density: float = 0.0
     total: float = 0.0
+    #: The element with the greatest total in this one.
+    peak: _Element | None = None
 
 
 def _is_clutter(tag: str, attributes: str, parent: _Element) -> bool:
@@ -153,10 +158,17 @@ def _measure(elements: list[_Element]) -> None:
             x.density = x.chars / tags * log(max(ratio, 1.0)) / log(base + 1)
     for x in elements[1:]:
         x.parent.total += x.density
+    for x in reversed(elements):
+        if x.peak is None or x.peak.total <= x.total:
+            x.peak = x
+        if x.parent and (x.parent.peak is None or x.peak.total >= x.parent.peak.total):
+            x.parent.peak = x.peak
 
 
 def _article(element: _Element) -> _Element:
-    """The outermost article element around ``element``, else itself."""
+    """The outermost article element around ``element``, else the block it stands in."""
+    while element.tag in _INLINE and element.parent:
+        element = element.parent
     best = up = element
     while up:
         best = up if up.tag in ("article", "main") else best
@@ -164,19 +176,46 @@ def _article(element: _Element) -> _Element:
     return best
 
 
+def _beside(element: _Element, chosen: dict[int, _Element], prose: bool) -> Iterator[_Element]:
+    """Headings before the last chosen child of ``element``, and unlinked paragraphs if ``prose``."""
+    before = False
+    for x in reversed(element.content):
+        if isinstance(x, _Element):
+            before = before or id(x) in chosen
+            if (before and x.tag in _HEADINGS or prose and x.tag in _PROSE) and x.linked * 2 < x.chars:
+                yield x
+
+
 def main_elements(root: _Element) -> list[_Element]:
     """The elements that hold the main text, in page order."""
     elements = _elements(root)
     _measure(elements)
-    best = max(elements, key=lambda x: x.total)
-    threshold, up = best.density, best
-    while up:
-        threshold, up = max(threshold, up.density), up.parent
-    chosen = {id(_article(best))}
     body = next((x for x in elements if x.tag == "body"), root)
-    for branch in body.content:
-        if isinstance(branch, _Element) and branch.density >= threshold and branch.total > 0:
-            chosen.add(id(_article(max(_elements(branch), key=lambda x: x.total))))
+    best = up = root.peak
+    threshold = best.density
+    while up and up is not body:
+        up = up.parent
+        threshold = min(threshold, up.density) if up else threshold
+    found = {id(x): x for x in [_article(best)]}
+    waiting = [body]
+    while waiting:
+        x = waiting.pop()
+        if x is body or x.chars and x.density >= threshold:
+            if x is not body:
+                found[id(_article(x.peak))] = _article(x.peak)
+            if id(x) not in found:
+                waiting += [c for c in x.content if isinstance(c, _Element)]
+    chosen, around = dict(found), {}
+    for x in found.values():
+        if x.tag in ("article", "main"):
+            continue
+        up, prose = x, True
+        while up is not body and up.parent and (id(up.parent) not in around or prose and not around[id(up.parent)][1]):
+            around[id(up.parent)] = up.parent, prose
+            up, prose = up.parent, False
+    inside = found | {k: x for k, (x, _) in around.items()}
+    for x, prose in around.values():
+        chosen |= {id(c): c for c in _beside(x, inside, prose)}
     return [x for x in _in_order(root) if id(x) in chosen]
 
 
@@ -211,11 +250,15 @@ def main_text(html: str | None) -> str:
     an empty page and one without text give an empty string."""
     if not html:
         return ""
-    done: list[_Element] = []
-    for element in main_elements(parse(html)):
-        if not any(_within(x, element) for x in done):
-            done.append(element)
-    return "\n\n".join(b for x in done for b in _blocks(x))
+    chosen = main_elements(parse(html))
+    ids = {id(x) for x in chosen}
+    return "\n\n".join(b for x in chosen if not _inside_any(x, ids) for b in _blocks(x))
+
+
+def _inside_any(element: _Element, ids: set[int]) -> bool:
+    while element.parent and id(element.parent) not in ids:
+        element = element.parent
+    return element.parent is not None
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -229,6 +229,16 @@ def test_main_text_leaves_clutter_out():
     assert [page_text.main_text(x) for x in (None, "", "<p>", "plain  text", "<a <b")] == ["", "", "", "plain text", "<a <b"]
 
 
+def test_main_text_keeps_all_sections_without_an_article_element():
+    texts = [f"{i} " + "some words " * 36 for i in range(10)]
+    first, second = ("".join(f"<p>{t}</p>" for t in part) for part in (texts[:5], texts[5:]))
+    links = "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(20))
+    sections = f"<h1>Title</h1><div>{first}</div><p>Short.</p><h2>More</h2><div>{second}</div>"
+    expected = "\n\n".join(["Title", *map(str.strip, texts[:5]), "Short.", "More", *map(str.strip, texts[5:])])
+    for body in (f"<div>{sections}</div>", sections, f"<div><ul>{links}</ul></div><div><div>{sections}</div></div>"):
+        assert page_text.main_text(f"<html><body>{body}</body></html>") == expected
+
+
 def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark):
     rng = random.Random(9)
     phrases = [invented(rng, 6) for _ in range(30)]
