@@ -6,7 +6,7 @@ article.  The least density on its way up to the body is the threshold: below th
 below every element that reaches it, other elements that reach it belong to the text as well,
 each by its own densest element.  Headings and short paragraphs beside them are kept.
 Elements that are clutter by their tag or name, such as menus and adverts, are left out
-beforehand.
+beforehand; a form or a name only counts if the page has most of its unlinked text elsewhere.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = set("p blockquote pre ul ol dl table figure".split())
 _SCOPES = set("article aside body div dl footer form header main nav ol section table ul".split())
-#: Elements that are never part of an article, by tag and by a word of class, id or role.
-_CLUTTER_TAGS = set("head nav footer aside form button select dialog menu svg canvas object".split())
+#: Elements that are never part of an article by their tag, and words of class, id or role
+#: that clutter has.  Wrappers of whole pages have such names, too.
+_CLUTTER_TAGS = set("head nav footer aside button select dialog menu svg canvas object".split())
 _CLUTTER_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related search share sharing sidebar social"
@@ -57,24 +58,48 @@ class _Element:
     total: float = 0.0
     #: The element with the greatest total in this one.
     peak: _Element | None = None
+    #: Clutter by its name or as a form, unless it holds most of the page's text.
+    doubtful: bool = False
 
 
-def _is_clutter(tag: str, attributes: str, parent: _Element) -> bool:
+def _is_clutter(tag: str, attributes: str, parent: _Element) -> bool | None:
+    """None: only if the page has most of its text elsewhere."""
     if tag in _CLUTTER_TAGS:
         return True
     if tag == "header":
         while parent and parent.tag != "article":
             parent = parent.parent
         return parent is None
+    clutter = None if tag == "form" else False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return clutter
     for name, *values in _NAMES.findall(attributes):
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if name in ("class", "id", "role") and not _CLUTTER_WORDS.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
-    return False
+            clutter = None
+    return clutter
+
+
+def _drop_doubtful(root: _Element) -> None:
+    """Take doubtful elements out that hold at most half of the page's unlinked text, or that
+    lie apart from its article elements."""
+    elements = _elements(root)
+    if not any(x.doubtful for x in elements):
+        return
+    unlinked = {id(x): 0 for x in elements}
+    for x in reversed(elements):
+        unlinked[id(x)] += sum(len(c.strip()) for c in x.content if isinstance(c, str))
+        if x.parent and x.tag != "a":
+            unlinked[id(x.parent)] += unlinked[id(x)]
+    articles = [x for x in elements if x.tag in ("article", "main") and unlinked[id(x)]]
+
+    def stays(x: _Element) -> bool:
+        return unlinked[id(x)] * 2 > unlinked[id(root)] and (not articles or any(_within(x, a) or _within(a, x) for a in articles))
+
+    for x in elements:
+        x.content = [c for c in x.content if isinstance(c, str) or not c.doubtful or stays(c)]
 
 
 def parse(html: str) -> _Element:
@@ -87,6 +112,7 @@ def parse(html: str) -> _Element:
         if text and not skipped:
             open_.content.append(unescape(text))
         if not found:
+            _drop_doubtful(root)
             return root
         at = found.end()
         tag = (found[2] or "").lower()
@@ -119,9 +145,11 @@ def parse(html: str) -> _Element:
             continue
         element = _Element(tag, open_)
         if not skipped:
-            if _is_clutter(tag, found[3], open_):
+            clutter = _is_clutter(tag, found[3], open_)
+            if clutter:
                 skipped = element
             else:
+                element.doubtful = clutter is None
                 open_.content.append(element)
         open_ = element
 

@@ -239,6 +239,15 @@ def test_main_text_keeps_all_sections_without_an_article_element():
         assert page_text.main_text(f"<html><body>{body}</body></html>") == expected
 
 
+@pytest.mark.parametrize("wrapper", ["div class='elementor-widget-text-editor'", "div class='content with-sidebar'", "section id=related-work", "form action=./page.aspx"])
+def test_main_text_keeps_a_page_in_a_wrapper_with_a_clutter_name(wrapper):
+    texts = [f"{i} " + "some words " * 9 + "end" for i in range(4)]
+    inner = "".join(f"<p>{t}</p>" for t in texts)
+    html = f"<body><{wrapper}><div class=sidebar><p>Other things to read</p></div><div>{inner}</div></{wrapper.split()[0]}></body>"
+    assert page_text.main_text(html) == "\n\n".join(texts)
+    assert page_text.main_text("<div class=ad>A long advert beside it</div><article><p>Short</p></article>") == "Short"
+
+
 def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark):
     rng = random.Random(9)
     phrases = [invented(rng, 6) for _ in range(30)]
