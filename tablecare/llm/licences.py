@@ -29,6 +29,8 @@ MORE_PHRASES = {
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "bsd license": "bsd",
+    **{f"bsd {n} clause": "bsd" for n in range(5)},
+    **{f"{n} clause bsd": "bsd" for n in range(5)},
     "isc license": "isc",
     "creative commons attribution": "cc-by",
     "cc by": "cc-by",
@@ -37,8 +39,13 @@ MORE_PHRASES = {
     "cc by nd": "cc-by-nd",
     "cc0": "cc0",
     "all rights reserved": "proprietary",
+    # Sentences that licence texts without a name grant their permission with.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
-TAGS = ("spdx-license-identifier:", "license-expression:")
+TAGS = tuple(f"{name}{quote}:" for name in ("spdx-license-identifier", "license-expression") for quote in ("", '"', "'"))
 #: How freely texts under a licence may be used, by the start of its identifier.
 FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "unlicense": 1.0, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "cc-by-sa": 0.6,
@@ -49,8 +56,11 @@ UNKNOWN_FREEDOM = 0.1
 TAG_WEIGHT, PHRASE_WEIGHT = 0.95, 0.7
 
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-_LINE = re.compile(r"[^\n\r]*")
-_COMMENT_ENDS = ("*/", "-->", "#")
+_QUOTES = re.compile(r"""[ \t"'`\\]*""")
+_TOKEN = re.compile(r"[()\n\r]|[A-Za-z0-9][A-Za-z0-9.+:-]*|\S")
+_LINE_END = re.compile(r"""[ \t)"'`]*(?:\*/|-->|#|[\n\r]|\Z)""")
+#: Words that start a remark after a tag or an expression, not a licence's identifier.
+_REMARKS = set("all copyright licensed permission see spdx-license-identifier license-expression the this".split())
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -96,6 +106,37 @@ def in_postfix(expression: str) -> list[str] | None:
     return None if want_name or "(" in waiting else out + waiting[::-1]
 
 
+def _is_identifier(name: str, text: str, end: int) -> bool:
+    """Whether ``name``, which ends at ``end``, is an identifier and not a word of running text."""
+    if not name[:1].isalnum() or name.lower() in _REMARKS or name.lower() in _BINDS:
+        return False
+    return _label(name.lower()) in FREEDOM or not (name.isalpha() and name.islower()) or bool(_LINE_END.match(text, end))
+
+
+def expression_at(text: str, at: int) -> str:
+    """The longest well-formed expression that the rest of the line starts with, or nothing."""
+    start = end = _QUOTES.match(text, at).end()
+    depth, want_name = 0, True
+    for found in _TOKEN.finditer(text, start):
+        token = found[0]
+        name = token.rstrip(".:-")
+        if want_name and token == "(":
+            depth += 1
+        elif want_name and _is_identifier(name, text, found.end()):
+            want_name = False
+        elif not want_name and token == ")" and depth:
+            depth -= 1
+        elif not want_name and token.lower() in _BINDS:
+            want_name = True
+        else:
+            break
+        if not want_name and not depth:
+            end = found.start() + max(len(name), 1)
+        if name and name != token:  # a full stop or the like ends the expression
+            break
+    return text[start:end]
+
+
 def evaluate(postfix: list[str]) -> tuple[float, set[str]]:
     """Freedom from 0 to 1 under an expression, and the labels of its licences.
 
@@ -132,10 +173,7 @@ def scan(text: bytes) -> tuple:
         plain = text.decode()
         lowered = text.lower().decode()
         for end, _ in tags.iter(lowered):
-            line = _LINE.match(plain, end + 1)[0].rstrip()
-            for mark in _COMMENT_ENDS:
-                line = line.removesuffix(mark)
-            postfix = in_postfix(line)
+            postfix = in_postfix(expression_at(plain, end + 1))
             if postfix:
                 value, named = evaluate(postfix)
                 freedom = value if freedom is None else min(freedom, value)

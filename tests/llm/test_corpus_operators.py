@@ -205,6 +205,18 @@ def test_licence_expressions(expression, freedom):
     assert (postfix and licences.evaluate(postfix)[0]) == (None if freedom is None else pytest.approx(freedom))
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT Copyright 2020 X", "mit"), ("'SPDX-License-Identifier: MIT'", "mit"), ('{"SPDX-License-Identifier": "MIT"}', "mit"),
+    ("x SPDX-License-Identifier: (MIT OR GPL-2.0-only) and that is all. SPDX-License-Identifier: Zlib. Code", "gpl,mit,zlib"),
+    ("SPDX-License-Identifier: see the file", ""), ("SPDX-License-Identifier:\nMIT", ""), ("SPDX-License-Identifier: curl\nx", "curl"), ("<!-- SPDX-License-Identifier: MIT-->", "mit"),
+    ("BSD 3-Clause License", "bsd"), ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", "mit"),
+])
+def test_licence_notices_within_other_text(text, labels):
+    found = licences.scan(text.encode())
+    assert found[5] == ",".join(sorted(labels.split(","))) and found[1] == 0
+
+
 def test_url_rules_match_brute_force(spark):
     hosts = ["net", "a.net", "example.net", "b.example.net", "xexample.net", "example.com", "w.example.com", "org", "q.org", "", "NET", "net."]
     paths = ["", "/", "/en/", "/en/x?y#z", "/fr/", "/de/1", "?/en/", "#/de/"]
