@@ -6,12 +6,15 @@ three of its cells.  Subtracting the sketches of two versions leaves only the pa
 which they differ, and cells with a single one are peeled off until none is left.  If that
 fails, the sketches were too small, and the pair is tried again with larger ones.
 
+Published sketches grow with their text, so that two of them can be compared without the
+texts: the larger one folds to the size of the smaller.
+
 All texts of a batch are sketched and peeled at once with numpy.
 """
 
 from __future__ import annotations
 
-from base64 import b64encode
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tablecare.llm.text_batches import NOT_SPACE, hash_spans, mix, slices, spans, utf8
 
-#: Cells of the published sketch and of the first attempt to compare.
+#: Cells of the smallest published sketch and of the first attempt to compare.
 CELLS = 36
 #: One word in so many ends a passage.
 PASSAGE_WORDS = 4
@@ -62,11 +65,39 @@ def _empty(n: int, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sketches(digests: np.ndarray, rows: np.ndarray, n: int) -> list[str]:
-    """The published sketch of each of ``n`` texts: its cells' numbers and key sums."""
-    number, keys, _ = sketch = _empty(n, CELLS)
-    _add(sketch, digests, rows, CELLS, np.ones(len(rows), np.int64))
-    joined = np.hstack([number.astype("<u4").view(np.uint8).reshape(n, -1), keys.astype("<u8").view(np.uint8).reshape(n, -1)])
-    return [b64encode(r.tobytes()).decode() for r in joined]
+    """The published sketch of each of ``n`` texts: its cells' numbers, key and check sums.
+
+    It has ``CELLS`` cells, doubled until there are as many as passages."""
+    out = np.empty(n, object)
+    passages_of = np.bincount(rows, minlength=n)
+    doubled = np.ceil(np.log2(np.maximum(passages_of / CELLS, 1))).astype(np.int64)
+    for d in np.unique(doubled):
+        these, cells = np.flatnonzero(doubled == d), CELLS << int(d)
+        number_of = np.full(n, -1)
+        number_of[these] = np.arange(len(these))
+        at = number_of[rows]
+        number, keys, checks = sketch = _empty(len(these), cells)
+        _add(sketch, digests[at >= 0], at[at >= 0], cells, np.ones(int((at >= 0).sum()), np.int64))
+        parts = number.astype("<u4"), keys.astype("<u8"), checks.astype("<u8")
+        joined = np.hstack([x.view(np.uint8).reshape(len(these), -1) for x in parts])
+        out[these] = [b64encode(r.tobytes()).decode() for r in joined]
+    return out.tolist()
+
+
+def _read(sketch: str, cells: int) -> list[np.ndarray]:
+    """The numbers, key and check sums of a published sketch, folded to ``cells`` cells."""
+    data = b64decode(sketch)
+    own = len(data) // 20
+    parts = np.frombuffer(data, "<u4", own).astype(np.int64), np.frombuffer(data, "<u8", own, own * 4), np.frombuffer(data, "<u8", own, own * 12)
+    return [x.reshape(3, own // cells, cells // 3).sum(axis=1, dtype=x.dtype).ravel() for x in parts]
+
+
+def published_differences(a: str, b: str) -> np.ndarray | None:
+    """Digests of the passages in only one of two texts, from their published sketches; None
+    if the texts differ in more passages than the smaller sketch can tell."""
+    cells = min(len(b64decode(x)) // 20 for x in (a, b))
+    digests, _, solved = _peel(tuple(x - y for x, y in zip(_read(a, cells), _read(b, cells))), 1, cells)
+    return digests if solved[0] else None
 
 
 def _peel(sketch: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

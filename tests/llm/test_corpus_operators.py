@@ -183,6 +183,16 @@ def test_sketches_find_exactly_the_passages_that_differ():
     assert text_sketches.sketches(*one, len(a))[3] == text_sketches.sketches(*one, len(a))[4]
 
 
+def test_published_sketches_can_be_compared_without_the_texts():
+    rng = random.Random(4)
+    texts = [invented(rng, n, 5000) for n in (20, 248, 248, 3000, 30000)]
+    edited = [" ".join(t.split()[: len(t.split()) * 2 // 3]) + " " + invented(rng, len(t.split()) // 3, 5000) for t in texts]
+    one, two = (text_sketches.passages(pa.array(x)) for x in (texts, edited))
+    for i, (a, b) in enumerate(zip(text_sketches.sketches(*one, len(texts)), text_sketches.sketches(*two, len(texts)))):
+        sets = [set(d[r == i].tolist()) for d, r in (one, two)]
+        assert set(text_sketches.published_differences(a, b).tolist()) == sets[0] ^ sets[1]
+
+
 def test_licence_scan_matches_brute_force():
     texts = ["The MIT License, or the mit\nlicense; Apache-License", "mitlicense", "", "GNU General  Public License v3", "É mit license\u00a0x"]
     phrases = {tuple(k.split()): v for k, v in licences.BASE_PHRASES.items()}
