@@ -36,6 +36,8 @@ from tablecare.sources.parquet import keep, read_table
 LENGTH = 2048
 #: Groups of long pieces, and the share of a sequence above which a piece is long.
 GROUPS, LONG = 1024, 1 / 8
+#: Texts tokenised at once: the more, the fewer words are looked up again.
+SLICE_BYTES = 1 << 21
 END_OF_DOCUMENT = 0
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -50,7 +52,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFr
         encoder = word_tokenizer(tokenizer_path)
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 data, at = utf8(part.column("text"))
                 data = data.tobytes()
                 ids = encoder.encode([data[a:b] for a, b in zip(at[:-1], at[1:])])

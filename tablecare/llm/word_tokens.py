@@ -7,14 +7,20 @@ sends new ones through the tokenizer.
 
 from __future__ import annotations
 
+import re
 from array import array
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: Words, and parts of words, that a worker remembers at most.
-REMEMBERED = 250_000
+#: New words after which a worker forgets those it has not met again meanwhile.
+REMEMBERED = 200_000
+#: Unusual words that go through the whole tokenizer at once.
+_TOGETHER = 500
+#: Most words: ASCII letters with at most signs behind them, apostrophes apart.
+_PLAIN = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordTokenizer:
@@ -24,44 +30,45 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         if self._tokenizer.encode("a \n a", add_special_tokens=False).ids != 2 * self._tokenizer.encode("a", add_special_tokens=False).ids:
             raise ValueError(f"{path}: its ids depend on white space, so words can't be encoded one by one")
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        model = self._tokenizer.model
+        self._part = lru_cache(REMEMBERED)(lambda part: array("I", [t.id for t in model.tokenize(part.decode())]).tobytes())
+        probe = "Ab, aB"
+        if array("I", self._tokenizer.encode(probe, add_special_tokens=False).ids).tobytes() != self._part(b"ab") + self._part(b",") + self._part(b"ab"):
+            raise ValueError(f"{path}: words must be lower-cased and parted from signs")
         self._words: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
-    def _learn(self, new: list[bytes]) -> None:
-        tokenizer, words = self._tokenizer, [w.decode() for w in new]
-        joined = " ".join(words)
-        plain = tokenizer.normalizer.normalize_str(joined).split(" ")
-        if len(plain) != len(words) or any(s in joined for s in self._special):
-            # Somewhere in a word is a special token or a rare kind of white space.
-            if len(new) > 1:
-                self._learn(new[: len(new) // 2])
-                self._learn(new[len(new) // 2 :])
+    def _learn(self, new: set[bytes]) -> None:
+        unusual = []
+        for word in new:
+            plain = _PLAIN(word)
+            if plain:
+                letters, signs = plain.groups()
+                self._words[word] = self._part(letters.lower()) + (self._part(signs) if signs else b"")
             else:
-                self._words[new[0]] = array("I", tokenizer.encode(joined, add_special_tokens=False).ids).tobytes()
-            return
-        parts, split, model = self._parts, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        for word, text in zip(new, plain):
-            ids = b""
-            for part, _ in split(text):
-                known = parts.get(part)
-                if known is None:
-                    known = array("I", [t.id for t in model.tokenize(part)]).tobytes()
-                    if len(parts) < REMEMBERED:
-                        parts[part] = known
-                ids += known
-            self._words[word] = ids
+                unusual.append(word)
+        for k in range(0, len(unusual), _TOGETHER):
+            self._learn_unusual(unusual[k : k + _TOGETHER])
+
+    def _learn_unusual(self, new: list[bytes]) -> None:
+        """Remember the ids of a text of the words ``new``, parted where the words begin."""
+        words = [w.decode() for w in new]
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
+        ids = np.array(found.ids, np.uint32).tobytes()
+        self._words.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text its ids as unsigned 32-bit numbers in the machine's order."""
         split = [t.split() for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._words))
-        for k in range(0, len(new), 500):
-            self._learn(new[k : k + 500])
+        new = set(chain.from_iterable(split)).difference(self._words)
+        again = new.intersection(self._older)
+        self._words.update((w, self._older[w]) for w in again)
+        self._learn(new - again)
         ids = [b"".join(map(self._words.__getitem__, words)) for words in split]
         if len(self._words) > REMEMBERED:
-            for word in new:  # the words met first are the frequent ones
-                del self._words[word]
+            self._words, self._older = {}, self._words
         return ids
 
 

@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import os
 import random
 import re
+import zlib
 from array import array
 from collections import Counter
 
@@ -26,6 +27,7 @@ from tablecare.llm import (
     text_sketches,
     url_rules,
 )
+from tablecare.llm import word_tokens
 from tablecare.llm.word_tokens import WordTokenizer
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, size long, score double"
@@ -135,8 +137,13 @@ def test_packing_round_trip_and_density(spark):
     for r in rows:
         lengths[r["doc_id"]] += r["length"]
         bins.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-    for i, t in enumerate(texts):
-        assert lengths[i] == len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1
+    whole = {i: array("I", [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in enumerate(texts)}
+    for i, ids in whole.items():
+        assert lengths[i] == len(ids)
+    for r in rows:
+        if r["doc_id"] is not None:
+            own = whole[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+            assert (r["start"], r["ids_crc32"]) == (256 * r["piece"], zlib.crc32(own.tobytes()))
     for spans in bins.values():
         at = 0
         for offset, length in sorted(spans):
@@ -150,11 +157,23 @@ def test_word_tokenizer_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, words = Tokenizer.from_file(path), WordTokenizer(path)
     rare = ["ΑΣ İ ẞ", "e\u0301 \u0301x", "a\xa0b c\x85d\x1cq", "don't I'LL", "<|endoftext|> x<|startoftext|>y", "ﬁ ½ ٣", "日本 👍🏽", "a\x00b \ufeff"]
-    for text in [*rare, *(t or "" for t in ODD)]:
+    plain = ["The, THE the. (the) the's 'll the'll a1b2, x--y!? end."]
+    for text in [*rare, *plain, *(t or "" for t in ODD)]:
         expected = array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         assert words.encode([text.encode()]) == [expected]
 
 
+def test_word_tokenizer_forgets_only_words_not_met_again(monkeypatch):
+    monkeypatch.setattr(word_tokens, "REMEMBERED", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), WordTokenizer(path)
+    for k in range(20):
+        text = "always " + " ".join(f"w{i}" for i in range(20 * k, 20 * k + 30))
+        assert words.encode([text.encode()]) == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()]
+        assert len(words._words) + len(words._older) <= 200
+    assert b"always" in words._words or b"always" in words._older
+
+
 def test_quality_votes_on_held_out_documents(spark):
     rng = random.Random(7)
     texts = [invented(rng, 60) if i % 2 else "## !! ".join(invented(rng, 40).upper().split()) for i in range(400)]
