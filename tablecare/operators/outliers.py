@@ -3,7 +3,7 @@
 Quartiles come from one aggregation over all numeric columns together.  The default
 is Spark's quantile sketch at relative error 0.05 (tiny, mergeable, one pass).  Exact
 quartiles (``exact_quantiles``) never gather a column's values in one place: they count
-each distinct value once and narrow a bracket around each target rank until few are left.
+each distinct value once and rank only the range of values that holds a quartile.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecare.functions.numbers import nan_to_null
@@ -68,65 +68,38 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float] = QUARTILES,
-    last_values: int = 10_000,
-    splits: int = 64,
+    partitions: int | None = None,
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Exact quantiles: for each column and p, the value at 1-based position
     ``ceil(p * n)`` of its ``n`` non-NULL values in ascending order.
 
-    The rows are read once, to count each distinct value.  Every target rank then has a
-    bracket of that table, at first all of its column's values.  A round splits each
-    bracket in ``splits`` parts of about equally many distinct values, sums their counts
-    and keeps the part that holds the rank.  When at most ``last_values`` distinct values
-    are left in every bracket, these alone are ranked, so no task sees a whole column.
+    The rows are read once, to count each distinct value.  These are partitioned by ranges
+    of their values (``partitions`` of them, by default as many as Spark chooses).  The rows
+    behind each range say which one holds a target rank, and only there values are ranked.
     """
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
     long = _values(df, columns).selectExpr(f"stack({len(columns)}, {pairs}) as (name, value)")
     counts = long.where("value is not null").groupBy("name", "value").agg(F.count(F.lit(1)).alias("times"))
-    counts = keep(counts, "distinct-numbers")
-    sizes = counts.groupBy("name").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("distinct"))
-    sizes = {r["name"]: (int(r["n"]), int(r["distinct"])) for r in sizes.collect()}
-    # Per column and probability: bounds (above low, up to high), distinct values there,
-    # and the target rank among them.
-    brackets = {
-        (c, i): (None, None, sizes[c][1], max(1, math.ceil(p * sizes[c][0])))
-        for c in columns if c in sizes for i, p in enumerate(probs)
-    }
-
-    def inside(c: str, low: float | None, high: float | None) -> Column:
-        cond = F.col("name") == F.lit(c)
-        cond = cond if low is None else cond & (F.col("value") > F.lit(low))
-        return cond if high is None else cond & (F.col("value") <= F.lit(high))
-
-    while wide := {k: b for k, b in brackets.items() if b[2] > last_values}:
-        parts = [k / splits for k in range(1, splits)]
-        cuts = counts.agg(*[
-            F.percentile_approx(F.when(inside(c, low, high), F.col("value")), parts, 20 * splits).alias(f"{c}__{i}")
-            for (c, i), (low, high, _, _) in wide.items()
-        ]).first()
-        bounds = {k: [*sorted(set(cuts[f"{k[0]}__{k[1]}"])), b[1]] for k, b in wide.items()}
-        sums = []
-        for (c, i), (low, high, _, _) in wide.items():
-            for k, cut in enumerate(bounds[(c, i)]):
-                below = inside(c, low, cut)
-                sums.append(F.sum(F.when(below, F.col("times")).otherwise(0)).alias(f"rows__{c}__{i}__{k}"))
-                sums.append(F.count_if(below).alias(f"values__{c}__{i}__{k}"))
-        found = counts.agg(*sums).first()
-        for (c, i), (low, high, _, rank) in wide.items():
-            at = f"{c}__{i}"
-            k = next(k for k in range(len(bounds[(c, i)])) if found[f"rows__{at}__{k}"] >= rank)
-            before = (found[f"rows__{at}__{k - 1}"], found[f"values__{at}__{k - 1}"], bounds[(c, i)][k - 1]) if k else (0, 0, low)
-            brackets[(c, i)] = (before[2], bounds[(c, i)][k], found[f"values__{at}__{k}"] - before[1], rank - before[0])
-
-    picked: dict[tuple[str, int], float] = {}
-    for (c, i), (low, high, _, rank) in brackets.items():
-        total = 0
-        for r in counts.where(inside(c, low, high)).orderBy("value").collect():
-            total += r["times"]
-            if total >= rank:
-                picked[(c, i)] = float(r["value"])
+    order = ("name", "value")
+    ranges = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
+    counts = keep(ranges.withColumn("part", F.spark_partition_id()), "distinct-numbers")
+    sums = counts.groupBy("name", "part").agg(F.sum("times").alias("n")).orderBy("name", "part").collect()
+
+    sizes = {c: sum(r["n"] for r in sums if r["name"] == c) for c in columns}
+    ranks = {(c, i): max(1, math.ceil(p * n)) for c, n in sizes.items() if n for i, p in enumerate(probs)}
+    wanted = []  # column, number of the probability, range, and rank within it
+    for (c, i), rank in ranks.items():
+        for r in (r for r in sums if r["name"] == c):
+            if rank <= r["n"]:
+                wanted.append((c, i, r["part"], rank))
                 break
-    return {c: (sizes.get(c, (0, 0))[0], [picked.get((c, i)) for i in range(len(probs))]) for c in columns}
+            rank -= r["n"]
+    targets = local_table(df.sparkSession, wanted, "name string, i int, part int, rank long")
+    up_to = F.sum("times").over(Window.partitionBy("name", "part").orderBy("value"))
+    ranked = counts.join(targets.select("name", "part").distinct(), ["name", "part"], "left_semi").withColumn("up_to", up_to)
+    found = ranked.join(targets, ["name", "part"]).where("rank > up_to - times and rank <= up_to")
+    picked = {(r["name"], r["i"]): r["value"] for r in found.select("name", "i", "value").collect()}
+    return {c: (sizes[c], [picked.get((c, i)) for i in range(len(probs))]) for c in columns}
 
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], **kw) -> dict[str, Fence]:
@@ -179,7 +152,8 @@ def group_fences(
             (q1 - F.lit(1.5) * (q3 - q1)).alias(f"{c}__lower"),
             (q3 + F.lit(1.5) * (q3 - q1)).alias(f"{c}__upper"),
         ]
-    fences = per_group.select(*bounds)
+    # Once written its size is known, and rows need not move to meet few groups.
+    fences = keep(per_group.select(*bounds), "group-fences")
     joined = vals.join(fences, vals[group].eqNullSafe(fences["__group"]), "inner")
     counted = joined.groupBy(*fences.columns).agg(
         *[

@@ -134,18 +134,18 @@ def brute_quantile(values, p):
        st.integers(1, 7))
 def test_exact_quantiles_match_brute_force(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values] or [], "x double").repartition(parts)
-    got = outliers.exact_quantiles(df, ["x"], (0.25, 0.75), last_values=10, splits=4)
+    got = outliers.exact_quantiles(df, ["x"], (0.25, 0.75), partitions=4)
     n, (q1, q3) = got["x"]
     assert n == sum(v is not None for v in values)
     assert q1 == brute_quantile(values, 0.25)
     assert q3 == brute_quantile(values, 0.75)
 
 
-def test_exact_quantiles_narrowing_path(spark):
+def test_exact_quantiles_over_several_ranges(spark):
     rng = random.Random(7)
     values = [float(rng.randint(0, 5000)) for _ in range(20000)] + [float("nan"), None]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
-    _, (q1, q3) = outliers.exact_quantiles(df, ["x"], last_values=50, splits=8)["x"]
+    _, (q1, q3) = outliers.exact_quantiles(df, ["x"], partitions=8)["x"]
     assert q1 == brute_quantile(values, 0.25)
     assert q3 == brute_quantile(values, 0.75)
 
@@ -159,7 +159,7 @@ def test_exact_quantiles_hot_value_and_several_columns(spark):
     rows = [(x, y) for x, y in zip(xs, ys)] + [(None, None), (float("nan"), 1e9)]
     df = spark.createDataFrame(rows, "x double, y double").repartition(6)
     got = outliers.exact_quantiles(
-        df, ["x", "y"], (0.1, 0.25, 0.5, 0.75, 0.99), last_values=20, splits=5
+        df, ["x", "y"], (0.1, 0.25, 0.5, 0.75, 0.99), partitions=5
     )
     for name, column in (("x", xs + [None]), ("y", ys + [None, 1e9])):
         n, qs = got[name]
@@ -247,10 +247,10 @@ def test_derived_maps_and_recode(spark):
     )
     depts = ["HR", "hr", "Tech", "AUDIT", "FINTECH", "ACCOUNTING", "PRESALES", "MKT", "Legal",
              "Digital Marketing", "N/A", None]
-    ddf = spark.createDataFrame([(d,) for d in depts], "department string")
+    ddf = spark.createDataFrame(list(enumerate(depts)), "id int, department string")
     dm = categories.derive_mapping(ddf, "department", categories.DEPARTMENT_RULES)
     out = categories.upper_categoricals(categories.recode_department(ddf, dm), ["department"])
-    assert [r["department"] for r in out.collect()] == [
+    assert [r["department"] for r in sorted(out.collect())] == [
         "HUMAN RESOURCES", "HR", "TECH", "TECHNOLOGY", "TECHNOLOGY", "FINANCE", "SALES",
         "MARKETING", "LEGAL", "DIGITAL MARKETING", "N/A", None,
     ]
