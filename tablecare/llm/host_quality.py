@@ -4,9 +4,9 @@ Each document is measured by SQL functions alone: words, signs of broken markup,
 lines and repeated three-word sequences.  The failures of the usual limits are summed per
 host, and each host's failure rate is drawn towards the rate of all hosts by a beta prior
 fitted to them, so a host with three documents is not condemned for one of them.  That
-verdict on the host is joined back: documents of hosts above ``HOST_LIMIT`` must keep to
-the strict limits, all others to the usual ones.  A document that breaks no limit stays,
-whatever its host.
+verdict on the host is joined back: the further its rate lies above that of all documents, the
+further the limits move from the usual towards the strict ones.  So a borderline document stays
+on a good host and goes on a bad one, while one that keeps to the strict limits always stays.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ SIGNS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 #: Share of a document's words that may lie in repeated three-word sequences.
 MAX_REPEATED_PCT = 50
-#: Shrunken failure rate from which a host's documents are held to the strict limits.
-HOST_LIMIT = 0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -77,20 +75,23 @@ def _fails_base() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
 
 
-def _breaks(limits: Limits) -> Column:
+def _breaks(strictness: Column) -> Column:
+    """Whether a document breaks the limits that lie so far from the usual to the strict ones."""
+    limit = lambda name: getattr(USUAL, name) + (getattr(STRICT, name) - getattr(USUAL, name)) * strictness
     return (
-        (100 * F.col("n_symbols") > limits.signs_pct * F.col("n_words"))
-        | (100 * F.col("n_dup_lines") > limits.lines_pct * F.col("n_words"))
-        | (F.col("word_chars") > limits.longest_mean * F.col("n_words"))
+        (100 * F.col("n_symbols") > limit("signs_pct") * F.col("n_words"))
+        | (100 * F.col("n_dup_lines") > limit("lines_pct") * F.col("n_words"))
+        | (F.col("word_chars") > limit("longest_mean") * F.col("n_words"))
     )
 
 
 def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
-    """``(host, failure_rate, strict)`` for every host, NULL being one of them.
+    """``(host, failure_rate, strictness)`` for every host, NULL being one of them.
 
-    The prior's mean is the failure rate over all documents, its strength follows from how
+    Strictness is 0 up to the failure rate of all documents and rises evenly to 1 for a host
+    where all fail.  The prior's mean is the failure rate over all documents, its strength follows from how
     far the hosts' rates differ beyond chance."""
-    failed = F.count_if(_fails_base() | _breaks(USUAL))
+    failed = F.count_if(_fails_base() | _breaks(F.lit(0.0)))
     hosts = measured.groupBy(F.col("row")[host].alias("host")).agg(F.count(F.lit(1)).alias("n"), failed.alias("failed"))
     rate = F.col("failed") / F.col("n")
     fit = hosts.agg(F.sum("failed").alias("failed"), F.sum("n").alias("n"), F.var_samp(rate).alias("spread"), F.avg(1 / F.col("n")).alias("noise")).first()
@@ -99,7 +100,8 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     beyond = max((fit["spread"] or 0.0) - chance * (fit["noise"] or 0.0), 1e-6)
     strength = min(max(chance / beyond - 1, 1.0), 1e6)
     shrunk = (F.col("failed") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength))
-    return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > HOST_LIMIT).alias("strict"))
+    above = (shrunk - F.lit(mean)) / F.lit(max(1 - mean, 1e-9))
+    return hosts.select("host", shrunk.alias("failure_rate"), F.greatest(above, F.lit(0.0)).alias("strictness"))
 
 
 def judge(docs: DataFrame, columns: Sequence[str], host: str = "source") -> DataFrame:
@@ -112,8 +114,7 @@ def judge(docs: DataFrame, columns: Sequence[str], host: str = "source") -> Data
     # Once written its size is known, and documents need not move to be joined with few hosts.
     hosts = keep(host_verdicts(measured, host), "host-verdicts")
     joined = measured.join(hosts, F.col("row")[host].eqNullSafe(F.col("host")), "left")
-    broken = F.when(F.col("strict"), _breaks(STRICT)).otherwise(_breaks(USUAL))
-    return joined.select("row", *MEASURES, "failure_rate", _fails_base().alias("base_failed"), (~_fails_base() & ~broken).alias("kept"))
+    return joined.select("row", *MEASURES, "failure_rate", _fails_base().alias("base_failed"), (~_fails_base() & ~_breaks(F.col("strictness"))).alias("kept"))
 
 
 def passing_documents(docs: DataFrame, host: str = "source") -> DataFrame:

@@ -69,6 +69,18 @@ def test_a_bad_host_does_not_condemn_clean_documents(spark):
     assert {r[0] for r in host_quality.passing_documents(docs).collect()} == {99, 100}
 
 
+def test_a_borderline_document_stays_on_a_good_host_only(spark):
+    rng = random.Random(12)
+    clean, bad = invented(rng, 100), "## " * 60
+    border = invented(rng, 100) + " #" * 30  # 23 signs per 100 words, between the strict limit and the usual one
+    rows = [(i, clean, "good") for i in range(200)] + [(1000 + i, bad, "bad") for i in range(200)]
+    rows += [(1, border, "good"), (2, border, "bad"), (3, clean, "bad")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {(r["doc_id"], r["source"], r["text"]) for r in host_quality.passing_documents(docs).collect()}
+    assert (1, "good", border) in kept and (3, "bad", clean) in kept
+    assert (2, "bad", border) not in kept and (5, "good", clean) in kept
+
+
 @pytest.mark.parametrize("sizes", [{}, {"node_size": 2, "block_shingles": 60}])
 def test_near_duplicate_groups_match_brute_force(spark, sizes):
     rng = random.Random(3)
