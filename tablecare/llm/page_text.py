@@ -6,12 +6,15 @@ article.  The least density on its way up to the body is the threshold: below th
 below every element that reaches it, other elements that reach it belong to the text as well,
 each by its own densest element.  Headings and short paragraphs beside them are kept.
 Elements that are clutter by their tag or name, such as menus and adverts, are left out
-beforehand; a form or a name only counts if the page has most of its unlinked text elsewhere.
+beforehand; a form or a name doesn't count if it encloses the page's text, as wrappers do.
+
+All steps take linear time in the length of a page, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -40,8 +43,12 @@ _CLUTTER_TAGS = set("head nav footer aside button select dialog menu svg canvas
 _CLUTTER_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related search share sharing sidebar social"
-    " sponsor sponsored subscribe toolbar widget".split()
+    " replies reply sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, the words that hardly ever name a wrapper.
+_SURE_WORDS = set("ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter popup replies reply sponsored".split())
+#: Characters that may stand outside an element that is a wrapper in spite of its name.
+_OUTSIDE, _OUTSIDE_SURE = 140, 20
 
 
 @dataclass(slots=True)
@@ -58,59 +65,113 @@ class _Element:
     total: float = 0.0
     #: The element with the greatest total in this one.
     peak: _Element | None = None
-    #: Clutter by its name or as a form, unless it holds most of the page's text.
-    doubtful: bool = False
+    #: The article around this element, else the block it stands in.
+    home: _Element | None = None
+    #: Words that make it clutter, unless it encloses the page's text.
+    doubtful: frozenset[str] = frozenset()
 
 
-def _is_clutter(tag: str, attributes: str, parent: _Element) -> bool | None:
-    """None: only if the page has most of its text elsewhere."""
-    if tag in _CLUTTER_TAGS:
+def _is_clutter(tag: str, attributes: str, in_article: bool) -> bool | frozenset[str]:
+    """Whether an element is clutter; a set of words if that depends on what it encloses."""
+    if tag in _CLUTTER_TAGS or tag == "header" and not in_article:
         return True
-    if tag == "header":
-        while parent and parent.tag != "article":
-            parent = parent.parent
-        return parent is None
-    clutter = None if tag == "form" else False
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return clutter
-    for name, *values in _NAMES.findall(attributes):
-        value, name = "".join(values).lower(), name.lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and not _CLUTTER_WORDS.isdisjoint(re.split(r"[\s_-]+", value)):
-            clutter = None
-    return clutter
+    words = {"form"} if tag == "form" else set()
+    if attributes and tag not in ("html", "body", "main"):
+        for name, *values in _NAMES.findall(attributes):
+            value, name = "".join(values).lower(), name.lower()
+            if name == "hidden" or name == "aria-hidden" and value == "true":
+                return True
+            if name in ("class", "id", "role"):
+                words |= _CLUTTER_WORDS.intersection(re.split(r"[\s_-]+", value))
+    return frozenset(words)
 
 
 def _drop_doubtful(root: _Element) -> None:
-    """Take doubtful elements out that hold at most half of the page's unlinked text, or that
-    lie apart from its article elements."""
+    """Take doubtful elements out, but for those that enclose the text around them.
+
+    From the outside in, such an element stays if hardly any text is left beside it.  Of
+    several, that with the most text stays, and those that have the same words in their names."""
     elements = _elements(root)
     if not any(x.doubtful for x in elements):
         return
-    unlinked = {id(x): 0 for x in elements}
+    plain, full, articles = Counter(), Counter(), set()
+    owner, within = {id(root): root}, defaultdict(list)
+    for x in elements[1:]:
+        above = x.parent if x.parent is root or x.parent.doubtful else owner[id(x.parent)]
+        owner[id(x)] = above
+        if x.doubtful:
+            within[id(above)].append(x)
     for x in reversed(elements):
-        unlinked[id(x)] += sum(len(c.strip()) for c in x.content if isinstance(c, str))
+        own = sum(len(c.strip()) for c in x.content if isinstance(c, str))
+        plain[id(x)] += own
+        full[id(x)] += own
+        if x.tag == "article" and plain[id(x)]:
+            articles.add(id(x) if x.doubtful else id(owner[id(x)]))
         if x.parent and x.tag != "a":
-            unlinked[id(x.parent)] += unlinked[id(x)]
-    articles = [x for x in elements if x.tag in ("article", "main") and unlinked[id(x)]]
-
-    def stays(x: _Element) -> bool:
-        return unlinked[id(x)] * 2 > unlinked[id(root)] and (not articles or any(_within(x, a) or _within(a, x) for a in articles))
-
+            full[id(x.parent)] += full[id(x)]
+            if not x.doubtful:
+                plain[id(x.parent)] += plain[id(x)]
+    waiting = [root]
+    while waiting:
+        around = waiting.pop()
+        beside = plain[id(around)]
+        encloses = lambda x: beside <= (_OUTSIDE_SURE if x.doubtful & _SURE_WORDS else min(_OUTSIDE, full[id(x)] / 4))
+        wrappers = [x for x in within[id(around)] if full[id(x)] and id(around) not in articles and encloses(x)]
+        if wrappers:
+            words = max(wrappers, key=lambda x: (not x.doubtful & _SURE_WORDS, full[id(x)])).doubtful
+            waiting += [x for x in wrappers if x.doubtful == words]
+            for x in waiting:
+                x.doubtful = frozenset()
     for x in elements:
-        x.content = [c for c in x.content if isinstance(c, str) or not c.doubtful or stays(c)]
+        x.content = [c for c in x.content if isinstance(c, str) or not c.doubtful]
+
+
+class _Open:
+    """The open elements at some place of a page, innermost last."""
+
+    def __init__(self, root: _Element):
+        self.path = [root]
+        #: Open elements by tag: scopes, and the others since the start of each scope.
+        self.scopes: Counter[str] = Counter()
+        self.inner: list[Counter[str]] = [Counter()]
+        #: The clutter element that encloses the place.
+        self.skipped: _Element | None = None
+
+    def push(self, element: _Element) -> None:
+        self.path.append(element)
+        if element.tag in _SCOPES:
+            self.scopes[element.tag] += 1
+            self.inner.append(Counter())
+        else:
+            self.inner[-1][element.tag] += 1
+
+    def close(self, tags: set[str]) -> None:
+        """Close the innermost element of ``tags`` and all in it.  Only end tags of scopes
+        reach beyond the innermost scope."""
+        if not any(self.scopes[t] if t in _SCOPES else self.inner[-1][t] for t in tags):
+            return
+        tag = None
+        while tag not in tags:
+            element = self.path.pop()
+            tag = element.tag
+            if tag in _SCOPES:
+                self.scopes[tag] -= 1
+                self.inner.pop()
+            else:
+                self.inner[-1][tag] -= 1
+            if element is self.skipped:
+                self.skipped = None
 
 
 def parse(html: str) -> _Element:
     """The page's elements without clutter; tags that don't match are closed as browsers do."""
-    root = open_ = _Element("html", None)
-    at, skipped = 0, None  # skipped: the clutter element that encloses the current place
+    root = _Element("html", None)
+    open_, at = _Open(root), 0
     while True:
         found = _TAG.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text and not skipped:
-            open_.content.append(unescape(text))
+        if text and not open_.skipped:
+            open_.path[-1].content.append(unescape(text))
         if not found:
             _drop_doubtful(root)
             return root
@@ -119,45 +180,27 @@ def parse(html: str) -> _Element:
         if not tag:
             continue
         if found[1]:
-            up = open_
-            while up.parent and up.tag != tag and not (up.tag in _SCOPES and tag not in _SCOPES):
-                up = up.parent
-            if up.tag == tag and up.parent:
-                if skipped and not _within(skipped, up.parent):
-                    skipped = None
-                open_ = up.parent
+            open_.close({tag})
             continue
         if tag in _RAW:
             end = _RAW[tag].search(html, at)
             at = end.end() if end else len(html)
             continue
-        closes = {"p"} if tag in _ENDS_P else _SIBLINGS.get(tag, ())
-        up = open_
-        while closes and up.parent and up.tag not in _SCOPES and up.tag not in closes:
-            up = up.parent
-        if up.tag in closes:
-            if skipped and not _within(skipped, up.parent):
-                skipped = None
-            open_ = up.parent
+        open_.close({"p"} if tag in _ENDS_P else _SIBLINGS.get(tag, set()))
+        parent = open_.path[-1]
         if tag in _EMPTY:
-            if tag in ("br", "hr") and not skipped:
-                open_.content.append(" " if tag == "br" else _Element(tag, open_))
+            if tag in ("br", "hr") and not open_.skipped:
+                parent.content.append(" " if tag == "br" else _Element(tag, parent))
             continue
-        element = _Element(tag, open_)
-        if not skipped:
-            clutter = _is_clutter(tag, found[3], open_)
-            if clutter:
-                skipped = element
+        element = _Element(tag, parent)
+        if not open_.skipped:
+            clutter = _is_clutter(tag, found[3], open_.scopes["article"] > 0)
+            if clutter is True:
+                open_.skipped = element
             else:
-                element.doubtful = clutter is None
-                open_.content.append(element)
-        open_ = element
-
-
-def _within(ancestor: _Element, element: _Element | None) -> bool:
-    while element and element is not ancestor:
-        element = element.parent
-    return element is not None
+                element.doubtful = clutter
+                parent.content.append(element)
+        open_.push(element)
 
 
 def _elements(root: _Element) -> list[_Element]:
@@ -193,15 +236,10 @@ def _measure(elements: list[_Element]) -> None:
             x.parent.peak = x.peak
 
 
-def _article(element: _Element) -> _Element:
-    """The outermost article element around ``element``, else the block it stands in."""
-    while element.tag in _INLINE and element.parent:
-        element = element.parent
-    best = up = element
-    while up:
-        best = up if up.tag in ("article", "main") else best
-        up = up.parent
-    return best
+def _find_homes(elements: list[_Element]) -> None:
+    for x in elements:
+        up = x.parent.home if x.parent else None
+        x.home = x if x.tag == "article" else up if up and (up.tag == "article" or x.tag in _INLINE) else x
 
 
 def _beside(element: _Element, chosen: dict[int, _Element], prose: bool) -> Iterator[_Element]:
@@ -218,24 +256,27 @@ def main_elements(root: _Element) -> list[_Element]:
     """The elements that hold the main text, in page order."""
     elements = _elements(root)
     _measure(elements)
-    body = next((x for x in elements if x.tag == "body"), root)
+    _find_homes(elements)
     best = up = root.peak
+    while up and up.tag not in ("main", "body"):
+        up = up.parent
+    body, up = up or root, best
     threshold = best.density
     while up and up is not body:
         up = up.parent
         threshold = min(threshold, up.density) if up else threshold
-    found = {id(x): x for x in [_article(best)]}
+    found = {id(best.home): best.home}
     waiting = [body]
     while waiting:
         x = waiting.pop()
         if x is body or x.chars and x.density >= threshold:
             if x is not body:
-                found[id(_article(x.peak))] = _article(x.peak)
+                found[id(x.peak.home)] = x.peak.home
             if id(x) not in found:
                 waiting += [c for c in x.content if isinstance(c, _Element)]
     chosen, around = dict(found), {}
     for x in found.values():
-        if x.tag in ("article", "main"):
+        if x.tag == "article":
             continue
         up, prose = x, True
         while up is not body and up.parent and (id(up.parent) not in around or prose and not around[id(up.parent)][1]):
@@ -244,7 +285,15 @@ def main_elements(root: _Element) -> list[_Element]:
     inside = found | {k: x for k, (x, _) in around.items()}
     for x, prose in around.values():
         chosen |= {id(c): c for c in _beside(x, inside, prose)}
-    return [x for x in _in_order(root) if id(x) in chosen]
+    for x in found.values():
+        if x.home.tag != "article":  # outside articles, lists of links beside the text are menus
+            x.content = [c for c in x.content if isinstance(c, str) or c.tag in _INLINE or c.links < 3 or c.linked * 2 < c.chars]
+    # Of chosen elements within each other only the outermost counts.
+    covered: set[int] = set()
+    for x in elements:
+        if x.parent and (id(x.parent) in covered or id(x.parent) in chosen):
+            covered.add(id(x))
+    return [x for x in _in_order(root) if id(x) in chosen and id(x) not in covered]
 
 
 def _in_order(root: _Element) -> Iterator[_Element]:
@@ -278,15 +327,7 @@ def main_text(html: str | None) -> str:
     an empty page and one without text give an empty string."""
     if not html:
         return ""
-    chosen = main_elements(parse(html))
-    ids = {id(x) for x in chosen}
-    return "\n\n".join(b for x in chosen if not _inside_any(x, ids) for b in _blocks(x))
-
-
-def _inside_any(element: _Element, ids: set[int]) -> bool:
-    while element.parent and id(element.parent) not in ids:
-        element = element.parent
-    return element.parent is not None
+    return "\n\n".join(b for x in main_elements(parse(html)) for b in _blocks(x))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -301,6 +302,37 @@ def test_main_text_keeps_a_page_in_a_wrapper_with_a_clutter_name(wrapper):
     assert page_text.main_text("<div class=ad>A long advert beside it</div><article><p>Short</p></article>") == "Short"
 
 
+STORY = [f"{i} " + "some words of a story " * 8 + "end" for i in range(3)]
+OTHER = "".join(f"<p>{i} something else that is longer than the story itself {'and goes on ' * 20}</p>" for i in range(6))
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Another page of this site {i}</a></li>" for i in range(30)) + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div id=post>{story}</div><div id=comments>{other}</div>",
+    "<div class=cookie-notice>{other}</div><div>{story}</div>",
+    "<article>{story}<form>{other}</form></article>",
+    "<article>{story}</article><section class=replies><article class=comment>{other}</article></section>",
+    "<main>{story}{links}</main>", "<main><div>{story}</div><div>{links}</div></main>",
+    "<div class='post comments-open'>{story}</div>", "<article class='post no-sidebar'>{story}<div class=comment-list>{other}</div></article>",
+])
+def test_main_text_is_the_article_however_much_stands_beside_it(page):
+    html = "<html><body>" + page.format(story="".join(f"<p>{t}</p>" for t in STORY), other=OTHER, links=LINKS) + "</body></html>"
+    assert page_text.main_text(html) == "\n\n".join(STORY)
+
+
+def test_main_text_keeps_all_parts_of_a_page_made_of_widgets():
+    html = "<body>" + "".join(f"<div class=elementor-widget><p>{t}</p></div>" for t in STORY) + "<div class=sidebar><p>Other</p></div></body>"
+    assert page_text.main_text(html) == "\n\n".join(STORY)
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50000 + "deep", "<b>x" * 50000 + "</i>" * 50000, "<p><div>" + "<b>" * 50000 + "</p>" * 50000 + "x", "<article>" * 50000 + "x",
+                                  "<header>" * 50000, "<div class=ad><p>" * 25000 + "x", "<li>x" * 50000])
+def test_main_text_takes_linear_time(page):
+    start = time.process_time()
+    page_text.main_text(page)
+    assert time.process_time() - start < 2.5  # a second at the machine's usual speed
+
+
 def test_pseudo_likelihood_prefers_the_order_of_the_corpus(spark):
     rng = random.Random(9)
     phrases = [invented(rng, 6) for _ in range(30)]
