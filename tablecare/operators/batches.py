@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecare.functions.numbers import nan_to_null
 from tablecare.operators.dedup import dedup_latest
+from tablecare.sources.parquet import keep
 
 
 def landing_times(batches: DataFrame) -> DataFrame:
@@ -137,6 +139,52 @@ def changes_by_batch(
     return out.select(batch, "landed_at", change, *keys, *values, order_by, previous).where("change IS NOT NULL")
 
 
+def drift_by_batch(
+    rows: DataFrame, landed: DataFrame, columns: Sequence[str], batch: str = "batch_id", accuracy: int = 1600, points: int = 500
+) -> DataFrame:
+    """Per landed batch and numeric column, how far the batch's values lie from those of all
+    batches landed before it (ties by id): the greatest difference between the two shares of
+    values up to any number, and both medians.
+
+    Every batch is summed up once, in a mergeable quantile sketch for each column.  Earlier
+    batches are then merged sketches, so no value is read twice and the window holds one small
+    row per batch.  The distance is taken at ``points`` quantiles of both sides."""
+    values = [nan_to_null(F.col(c).cast("double")) for c in columns]
+    sums = [x for c, v in zip(columns, values) for x in (F.count(v).alias(f"{c}__n"), F.kll_sketch_agg_double(v, F.lit(accuracy)).alias(f"{c}__sketch"))]
+    stacked = ", ".join(f"'{c}', `{c}__n`, `{c}__sketch`" for c in columns)
+    sketches = rows.groupBy(batch).agg(*sums).selectExpr(batch, f"stack({len(columns)}, {stacked}) as (column_name, n_values, sketch)")
+    sketches = keep(sketches.join(landed, batch), "batch-sketches")
+    earlier = Window.partitionBy("column_name").orderBy("landed_at", batch).rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.when(F.col("n_values") > 0, F.col("sketch"))
+    merged = sketches.select(
+        batch, "landed_at", "column_name", "n_values", filled.alias("own"),
+        F.coalesce(F.sum("n_values").over(earlier), F.lit(0)).alias("n_earlier"),
+        F.kll_merge_agg_double(filled, F.lit(accuracy)).over(earlier).alias("merged"),
+    )
+    merged = merged.withColumn("before", F.when(F.col("n_earlier") > 0, F.col("merged")))
+    shares = F.array(*[F.lit(k / points) for k in range(1, points + 1)])
+    return merged.select(
+        batch, "landed_at", "column_name", "n_values", "n_earlier",
+        (_most_apart(*[F.kll_sketch_get_quantile_double(s, shares) for s in ("own", "before")]) / points).alias("distance"),
+        F.kll_sketch_get_quantile_double("own", F.lit(0.5)).alias("median"),
+        F.kll_sketch_get_quantile_double("before", F.lit(0.5)).alias("earlier_median"),
+    )
+
+
+def _most_apart(a: Column, b: Column) -> Column:
+    """The greatest difference, over all numbers x, between how many elements of the arrays
+    ``a`` and ``b`` are at most x."""
+    step = lambda values, by: F.transform(values, lambda x: F.struct(x.alias("x"), F.lit(by).alias("by")))
+    start = F.struct(F.lit(None).cast("double").alias("x"), F.lit(0).alias("ahead"), F.lit(0).alias("most"))
+
+    def take(seen: Column, e: Column) -> Column:
+        # A number counts once all elements equal to it have been taken.
+        passed = F.when(seen["x"] < e["x"], F.greatest(seen["most"], F.abs(seen["ahead"]))).otherwise(seen["most"])
+        return F.struct(e["x"].alias("x"), (seen["ahead"] + e["by"]).alias("ahead"), passed.alias("most"))
+
+    return F.aggregate(F.sort_array(F.concat(step(a, 1), step(b, -1))), start, take, lambda seen: seen["most"])
+
+
 def quality_by_batch(rows: DataFrame, landed: DataFrame, batch: str = "batch_id") -> DataFrame:
     """Per landed batch, in landing order: rows, PASS and FAIL rows, the failing
     share, and rows whose salary or age could not be read.

@@ -573,6 +573,25 @@ def upsert_latest_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return result.table
 
 
+def withdraw_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in the merged clean table when the batches are withdrawn that failed once
+    before they landed."""
+    rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
+    manifest = read_table(spark, folder, "raw_batches")
+    root = _target(spark, "withdraw_batches", folder)
+    upsert.merge_landed_batches(rows, manifest, root, EMPLOYEE.keys)
+    suspect = manifest.groupBy("batch_id").agg(F.count_distinct(F.when(F.col("status").isin("LANDED", "FAILED"), F.col("status"))).alias("n"))
+    ids = [r["batch_id"] for r in suspect.where("n = 2").collect()]
+    return upsert.withdraw_batches(spark, root, rows.schema, EMPLOYEE.keys, ids)
+
+
+def landing_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each landed batch's numbers depart from everything landed before it."""
+    rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
+    return batches.drift_by_batch(rows, landed, NUMERIC)
+
+
 def clean_table_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and updates that each landed batch brings to the merged clean table."""
     rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
@@ -599,6 +618,20 @@ def monthly_headcount(spark: SparkSession, folder: str) -> DataFrame:
     return people.monthly_headcount(employee_history(spark, folder))
 
 
+def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How records that landed late changed each month's headcount and payroll."""
+    rows = _prepared(spark, folder, keep=("updated_at", "batch_id"))
+    rows = categories.recode_with_curated(rows, read_table(spark, folder, "value_maps"))
+    landed = batches.landing_times(read_table(spark, folder, "raw_batches"))
+    return people.monthly_restatements(batches.with_landing_time(rows, landed))
+
+
+def link_unidentified_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each row of both HR systems that has no usable id."""
+    rows = categories.recode_with_curated(union_sources(spark, folder), read_table(spark, folder, "value_maps"))
+    return people.link_unidentified(rows)
+
+
 def release_pay_data(spark: SparkSession, folder: str) -> DataFrame:
     """Current pay tiers for analysts, in groups of at least five people."""
     return people.release_pay(employee_history(spark, folder))
@@ -637,3 +670,17 @@ def stream_latest_per_employee(spark: SparkSession, folder: str) -> DataFrame:
 
     paths = _stream_paths(spark, folder, "stream_latest_per_employee")
     return employees.latest_per_key(spark, paths, _raw(spark, folder).schema)
+
+
+def stream_confirmed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed rows cleaned and published once the landing manifest confirms their batch.
+    How many still wait is logged."""
+    from tablecare.streaming import employees
+
+    paths = _stream_paths(spark, folder, "stream_confirmed_rows")
+    manifest = f"{folder.rstrip('/')}/raw_batches*.parquet"
+    rows, waiting = employees.confirmed_rows(
+        spark, paths, _raw(spark, folder).schema, manifest, read_table(spark, folder, "raw_batches").schema
+    )
+    log.info("stream_confirmed_rows: %d rows wait for their batch", waiting)
+    return rows

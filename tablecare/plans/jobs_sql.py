@@ -585,6 +585,22 @@ SELECT batch_id, landed_at, CASE WHEN merge_no = 1 THEN 'insert' ELSE 'update' E
 FROM w WHERE merge_no = 1 OR updated_at > previous_updated_at
           OR (updated_at IS NOT NULL AND previous_updated_at IS NULL)"""
 
+WITHDRAW_BATCHES = f"""
+WITH p AS ({_prepared(', batch_id')}),
+l AS (SELECT batch_id, bool_or(status = 'FAILED') AS withdrawn FROM raw_batches
+      GROUP BY 1 HAVING bool_or(status = 'LANDED')),
+m AS (SELECT p.*, l.withdrawn FROM p JOIN l USING (batch_id)),
+a AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY employee_id, employee_name
+                                                 ORDER BY updated_at DESC NULLS LAST, {_TIE_ORDER}) = 1),
+b AS (SELECT * FROM m WHERE NOT withdrawn
+      QUALIFY row_number() OVER (PARTITION BY employee_id, employee_name
+                                 ORDER BY updated_at DESC NULLS LAST, {_TIE_ORDER}) = 1)
+SELECT CASE WHEN b.withdrawn IS NULL THEN 'delete' ELSE 'restore' END AS change, a.employee_id, a.employee_name,
+       b.department, b.state, b.salary, b.age, b.bonus, b.updated_at
+FROM a LEFT JOIN b ON a.employee_id IS NOT DISTINCT FROM b.employee_id AND a.employee_name IS NOT DISTINCT FROM b.employee_name
+WHERE b.withdrawn IS NULL OR (a.department, a.state, a.salary, a.age, a.bonus, a.updated_at)
+      IS DISTINCT FROM (b.department, b.state, b.salary, b.age, b.bonus, b.updated_at)"""
+
 REMOVED_ROWS_AUDIT = f"""
 WITH p AS ({_prepared()}),
 f AS ({IQR_FENCES_EXACT}),
@@ -653,6 +669,43 @@ SELECT month::DATE AS month, department, sum(here)::BIGINT AS headcount, sum(pay
        sum(joined)::BIGINT AS joined, sum(moved_in)::BIGINT AS moved_in, sum(moved_out)::BIGINT AS moved_out
 FROM a GROUP BY 1, 2"""
 
+_LANDED_RECODED = RECODE_WITH_VALUE_MAPS.replace(_prepared(), _prepared(", batch_id")).replace("SELECT p.employee_id", "SELECT p.batch_id, p.employee_id")
+
+MONTHLY_RESTATEMENTS = f"""
+WITH l AS (SELECT batch_id, max(landed_at) AS landed_at FROM raw_batches WHERE status = 'LANDED' GROUP BY 1),
+r AS (SELECT {_PERSON} AS person_id, c.* EXCLUDE (employee_id), date_trunc('month', make_timestamp(epoch_us(updated_at))) AS dated,
+             date_trunc('month', make_timestamp(epoch_us(landed_at))) AS landed
+      FROM ({_LANDED_RECODED}) c JOIN l USING (batch_id) WHERE {_PERSON} > 0 AND updated_at IS NOT NULL),
+m AS (SELECT unnest(generate_series(min(dated), max(dated), INTERVAL 1 MONTH)) AS month FROM r),
+e AS (SELECT month, report, r.* FROM m, r, (VALUES ('first'), ('final')) t(report)
+      WHERE dated <= month AND (report = 'final' OR landed <= month)
+      QUALIFY row_number() OVER (PARTITION BY month, report, person_id, updated_at ORDER BY {_TIE_ORDER}) = 1),
+s AS (SELECT month, report, person_id, arg_max(department, updated_at) AS department, arg_max(salary, updated_at) AS salary
+      FROM e GROUP BY 1, 2, 3),
+b AS (SELECT coalesce(a.month, z.month) AS month, CASE WHEN a.month IS NULL THEN z.department ELSE a.department END AS department,
+             a.month IS NOT NULL AS early, z.month IS NOT NULL AS late, a.salary AS paid, z.salary AS pays
+      FROM (FROM s WHERE report = 'first') a FULL JOIN (FROM s WHERE report = 'final') z
+        ON a.month = z.month AND a.person_id = z.person_id AND a.department IS NOT DISTINCT FROM z.department)
+SELECT month::DATE AS month, department, count_if(early)::BIGINT AS first_headcount, coalesce(sum(paid::DECIMAL(38, 6)), 0)::DOUBLE AS first_payroll,
+       count_if(late)::BIGINT AS final_headcount, coalesce(sum(pays::DECIMAL(38, 6)), 0)::DOUBLE AS final_payroll,
+       count_if(NOT early OR NOT late OR paid IS DISTINCT FROM pays)::BIGINT AS restated
+FROM b GROUP BY 1, 2"""
+
+#: The words of a name in order; a space parts words, so it can join them again.
+_NAME = r"array_to_string(list_sort(string_split(trim(regexp_replace(upper(employee_name), '[\t-\r\x{85}\p{Z},]+', ' ', 'g')), ' ')), ' ')"
+
+LINK_UNIDENTIFIED_ROWS = f"""
+WITH u AS ({UNION_SOURCES}),
+r AS ({RECODE_WITH_VALUE_MAPS.replace(_prepared(), "SELECT * FROM u").replace("SELECT p.employee_id", "SELECT p.source, p.batch_id, p.employee_id")}),
+n AS (SELECT row_number() OVER () AS i, *, CASE WHEN {_PERSON} > 0 THEN {_PERSON} END AS person, nullif({_NAME}, '') AS name FROM r),
+g AS (SELECT a.i, k.person, {' + '.join(f'coalesce(bool_or(k.{c} = a.{c}), false)::INT' for c in _TRACKED)} AS n
+      FROM n a JOIN n k USING (name) WHERE a.person IS NULL AND k.person IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT i, max(n) AS n, count_if(n >= 3) AS reaching, arg_max(person, n) AS found FROM g GROUP BY 1)
+SELECT source, employee_id, employee_name, department, state, salary, age, bonus, updated_at, batch_id,
+       CASE WHEN reaching = 1 THEN found END AS person_id, coalesce(b.n, 0)::INT AS n_agreeing,
+       CASE WHEN reaching = 1 THEN 'linked' WHEN reaching > 1 THEN 'ambiguous' ELSE 'unmatched' END AS outcome
+FROM n LEFT JOIN b USING (i) WHERE person IS NULL"""
+
 RELEASE_PAY_DATA = f"""
 WITH c AS (SELECT department, state, {_AGE_GROUP} AS age_group, {_tier(_TOTAL)} AS compensation_tier
            FROM ({EMPLOYEE_HISTORY}) WHERE is_current),
@@ -674,4 +727,7 @@ FROM (WITH prepared AS ({_prepared(', batch_id')}),
       flagged AS (SELECT {PREPARED_COLUMNS}, batch_id, {_FLAGS} FROM prepared)
       SELECT *, {_STATUS_ANY} AS dq_status, {_SCORE} AS dq_score FROM flagged)"""
 
+STREAM_CONFIRMED_ROWS = f"""
+FROM ({STREAM_CLEAN_ROWS}) WHERE batch_id IN (SELECT batch_id FROM raw_batches WHERE status = 'LANDED')"""
+
 STREAM_DQ_COUNTS = DQ_SUMMARY

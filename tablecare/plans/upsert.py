@@ -1,33 +1,34 @@
 """Merge landed batches into a keyed table, one batch at a time, restartably.
 
-Layout under the table's root folder:
+The table is a folder of changes: each batch's newest row per key, in a partition named for
+the batch and its landing time.  These partitions say what has been merged, so a merge writes
+no more than its batch, a rerun after a stop goes on with the batches that are missing, and a
+batch that has landed again is merged again.  The table's rows are the newest per key over all
+partitions.
 
-* ``changes/<batch>-<landing>/``: the batch's newest row per key.
-* ``_merged/``: one small JSON record per merged batch, appended once its changes are
-  completely written.
-* ``versions/<n>/``: the keyed table with the first n merged batches folded in; a version
-  counts from the moment Spark marks its write as successful (``_folded/``).
-
-A merge thus writes no more than its batch.  At the end of a run the new changes are folded
-into the table once.  A rerun after a stop skips merged batches and folds what is left; a
-batch that has landed again since is merged again.
+Batches that prove faulty can be withdrawn.  Their ids are kept beside the changes, and every
+later reader leaves their rows out; a key then falls back to its newest other version.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecare.operators.batches import landing_times
 from tablecare.operators.dedup import dedup_latest
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import append_log, keep, read_log
+from tablecare.sources.parquet import keep, read_if_written, write_parquet
+
+log = logging.getLogger("tablecare")
 
-MERGED_SCHEMA = "number long, batch_id long, landing long"
-FOLDED_SCHEMA = "number long"
+#: The partition columns of the changes.
+_PART = "merged_batch long, landing long"
 
 
 @dataclass
@@ -38,6 +39,31 @@ class UpsertResult:
     unlanded_rows: int
 
 
+def _changes(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The stored rows with the batch and landing they belong to."""
+    full = T.StructType(schema.fields + T._parse_datatype_string(_PART).fields)
+    stored = read_if_written(spark.read.schema(full).format("parquet"), f"{root}/changes")
+    return local_table(spark, [], full) if stored is None else stored
+
+
+def _withdrawn(spark: SparkSession, root: str) -> DataFrame:
+    """``(batch, up_to)``: withdrawn batches with the landing up to which they are."""
+    stored = read_if_written(spark.read.schema("batch long, up_to long").format("parquet"), f"{root}/withdrawn")
+    stored = local_table(spark, [], "batch long, up_to long") if stored is None else stored
+    return stored.groupBy("batch").agg(F.max("up_to").alias("up_to"))
+
+
+def _marked(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The stored rows, with ``withdrawn`` saying whether their batch was."""
+    joined = _changes(spark, root, schema).join(_withdrawn(spark, root), F.col("merged_batch") == F.col("batch"), "left")
+    return joined.select(*schema.fieldNames(), F.coalesce(F.col("landing") <= F.col("up_to"), F.lit(False)).alias("withdrawn"))
+
+
+def keyed_table(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order_by: str = "updated_at") -> DataFrame:
+    """The newest row per key among all merged batches that were not withdrawn."""
+    return dedup_latest(_marked(spark, root, schema).where("NOT withdrawn").drop("withdrawn"), keys, order_by)
+
+
 def merge_landed_batches(
     rows: DataFrame,
     manifest: DataFrame,
@@ -49,33 +75,51 @@ def merge_landed_batches(
     """Upsert the rows of each landed batch, in landing order, into the table at
     ``root``; a row replaces its key's stored row only if its ``order_by`` is later
     (NULL lowest).  Rows of batches that never landed are counted, not merged."""
-    spark, columns = rows.sparkSession, list(rows.columns)
+    spark = rows.sparkSession
     landed = landing_times(manifest).select(batch, F.unix_micros("landed_at").alias("landing"))
-    schedule = [tuple(r) for r in landed.orderBy("landing", batch).collect()]
-    merged = read_log(spark, f"{root}/_merged", MERGED_SCHEMA)
-    known = {m[1:] for m in merged}
+    delivered = rows.groupBy(batch).agg(F.count(F.lit(1)).alias("n")).join(landed, batch, "left").collect()
+    schedule = sorted((r["landing"], r[batch]) for r in delivered if r["landing"] is not None)
+    stored = _changes(spark, root, rows.schema).select("landing", "merged_batch").distinct().collect()
+    known = {tuple(r) for r in stored}
     new = [b for b in schedule if b not in known]
-    unlanded = rows.join(landed, batch, "left_anti").count()
-    number = merged[-1][0] if merged else 0
     if new:
         # Every new batch's newest rows in one pass, laid out so that a merge reads its own.
-        ids = local_table(spark, [(b,) for b, _ in new], f"{batch} long")
-        newest = dedup_latest(rows.join(ids, batch, "left_semi").select(columns), [*keys, batch], order_by)
-        newest = keep(newest.withColumn("__part", F.col(batch)), "batch-changes", partition_by="__part")
-    for b, landing in new:
-        changes = newest.where(F.col("__part") == F.lit(b)).select(columns)
-        changes.write.mode("overwrite").parquet(f"{root}/changes/{b}-{landing}")
-        number += 1
-        append_log(spark, f"{root}/_merged", (number, b, landing), MERGED_SCHEMA)
-        merged.append((number, b, landing))
-
-    folded = read_log(spark, f"{root}/_folded", FOLDED_SCHEMA)
-    last = folded[-1][0] if folded else 0
-    if number > last:
-        paths = [f"{root}/changes/{b}-{landing}" for n, b, landing in merged if n > last]
-        paths += [f"{root}/versions/{last}"] if last else []
-        table = dedup_latest(spark.read.schema(rows.schema).parquet(*paths), keys, order_by)
-        table.write.mode("overwrite").parquet(f"{root}/versions/{number}")
-        append_log(spark, f"{root}/_folded", (number,), FOLDED_SCHEMA)
-    table = spark.read.schema(rows.schema).parquet(f"{root}/versions/{number}") if number else rows.limit(0)
-    return UpsertResult(table, [b for b, _ in new], sorted({b for b, _ in known}), unlanded)
+        ids = local_table(spark, [(b,) for _, b in new], f"{batch} long")
+        newest = dedup_latest(rows.join(ids, batch, "left_semi").select(rows.columns), [*keys, batch], order_by)
+        newest = keep(newest.withColumn("merged_batch", F.col(batch)), "batch-changes", partition_by="merged_batch")
+    for landing, b in new:
+        changes = newest.where(F.col("merged_batch") == F.lit(b)).withColumn("landing", F.lit(landing).cast("long"))
+        writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("merged_batch", "landing").parquet(f"{root}/changes")
+    return UpsertResult(
+        keyed_table(spark, root, rows.schema, keys, order_by),
+        [b for _, b in new],
+        sorted({b for _, b in known}),
+        sum(r["n"] for r in delivered if r["landing"] is None),
+    )
+
+
+def withdraw_batches(
+    spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], batches: Sequence[int],
+    order_by: str = "updated_at", batch: str = "batch_id",
+) -> DataFrame:
+    """Withdraw ``batches`` from the table at ``root``, write the corrected table to
+    ``<root>/corrected`` and return what changes in the table of all merged batches.
+
+    Each changed key is a ``restore`` with the row it falls back to, or a ``delete``.  Only the
+    landings merged so far are withdrawn: a batch delivered anew counts again.  A rerun gives
+    the same table and the same changes."""
+    ids = local_table(spark, [(b,) for b in batches], "batch long")
+    landings = _changes(spark, root, schema).groupBy(F.col("merged_batch").alias("batch")).agg(F.max("landing").alias("up_to"))
+    landings.join(ids, "batch", "left_semi").write.mode("append").parquet(f"{root}/withdrawn")
+    written = write_parquet(keyed_table(spark, root, schema, keys, order_by), f"{root}/corrected")
+    log.info("withdraw_batches: %d rows in the corrected table", written.rows_written)
+
+    values = [c for c in schema.fieldNames() if c not in (*keys, order_by, batch)]
+    version = F.struct(order_by, *values)
+    both = _marked(spark, root, schema).groupBy(*keys).agg(
+        F.max(version).alias("before"), F.max(F.when(~F.col("withdrawn"), version)).alias("after")
+    )
+    change = F.when(F.col("after").isNull(), "delete").otherwise("restore").alias("change")
+    changed = both.where(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.select(change, *keys, *[F.col(f"after.{c}").alias(c) for c in (*values, order_by)])

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecare.session import scratch_folder
-from tablecare.sources.local import local_table
 
 
 class WriteVerificationError(RuntimeError):
@@ -52,17 +51,6 @@ def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
         return None
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> list[tuple]:
-    """The records of a small commit log in order; none if it has not been started."""
-    log = read_if_written(spark.read.schema(schema).format("json"), path)
-    return sorted(map(tuple, log.collect())) if log else []
-
-
-def append_log(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
-    """Add one record to a commit log, after the files it speaks of are complete."""
-    local_table(spark, [row], schema).coalesce(1).write.mode("append").json(path)
-
-
 def keep(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written to a fresh folder of the session's shared folder and read again.
 

@@ -9,8 +9,9 @@ a restart after a stop neither loses nor repeats rows:
 * ``dq_counts`` and ``latest_per_key`` keep keyed state (``groupBy`` aggregation in
   update mode) and write each micro-batch's changed rows into an ``epoch=<id>``
   partition.  Rewriting an epoch after a restart replaces that partition only, and
-  readers take the newest value per key across epochs.  ``latest_per_key`` folds the
-  epochs of each run into one table, so a later run reads only that and its own epochs.
+  readers take the newest value per key across epochs.
+* ``confirmed_rows`` joins the stream of rows with that of the landing manifest.  Rows wait in
+  the join's state until their batch is confirmed.
 
 Jobs run with ``trigger(availableNow=True)``: they process everything that has
 landed, then stop; scheduling them again picks up new files.
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from tablecare.operators import clean, dedup, enrich, quality
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import append_log, read_if_written, read_log
+from tablecare.sources.parquet import read_if_written
 from tablecare.spec import EMPLOYEE
 
 CLEAN_COLUMNS = (
@@ -87,6 +88,25 @@ def clean_rows(spark: SparkSession, paths: StreamPaths, schema: T.StructType) ->
     return spark.read.parquet(paths.target).select(*CLEAN_COLUMNS)
 
 
+def confirmed_rows(
+    spark: SparkSession, paths: StreamPaths, schema: T.StructType, manifest: str, manifest_schema: T.StructType
+) -> tuple[DataFrame, int]:
+    """Append cleaned rows to ``paths.target`` once an attempt of their batch has landed
+    according to the streamed files ``manifest``; return what the folder holds and how many
+    rows still wait.
+
+    Rows and attempts may arrive in any order and however far apart, so nothing expires.  Of
+    several landed attempts only the first counts.  Keep the state of a large stream on disk:
+    set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider."""
+    rows = row_steps(read_landing(spark, paths, schema))
+    attempts = read_landing(spark, StreamPaths(manifest, paths.target, paths.checkpoint), manifest_schema)
+    confirmed = attempts.where(F.col("status") == "LANDED").select("batch_id").dropDuplicates(["batch_id"])
+    published = rows.join(confirmed, "batch_id").select(*CLEAN_COLUMNS)
+    _run(published.writeStream.format("parquet").outputMode("append").option("path", paths.target), paths)
+    out = spark.read.schema(published.schema).parquet(paths.target)
+    return out, spark.read.schema(schema).parquet(paths.source).count() - out.count()
+
+
 def _epoch_writer(target: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         (
@@ -119,28 +139,6 @@ def dq_counts(spark: SparkSession, paths: StreamPaths, schema: T.StructType) ->
     return stored.groupBy("dq_status").agg(F.max_by("n", "epoch").alias("n"))
 
 
-def _fold_epochs(
-    spark: SparkSession, paths: StreamPaths, schema: T.StructType, keys: Sequence[str], order_by: str
-) -> DataFrame:
-    """The newest row per key over all epochs, merged with the table the last fold left.
-
-    Folds lie beside the progress they belong to: a job started over with a new checkpoint
-    folds all epochs again."""
-    root = f"{paths.checkpoint}/folds"
-    last = max((epoch for (epoch,) in read_log(spark, f"{root}/_done", "epoch long")), default=None)
-    new = _read_epochs(spark, paths.target, schema)
-    new = new if last is None else new.where(F.col("epoch") > last)
-    newest = new.agg(F.max("epoch")).first()[0]
-    if newest is not None:
-        rows = new.drop("epoch")
-        if last is not None:
-            rows = rows.unionByName(spark.read.schema(schema).parquet(f"{root}/{last}"))
-        dedup.dedup_latest(rows, keys, order_by).write.mode("overwrite").parquet(f"{root}/{newest}")
-        append_log(spark, f"{root}/_done", (newest,), "epoch long")
-        last = newest
-    return local_table(spark, [], schema) if last is None else spark.read.schema(schema).parquet(f"{root}/{last}")
-
-
 def latest_per_key(
     spark: SparkSession,
     paths: StreamPaths,
@@ -158,4 +156,4 @@ def latest_per_key(
         _epoch_writer(paths.target)
     )
     _run(writer, paths)
-    return _fold_epochs(spark, paths, newest.schema, keys, order_by)
+    return dedup.dedup_latest(_read_epochs(spark, paths.target, newest.schema).drop("epoch"), keys, order_by)

@@ -6,13 +6,14 @@ import math
 import os
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows
 from tablecare.operators import batches as batches_ops
 from tablecare.operators import clean, dedup
-from tablecare.plans import jobs, jobs_sql, upsert, workflow
+from tablecare.plans import jobs, jobs_sql, people, upsert, workflow
 from tablecare.session import output_root
 from tablecare.sources.parquet import read_table, write_parquet
 from tablecare.spec import EMPLOYEE
@@ -398,3 +399,79 @@ def test_newest_version_of_each_key_survives_with_its_derived_columns(spark, tab
         assert (row["salary"], row["bonus"], row["age"]) == (top["s"], top["b"], top["a"])
         assert row["dq_age_ok"] == (top["a"] is None or 18 <= top["a"] <= 70)
         assert row["dq_salary_ok"] == (top["s"] is None or 1000 <= top["s"] <= 500000)
+
+
+def test_landing_drift_stays_within_its_error(spark, tables):
+    """Against exact shares of values, batch by batch."""
+    _, rows = duckdb_rows(tables, f"""
+        WITH l AS (SELECT batch_id, max(landed_at) AS landed_at FROM raw_batches WHERE status = 'LANDED' GROUP BY 1)
+        SELECT batch_id, landed_at, salary, age, bonus FROM ({jobs_sql._prepared(', batch_id')}) JOIN l USING (batch_id)""")
+    got = {(r["batch_id"], r["column_name"]): r for r in jobs.landing_drift(spark, tables).collect()}
+    order = sorted({(r[1], r[0]) for r in rows})
+    assert len(got) == 3 * len(order)
+
+    def middling(value, values):
+        return np.mean(values < value) <= 0.52 and np.mean(values > value) <= 0.52
+
+    for i, column in enumerate(("salary", "age", "bonus"), 2):
+        earlier = np.zeros(0)
+        for landed, batch in order:
+            own = np.array([r[i] for r in rows if r[0] == batch and r[i] is not None], float)
+            r = got[(batch, column)]
+            assert (r["n_values"], r["n_earlier"]) == (len(own), len(earlier))
+            if len(own) and len(earlier):
+                at = np.concatenate([own, earlier])
+                shares = [np.searchsorted(np.sort(x), at, "right") / len(x) for x in (own, earlier)]
+                assert abs(r["distance"] - np.abs(shares[0] - shares[1]).max()) <= 0.02
+                assert middling(r["median"], own) and middling(r["earlier_median"], earlier)
+            else:
+                assert r["distance"] is None
+            earlier = np.concatenate([earlier, own])
+
+
+def test_withdrawn_batches_stay_out_until_they_land_again(spark, scratch):
+    # Made-up versions of two keys in three batches.
+    rows = spark.sql("""SELECT * FROM VALUES ('a', 1, TIMESTAMP '2025-01-01', 1L), ('a', 2, TIMESTAMP '2025-01-02', 2L),
+        ('b', 3, TIMESTAMP '2025-01-02', 2L), ('c', 4, TIMESTAMP '2025-01-01', 3L) AS t(k, v, updated_at, batch_id)""")
+    landed = "SELECT id AS batch_id, 'LANDED' AS status, TIMESTAMP '2025-02-0{}' AS landed_at FROM range({}, {})"
+    root = os.path.join(scratch, "withdrawn")
+    table = lambda r: {x["k"]: x["v"] for x in r.table.collect()}
+    assert table(upsert.merge_landed_batches(rows, spark.sql(landed.format(1, 1, 3)), root, ["k"])) == {"a": 2, "b": 3}
+    for _ in range(2):  # a rerun says the same
+        changes = upsert.withdraw_batches(spark, root, rows.schema, ["k"], [2])
+        assert {(r["k"], r["change"], r["v"]) for r in changes.collect()} == {("a", "restore", 1), ("b", "delete", None)}
+        corrected = spark.read.parquet(os.path.join(root, "corrected"))
+        assert {(r["k"], r["v"]) for r in corrected.collect()} == {("a", 1)}
+    assert table(upsert.merge_landed_batches(rows, spark.sql(landed.format(1, 1, 4)), root, ["k"])) == {"a": 1, "c": 4}
+    assert table(upsert.merge_landed_batches(rows, spark.sql(landed.format(5, 2, 3)), root, ["k"])) == {"a": 2, "b": 3, "c": 4}
+    assert upsert.withdraw_batches(spark, os.path.join(scratch, "none"), rows.schema, ["k"], [1]).collect() == []
+
+
+def test_rows_wait_for_their_confirmation_across_restarts(spark, tables, scratch):
+    raw, manifest = (read_table(spark, tables, t) for t in ("staff_raw", "raw_batches"))
+    landing, attempts = os.path.join(scratch, "rows"), os.path.join(scratch, "attempts")
+    paths = employees.StreamPaths(os.path.join(landing, "*"), os.path.join(scratch, "published"), os.path.join(scratch, "progress"))
+    rows, tries = raw.randomSplit([0.5, 0.5], seed=2), manifest.randomSplit([0.5, 0.5], seed=2)
+    seen = None
+    for step, (new_rows, new_tries) in enumerate([(rows[0], tries[0]), (None, tries[1]), (rows[1], manifest), (None, None)]):
+        for new, folder in ((new_rows, landing), (new_tries, attempts)):
+            if new is not None:
+                new.write.parquet(os.path.join(folder, f"l{step}"))
+        out, waiting = employees.confirmed_rows(spark, paths, raw.schema, os.path.join(attempts, "*"), manifest.schema)
+        confirmed = spark.read.parquet(os.path.join(attempts, "*")).where("status = 'LANDED'").select("batch_id").distinct()
+        arrived = spark.read.parquet(os.path.join(landing, "*"))
+        assert out.count() == arrived.join(confirmed, "batch_id", "left_semi").count()
+        assert waiting == arrived.join(confirmed, "batch_id", "left_anti").count()
+    assert_same_rows(out, tables, jobs_sql.STREAM_CONFIRMED_ROWS)
+
+
+def test_names_match_in_any_order_and_case(spark):
+    # Made-up people: two share a name, one is written in several ways.
+    rows = [("7", "Ann Lee", "HR", "CA", 1.0, 30, 1.0), ("7", "LEE, Ann", "IT", "CA", 2.0, 31, 5.0), ("8", "Bo Ek", "HR", "NY", 9.0, 40, 2.0),
+            ("9", "ek  bo", "HR", "NY", 9.0, 41, 3.0), (None, " lee ANN", "IT", "CA", 1.0, None, None), ("x", "Bo Ek", "HR", "NY", 9.0, None, None),
+            ("0", "Ann", "HR", "CA", 1.0, 30, 1.0), (None, None, "HR", "CA", 1.0, 30, 1.0), (None, " , ", "HR", "CA", 1.0, 30, 1.0)]
+    df = spark.createDataFrame(rows * 2, "employee_id string, employee_name string, department string, state string, salary double, age int, bonus double")
+    got = {(r["employee_id"], r["employee_name"]): (r["person_id"], r["n_agreeing"], r["outcome"]) for r in people.link_unidentified(df).collect()}
+    none = (None, 0, "unmatched")
+    assert got == {(None, " lee ANN"): (7, 3, "linked"), ("x", "Bo Ek"): (None, 3, "ambiguous"), ("0", "Ann"): none, (None, None): none, (None, " , "): none}
+    assert people.link_unidentified(df).count() == 10
