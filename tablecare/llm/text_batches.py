@@ -27,20 +27,28 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     if not batch.num_rows:
         return
     texts = batch.column(batch.schema.get_field_index(column))
-    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
+    ends = _ends(texts)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(ends, ends[first] + limit, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield batch.slice(first, last - first)
         first = last
+    # Arrow keeps what a batch needed; given back, it doesn't add up over a worker's jobs.
+    pa.default_memory_pool().release_unused()
+
+
+def _ends(texts: pa.Array) -> np.ndarray:
+    """The n + 1 offsets of ``texts`` in their bytes; large types have wider ones."""
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    return np.frombuffer(texts.buffers()[1], width)[texts.offset :][: len(texts) + 1].astype(np.int64)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of ``texts`` (NULL: none) and the n + 1 offsets of the rows."""
     if texts.null_count:
         texts = texts.fill_null("")
-    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
+    ends = _ends(texts)
     data = texts.buffers()[2]
     joined = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return joined[ends[0] : ends[-1]], ends - ends[0]

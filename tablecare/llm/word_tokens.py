@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: New words after which a worker forgets those it has not met again meanwhile.
-REMEMBERED = 200_000
+REMEMBERED = 80_000
 #: Unusual words that go through the whole tokenizer at once.
 _TOGETHER = 500
 #: Most words: ASCII letters with at most signs behind them, apostrophes apart.

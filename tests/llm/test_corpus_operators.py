@@ -29,6 +29,7 @@ from tablecare.llm import (
     url_rules,
 )
 from tablecare.llm import word_tokens
+from tablecare.llm.text_batches import slices, utf8
 from tablecare.llm.word_tokens import WordTokenizer
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, size long, score double"
@@ -215,6 +216,15 @@ def test_sketches_find_exactly_the_passages_that_differ():
     assert text_sketches.sketches(*one, len(a))[3] == text_sketches.sketches(*one, len(a))[4]
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_batches_of_either_text_type_are_read_whole(kind):
+    texts = [*ODD, "last"]
+    batch = pa.record_batch({"text": pa.array(texts, kind)}).slice(1)
+    parts = [utf8(p.column("text")) for p in slices(batch, "text", 100)]
+    assert b"".join(data.tobytes() for data, _ in parts).decode() == "".join(texts[1:])
+    assert np.concatenate([np.diff(at) for _, at in parts]).tolist() == [len(t.encode()) for t in texts[1:]]
+
+
 def test_published_sketches_can_be_compared_without_the_texts():
     rng = random.Random(4)
     texts = [invented(rng, n, 5000) for n in (20, 248, 248, 3000, 30000)]
