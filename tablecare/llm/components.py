@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablecare.sources.parquet import keep
@@ -27,12 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _least(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = _least(large.where("a <> b").distinct())
+        least = _least(large.where("a <> b"))
         small = least.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(least.select("a", F.col("low").alias("b")))
-        edges = keep(small.where("a <> b").distinct(), "component-edges")
-        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == state:
+        # What tells two rounds apart is added up while the edges are written.
+        seen = Observation()
+        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        edges = keep(small.where("a <> b").distinct().observe(seen, F.count(F.lit(1)).alias("n"), total.alias("total")), "component-edges")
+        if seen.get == state:
             break
-        state = mark
+        state = seen.get
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -85,7 +85,7 @@ def loose_edges(sets: DataFrame, threshold: float, node_size: int = NODE_SIZE) -
         found = small.repartition("node").sortWithinPartitions("node").mapInArrow(compare_nodes, "a binary, b binary")
         edges = found if edges is None else edges.unionByName(found)
         if not any_large:
-            return edges.distinct()
+            return edges
         leads = large.select("node", F.col("lead.set_key").alias("lead"), F.col("lead.signature").alias("lead_signature"))
         met = rows.join(leads, "node").where("set_key <> lead").mapInArrow(meet_leader, f"{schema}, lead binary, alike double")
         met = keep(met, "met-leaders")
