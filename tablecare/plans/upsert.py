@@ -1,10 +1,12 @@
 """Merge landed batches into a keyed table, one batch at a time, restartably.
 
 The table is a folder of changes: each batch's newest row per key, in a partition named for
-the batch and its landing time.  These partitions say what has been merged, so a merge writes
-no more than its batch, a rerun after a stop goes on with the batches that are missing, and a
-batch that has landed again is merged again.  The table's rows are the newest per key over all
-partitions.
+the batch and its landing time.  These partitions say what has been merged, so a rerun after a
+stop goes on with the batches that are missing, and a batch that has landed again is merged
+again.  The table's rows are the newest per key over all partitions.
+
+All new batches are prepared in one pass.  To merge one is to move its finished partition into
+the table, so a batch costs no Spark job of its own, however many have landed.
 
 Batches that prove faulty can be withdrawn.  Their ids are kept beside the changes, and every
 later reader leaves their rows out; a key then falls back to its newest other version.
@@ -13,6 +15,7 @@ later reader leaves their rows out; a key then falls back to its newest other ve
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 from tablecare.operators.batches import landing_times
 from tablecare.operators.dedup import dedup_latest
 from tablecare.sources.local import local_table
-from tablecare.sources.parquet import keep, read_if_written, write_parquet
+from tablecare.sources.parquet import move_folders, read_if_written, write_parquet
 
 log = logging.getLogger("tablecare")
 
@@ -83,14 +86,13 @@ def merge_landed_batches(
     known = {tuple(r) for r in stored}
     new = [b for b in schedule if b not in known]
     if new:
-        # Every new batch's newest rows in one pass, laid out so that a merge reads its own.
-        ids = local_table(spark, [(b,) for _, b in new], f"{batch} long")
-        newest = dedup_latest(rows.join(ids, batch, "left_semi").select(rows.columns), [*keys, batch], order_by)
-        newest = keep(newest.withColumn("merged_batch", F.col(batch)), "batch-changes", partition_by="merged_batch")
-    for landing, b in new:
-        changes = newest.where(F.col("merged_batch") == F.lit(b)).withColumn("landing", F.lit(landing).cast("long"))
-        writer = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("merged_batch", "landing").parquet(f"{root}/changes")
+        times = local_table(spark, new, f"landing long, {batch} long")
+        timed = rows.join(times, batch).select(*rows.columns, "landing")
+        newest = dedup_latest(timed, [*keys, batch, "landing"], order_by).withColumn("merged_batch", F.col(batch))
+        # A batch's rows lie together: they fill one file, or a few if there are very many.
+        prepared = f"{root}/prepared-{uuid.uuid4().hex}"
+        newest.hint("rebalance", "merged_batch").write.partitionBy("merged_batch", "landing").parquet(prepared)
+        move_folders(spark, prepared, f"{root}/changes", [f"merged_batch={b}/landing={landing}" for landing, b in new])
     return UpsertResult(
         keyed_table(spark, root, rows.schema, keys, order_by),
         [b for _, b in new],

@@ -387,6 +387,21 @@ def test_a_batch_that_lands_again_is_merged_again(spark, scratch):
     assert [r["updated_at"].day for r in again.table.collect()] == [5]
 
 
+def test_merging_many_batches_takes_no_more_spark_jobs_than_merging_few(spark, scratch):
+    def merge(n):
+        rows = spark.sql(f"SELECT string(id % 7) AS k, TIMESTAMP '2025-01-01' + make_dt_interval(id) AS updated_at, id % {n} AS batch_id FROM range(200)")
+        manifest = spark.sql(f"SELECT id AS batch_id, 'LANDED' AS status, TIMESTAMP '2025-09-01' - make_dt_interval(id) AS landed_at FROM range({n})")
+        spark.sparkContext.setJobGroup(f"merge-{n}", "merge")
+        result = upsert.merge_landed_batches(rows, manifest, os.path.join(scratch, str(n)), ["k"])
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge-{n}"))
+        spark.sparkContext.setJobGroup("tests", "tests")
+        assert result.merged == list(range(n))[::-1]
+        assert {r["k"]: r["updated_at"].timetuple().tm_yday for r in result.table.collect()} == {str(i % 7): i + 1 for i in range(193, 200)}
+        return jobs_run
+
+    assert 0 < merge(25) <= merge(5) + 2
+
+
 def test_newest_version_of_each_key_survives_with_its_derived_columns(spark, tables):
     _, expected = duckdb_rows(tables, f"""
         SELECT employee_id, employee_name, arg_max(struct_pack(s := salary, b := bonus, a := age), updated_at)
