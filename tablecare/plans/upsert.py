@@ -64,7 +64,11 @@ def _marked(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
 
 def keyed_table(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order_by: str = "updated_at") -> DataFrame:
     """The newest row per key among all merged batches that were not withdrawn."""
-    return dedup_latest(_marked(spark, root, schema).where("NOT withdrawn").drop("withdrawn"), keys, order_by)
+    return _newest(_marked(spark, root, schema), keys, order_by)
+
+
+def _newest(marked: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    return dedup_latest(marked.where("NOT withdrawn").drop("withdrawn"), keys, order_by)
 
 
 def merge_landed_batches(
@@ -114,12 +118,14 @@ def withdraw_batches(
     ids = local_table(spark, [(b,) for b in batches], "batch long")
     landings = _changes(spark, root, schema).groupBy(F.col("merged_batch").alias("batch")).agg(F.max("landing").alias("up_to"))
     landings.join(ids, "batch", "left_semi").write.mode("append").parquet(f"{root}/withdrawn")
-    written = write_parquet(keyed_table(spark, root, schema, keys, order_by), f"{root}/corrected")
+    # The table can have thousands of partitions; both results use one listing of them.
+    marked = _marked(spark, root, schema)
+    written = write_parquet(_newest(marked, keys, order_by), f"{root}/corrected")
     log.info("withdraw_batches: %d rows in the corrected table", written.rows_written)
 
     values = [c for c in schema.fieldNames() if c not in (*keys, order_by, batch)]
     version = F.struct(order_by, *values)
-    both = _marked(spark, root, schema).groupBy(*keys).agg(
+    both = marked.groupBy(*keys).agg(
         F.max(version).alias("before"), F.max(F.when(~F.col("withdrawn"), version)).alias("after")
     )
     change = F.when(F.col("after").isNull(), "delete").otherwise("restore").alias("change")
