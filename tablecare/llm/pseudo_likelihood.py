@@ -34,6 +34,8 @@ CONTEXT, WIDTH = (-2, -1, 1, 2), 32
 ROUNDS, STEP = 2, 0.3
 #: Most words of one gradient step, and least unless there are fewer.
 _BATCH, _LEAST = 8192, 256
+#: Up to so many rows of one key are added one by one, for all keys at once.
+_FEW = 8
 #: Uses that a word counts with which the corpus doesn't have.
 UNSEEN = 0.5
 _PARTS = 64
@@ -76,14 +78,16 @@ class Network:
         order, ends = _by_class(words)
         words, hidden = words[order], self.hidden(around[:, order])
         out = np.empty(len(words), np.float32)
-        out[order] = _log_share(hidden @ self.classes, words // MEMBERS) + _log_share(self._within(hidden, ends), words % MEMBERS)
+        out[order] = _log_share(self.classes.T @ hidden.T, words // MEMBERS) + _log_share(self._within(hidden, ends), words % MEMBERS)
         return out
 
     def _within(self, hidden: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """What the words of each row's own class get; the rows lie in order of class."""
-        out = np.empty((len(hidden), MEMBERS), np.float32)
+        """What the words of each row's own class get, a column for each row; the rows lie
+        in order of class."""
+        out = np.empty((MEMBERS, len(hidden)), np.float32)
         for c in np.flatnonzero(np.diff(ends)):
-            np.matmul(hidden[ends[c] : ends[c + 1]], self.members[c], out=out[ends[c] : ends[c + 1]])
+            rows = slice(ends[c], ends[c + 1])
+            np.matmul(self.members[c].T, hidden[rows].T, out=out[:, rows])
         return out
 
     def learn(self, around: np.ndarray, words: np.ndarray, step: float) -> None:
@@ -91,20 +95,17 @@ class Network:
         order, ends = _by_class(words)
         words, around = words[order], around[:, order]
         hidden = self.hidden(around)
-        error = _error(hidden @ self.classes, words // MEMBERS)
-        back = error @ self.classes.T
-        self.classes -= np.float32(step * 8 / len(words)) * (hidden.T @ error)
+        error = _error(self.classes.T @ hidden.T, words // MEMBERS)
+        back = error.T @ self.classes.T
+        self.classes -= np.float32(step * 8 / len(words)) * (error @ hidden).T
         error = _error(self._within(hidden, ends), words % MEMBERS)
         for c in np.flatnonzero(np.diff(ends)):
             rows = slice(ends[c], ends[c + 1])
-            back[rows] += error[rows] @ self.members[c].T
-            self.members[c] -= np.float32(step / np.sqrt((ends[c + 1] - ends[c]) * 8)) * (hidden[rows].T @ error[rows])
-        back = (back * (1 - hidden**2))[:, :-1]
+            back[rows] += error[:, rows].T @ self.members[c].T
+            self.members[c] -= np.float32(step / np.sqrt((ends[c + 1] - ends[c]) * 8)) * (error[:, rows] @ hidden[rows]).T
+        back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
         for k in range(len(CONTEXT)):
-            times = np.bincount(around[k])
-            used = np.flatnonzero(times)
-            times = times[used]
-            sums = np.add.reduceat(back.take(np.argsort(around[k], kind="stable"), axis=0), np.cumsum(times) - times)
+            used, times, sums = _sums_by_key(back, around[k])
             self.context[k][used] -= np.float32(step) * sums / np.sqrt(times, dtype=np.float32)[:, None]
 
 
@@ -114,18 +115,42 @@ def _by_class(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(kind, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(kind, minlength=CLASSES))])
 
 
+def _sums_by_key(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``keys``, how many ``rows`` each has and their sum.
+
+    ``reduceat`` is slow on many short runs, and most words are rare in a batch: it only
+    adds up the rows of the frequent ones."""
+    times = np.bincount(keys)
+    used = np.flatnonzero(times)
+    order, ends = np.argsort(keys, kind="stable"), np.cumsum(times[used])
+    falling = np.argsort(-times[used], kind="stable")
+    used, ends = used[falling], ends[falling]
+    times = times[used]
+    first = ends - times
+    sums = rows.take(order[first], axis=0)
+    many = np.count_nonzero(times > _FEW)
+    for k in range(1, _FEW):
+        more = slice(many, np.count_nonzero(times > k))
+        sums[more] += rows.take(order[first[more] + k], axis=0)
+    if many:
+        starts = np.cumsum(times[:many]) - times[:many]
+        at = np.arange(times[:many].sum()) + np.repeat(first[:many] - starts, times[:many])
+        sums[:many] = np.add.reduceat(rows.take(order[at], axis=0), starts)
+    return used, times, sums
+
+
 def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The log-softmax of each row of ``x`` at one place."""
-    x -= x.max(axis=1, keepdims=True)
-    return x[np.arange(len(x)), at] - np.log(np.exp(x).sum(axis=1))
+    """The log-softmax of each column of ``x`` at one place."""
+    x -= x.max(axis=0)
+    return x[at, np.arange(len(at))] - np.log(np.exp(x).sum(axis=0))
 
 
 def _error(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The softmax of each row of ``x``, less one at the right place."""
-    x -= x.max(axis=1, keepdims=True)
+    """The softmax of each column of ``x``, less one at the right place."""
+    x -= x.max(axis=0)
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    x[np.arange(len(x)), at] -= 1
+    x /= x.sum(axis=0)
+    x[at, np.arange(len(at))] -= 1
     return x
 
 
@@ -174,18 +199,22 @@ def frequent_words(docs: DataFrame) -> Vocabulary:
 
 
 class _Numbers:
-    """Numbers of words from their hashes."""
+    """Numbers of words from their hashes, whose first 16 bits tell where to look."""
 
     def __init__(self, frequent: np.ndarray):
-        self.order = np.argsort(frequent)
+        self.order = np.argsort(frequent).astype(np.int16)
         self.known = frequent[self.order]
+        times = np.bincount((self.known >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+        self.first, self.most = np.minimum(np.cumsum(times) - times, len(frequent) - 1), times.max()
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         shared = (WORDS - SHARED + (mix(hashes) % np.uint64(SHARED)).astype(np.int64)).astype(np.int16)
         if not len(self.known):
             return shared
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.order[at].astype(np.int16), shared)
+        at = self.first[hashes >> np.uint64(48)]
+        for _ in range(1, self.most):
+            at = np.minimum(at + (self.known[at] < hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, self.order[at], shared)
 
 
 def _around(words: np.ndarray, rows: np.ndarray) -> np.ndarray:

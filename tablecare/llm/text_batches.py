@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
+#: Bytes hashed at a time, few enough for a processor's cache.
+_BLOCK = 1 << 13
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -96,7 +98,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
     power, inverse = _power(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    for k in range(0, len(data), _BLOCK):
+        part = data[k : k + _BLOCK].astype(np.uint64)
+        part += np.uint64(1)
+        part *= power[k : k + len(part)]
+        part[:1] += sums[k : k + 1]
+        np.cumsum(part, out=sums[k + 1 : k + 1 + len(part)])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -380,6 +380,53 @@ def test_pseudo_likelihood_tells_rare_words_apart(spark):
     assert got[0] - got[2] == pytest.approx(np.log(2) if once else 0)
 
 
+def test_pseudo_likelihood_numbers_words_by_their_whole_hash():
+    """Also where hashes begin alike, at both ends of their range."""
+    rng = np.random.default_rng(4)
+    near = np.array([0, 1, 2, 1 << 48, (1 << 48) + 5, (1 << 64) - 2, (1 << 64) - 1], np.uint64)
+    hashes = np.unique(np.concatenate([near, rng.integers(0, 1 << 64, 6000, np.uint64)]))
+    frequent = rng.permutation(np.concatenate([near[::2], np.setdiff1d(hashes, near)[::2]]))[:3072]
+    place = {h: k for k, h in enumerate(frequent.tolist())}
+    for h, number in zip(hashes.tolist(), pseudo_likelihood._Numbers(frequent)(hashes).tolist()):
+        assert number == place[h] if h in place else number >= pseudo_likelihood.WORDS - pseudo_likelihood.SHARED
+
+
+def test_pseudo_likelihood_gives_all_words_together_a_probability_of_one():
+    rng = np.random.default_rng(5)
+    network, words = pseudo_likelihood.Network.new(), np.arange(pseudo_likelihood.WORDS, dtype=np.int16)
+    for _ in range(3):
+        network.learn(rng.integers(0, 50, (4, 500)).astype(np.int16), rng.integers(0, 4096, 500).astype(np.int16), 0.3)
+    around = np.repeat(np.array([[3], [7], [1], [pseudo_likelihood.WORDS]], np.int16), len(words), axis=1)
+    assert np.exp(network.log_probabilities(around, words).astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_pseudo_likelihood_adds_up_rare_words_quickly():
+    """A batch has some frequent words and many rare ones, which take most of the time if
+    each one's rows are added up on their own."""
+    rng = np.random.default_rng(6)
+    keys = np.concatenate([rng.integers(0, 60, 3000), rng.integers(60, 4097, 5192)]).astype(np.int16)
+    rows = rng.normal(size=(len(keys), 32)).astype(np.float32)
+
+    def plainly():
+        times = np.bincount(keys)
+        used = np.flatnonzero(times)
+        return used, times[used], np.add.reduceat(rows[np.argsort(keys, kind="stable")], np.cumsum(times[used]) - times[used])
+
+    def least(job):
+        spent = []
+        for _ in range(30):
+            start = time.perf_counter()
+            job()
+            spent.append(time.perf_counter() - start)
+        return min(spent)
+
+    used, times, sums = pseudo_likelihood._sums_by_key(rows, keys)
+    order = np.argsort(used)
+    for got, expected in zip((used[order], times[order], sums[order]), plainly()):
+        np.testing.assert_allclose(got, expected, atol=1e-4)
+    assert least(lambda: pseudo_likelihood._sums_by_key(rows, keys)) < 0.8 * least(plainly)
+
+
 def test_operators_accept_empty_tables(spark):
     docs = documents(spark, []).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
